@@ -15,18 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.warehouse import new_job_root
-
-
-def _materialise(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared scratch folder and read it back.
-
-    Positions computed from partition ids must be read from one stored
-    result, so every later use sees the same numbering.
-    """
-    path = f"{new_job_root(df.sparkSession, label)}/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from deedflow.warehouse import materialise
 
 
 def ranked_within_groups(df: DataFrame, groups: list[str], value: str) -> DataFrame:
@@ -35,7 +24,7 @@ def ranked_within_groups(df: DataFrame, groups: list[str], value: str) -> DataFr
     Group columns must not be null.
     """
     ordered = df.select(*groups, value).orderBy(*groups, value)
-    numbered = _materialise(
+    numbered = materialise(
         ordered.withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()),
         "ranked-groups",
     )

@@ -43,6 +43,17 @@ def new_job_root(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared scratch folder and read it back.
+
+    Cuts the lineage, so later uses neither recompute it (costly Python
+    parsing, numbering by partition) nor depend on lost executors.
+    """
+    path = f"{new_job_root(df.sparkSession, label)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -131,4 +142,4 @@ def job_warehouse(spark: SparkSession, label: str, shared_layers: tuple[str, ...
     return Warehouse(spark, new_job_root(spark, label), databases)
 
 
-__all__ = ["Warehouse", "job_warehouse", "scratch_root", "new_job_root"]
+__all__ = ["Warehouse", "job_warehouse", "materialise", "scratch_root", "new_job_root"]
