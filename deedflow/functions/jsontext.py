@@ -34,8 +34,10 @@ def _raw_number(payload: Column, key: str) -> Column:
 
 
 def _exact(payload: Column, key: str, parsed: Column) -> Column:
+    # A plain substring test skips the regexes for nearly every cell.
+    rendered_in_exponent_form = parsed.contains("E") & parsed.rlike(_EXPONENT_RENDERING)
     raw = _raw_number(payload, key)
-    return F.when(parsed.rlike(_EXPONENT_RENDERING) & (raw != ""), raw).otherwise(parsed)
+    return F.when(rendered_in_exponent_form & (raw != ""), raw).otherwise(parsed)
 
 
 def payload_fields(payload: Column, keys: list[str] | tuple[str, ...]) -> Column:
@@ -55,25 +57,37 @@ def payload_entries(payload: Column) -> Column:
 
     Returns ``array<struct<key string, value string>>``; a repeated key keeps
     only its last value.  Text that is not a JSON object fails the job.
+
+    Higher-order functions run interpreted, so the per-entry lambdas are
+    applied only to rows that need them: rows with a repeated key, or with a
+    value Jackson rendered in exponent form.  Other rows stay on native,
+    code-generated expressions.
     """
-    entries = F.map_entries(
-        F.from_json(payload, T.MapType(T.StringType(), T.StringType()), {"mode": "FAILFAST"})
-    )
-    last = F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]
+    parsed = F.from_json(payload, T.MapType(T.StringType(), T.StringType()), {"mode": "FAILFAST"})
+    entries = F.map_entries(parsed)
+    has_repeats = F.size(F.array_distinct(F.map_keys(parsed))) < F.size(entries)
+    last = F.when(
+        has_repeats,
+        F.filter(
+            entries,
+            lambda e, i: ~F.exists(
+                F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]
+            ),
         ),
-    )
+    ).otherwise(entries)
+    joined = F.array_join(F.map_values(parsed), "\u0001")
+    has_exponent = joined.contains("E") & joined.rlike(r"(^|\u0001)-?\d+(\.\d+)?E-?\d+(\u0001|$)")
 
     def exact(e: Column) -> Column:
         pattern = F.concat(F.lit(r'(?s)^.*"\Q'), e["key"], F.lit(r'\E"\s*:\s*(-?\d[\d.eE+-]*)'))
         raw = F.call_function("regexp_extract", payload, pattern, F.lit(1))
         return F.when(
-            e["value"].rlike(_EXPONENT_RENDERING), F.coalesce(F.nullif(raw, F.lit("")), e["value"])
+            e["value"].contains("E") & e["value"].rlike(_EXPONENT_RENDERING),
+            F.coalesce(F.nullif(raw, F.lit("")), e["value"]),
         ).otherwise(e["value"])
 
-    return F.transform(last, lambda e: F.struct(e["key"].alias("key"), exact(e).alias("value")))
+    fixed = F.transform(last, lambda e: F.struct(e["key"].alias("key"), exact(e).alias("value")))
+    return F.when(has_exponent, fixed).otherwise(last)
 
 
 class _Number(str):

@@ -75,3 +75,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A scan yields one task per file split; a few large files give fewer
+    tasks than cores, and JSON parsing would then run on a few cores.  Only
+    then are rows redistributed round-robin; inputs already split into at
+    least as many partitions as there are cores are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -32,6 +32,7 @@ from deedflow.operators.validate import is_invalid_row
 from deedflow.plans.staging import MAX_BROADCAST_RUNS, find_run
 from deedflow.schema import DIMENSIONS, EVENT_TIME, FACT_COLUMNS, KEY, LOAD_WORKFLOW_KEY, SOURCE_COLUMNS
 from deedflow.sources.tables import landed_rows, landed_values, read_table
+from deedflow.warehouse import materialise
 
 # ---------------------------------------------------------------- landings
 
@@ -160,13 +161,18 @@ def area_name_variants(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _ordered_runs(spark: SparkSession, source: str) -> DataFrame:
-    """Per landed run: start, target day, trigger, rows fetched and validity."""
+    """Per landed run: start, target day, trigger, rows fetched and validity.
+
+    One row per run, written once to the scratch folder, so the size check
+    before broadcasting it and every later join read the stored rows
+    instead of aggregating the landed rows again.
+    """
     flagged = is_invalid_row(landed_rows(spark, source))
     status = flagged.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows_fetched"), (~F.bool_or("_invalid")).alias("loaded")
     )
     runs = read_table(spark, source, "load_runs").select("run_id", "target_day", "started_at", "run_trigger")
-    return status.join(bounded_broadcast(runs, MAX_BROADCAST_RUNS), on="run_id")
+    return materialise(status.join(bounded_broadcast(runs, MAX_BROADCAST_RUNS), on="run_id"), "run-status")
 
 
 def cursor_timeline(spark: SparkSession, source: str) -> DataFrame:

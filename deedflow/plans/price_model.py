@@ -22,7 +22,7 @@ from deedflow.operators.merge import bounded_broadcast
 from deedflow.operators.validate import run_status
 from deedflow.plans.staging import MAX_BROADCAST_RUNS
 from deedflow.sources.tables import landed_rows, read_table
-from deedflow.warehouse import new_job_root
+from deedflow.warehouse import materialise, new_job_root
 
 CATEGORICAL = ("area_en", "prop_type_en", "prop_sb_type_en", "rooms_en", "is_offplan_en", "usage_en")
 MISSING = "(missing)"
@@ -104,7 +104,10 @@ def latest_landed_sales(spark: SparkSession, source: str) -> DataFrame:
     """Latest landed version of each key over valid runs, as model inputs."""
     raw = landed_rows(spark, source)
     runs = read_table(spark, source, "load_runs").select("run_id", "started_at")
-    valid = run_status(raw).where(~F.col("rejected")).join(runs, on="run_id").select("run_id", "started_at")
+    valid = materialise(
+        run_status(raw).where(~F.col("rejected")).join(runs, on="run_id").select("run_id", "started_at"),
+        "valid-runs",
+    )
     landed = with_null_tokens_mapped(raw).join(bounded_broadcast(valid, MAX_BROADCAST_RUNS), on="run_id")
     latest = last_per_key(landed, "TRANSACTION_NUMBER", ["started_at", "run_id", "page_no", "row_no"])
     value = F.col("TRANS_VALUE").try_cast("decimal(28,10)")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.functions.text import with_null_tokens_mapped
+from deedflow.operators.merge import spread_for_cpu
 from deedflow.schema import LANDED_SCHEMA
 
 
@@ -18,13 +19,13 @@ def table_path(source: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One input table of the folder ``source``."""
-    return spark.read.parquet(table_path(source, name))
+    """One input table of the folder ``source``, spread over all cores."""
+    return spread_for_cpu(spark.read.parquet(table_path(source, name)))
 
 
 def landed_rows(spark: SparkSession, source: str) -> DataFrame:
     """Landed export rows exactly as fetched (null tokens still as text)."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(table_path(source, "deal_rows"))
+    return spread_for_cpu(spark.read.schema(LANDED_SCHEMA).parquet(table_path(source, "deal_rows")))
 
 
 def landed_values(spark: SparkSession, source: str) -> DataFrame:
