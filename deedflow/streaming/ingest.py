@@ -31,15 +31,14 @@ def landed_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet
     return reader.parquet(landing)
 
 
-def run_ingest_stream(
-    wh: Warehouse,
-    stream: DataFrame,
-    runs: DataFrame,
-    checkpoint: str,
-    max_batches: int | None = None,
-) -> None:
-    """Consume everything available (or ``max_batches`` batches) and stop."""
-    seen = {"batches": 0}
+def run_ingest_stream(wh: Warehouse, stream: DataFrame, runs: DataFrame, checkpoint: str) -> None:
+    """Consume every file available now, one micro-batch at a time, and stop.
+
+    Each micro-batch is cached while the cycle reads it several times.  A
+    batch that fails is not marked done in the checkpoint; the next start
+    runs it again, and the ledger and the fact's mark skip what it already
+    wrote.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -48,24 +47,14 @@ def run_ingest_stream(
                 run_cycle(wh, batch, runs)
         finally:
             batch.unpersist()
-        seen["batches"] += 1
 
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-    if max_batches is None:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return
-    query = writer.trigger(processingTime="0 seconds").start()
-    try:
-        while seen["batches"] < max_batches and query.isActive:
-            query.awaitTermination(0.2)
-            if query.exception() is not None:
-                raise query.exception()
-            if not query.isActive:
-                break
-            if not query.status["isDataAvailable"] and not query.status["isTriggerActive"] and seen["batches"] > 0:
-                break
-    finally:
-        query.stop()
+    query = (
+        stream.writeStream.foreachBatch(apply_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 def streaming_ingest(spark: SparkSession, source: str) -> DataFrame:
