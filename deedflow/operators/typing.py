@@ -11,6 +11,34 @@ from deedflow.schema import DIMENSIONS, FACT_FIELDS
 
 PAYLOAD_KEYS = tuple(key for _, key, _ in FACT_FIELDS if key)
 
+# Payload keys the dimensions read, in a fixed order.
+DIMENSION_KEYS = tuple(dict.fromkeys(c.upper() for columns in DIMENSIONS.values() for c in columns))
+
+def load_micros(ts: F.Column) -> F.Column:
+    """Microseconds from the epoch to a ``timestamp_ntz`` wall clock.
+
+    Parquet skips row groups by min/max statistics on integer columns but
+    not on ``timestamp_ntz`` ones, so staging keeps this copy of the load
+    time for the fact's high-water-mark filter.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts)
+
+
+def with_staging_extras(staging: DataFrame) -> DataFrame:
+    """Add the derived staging columns where they are missing.
+
+    ``load_micros`` is the load time as an integer, and ``attrs`` holds the
+    payload fields the dimensions read, so dimension builds scan narrow
+    columns instead of parsing every payload.
+    """
+    out = staging
+    if "load_micros" not in out.columns:
+        out = out.withColumn("load_micros", load_micros(F.col("source_loaded_at")))
+    if "attrs" not in out.columns:
+        out = out.withColumn("attrs", payload_fields(F.col("payload"), DIMENSION_KEYS))
+    return out
+
 
 def typed_fact(staging: DataFrame) -> DataFrame:
     """One fact row per staging row.
@@ -52,7 +80,10 @@ def dimension_rows(staging: DataFrame, dimension: str) -> DataFrame:
     """
     columns = DIMENSIONS[dimension]
     keys = tuple(c.upper() for c in columns)
-    fields = staging.select(payload_fields(F.col("payload"), keys).alias("_f"))
+    if "attrs" in staging.columns:
+        fields = staging.select(F.col("attrs").alias("_f"))
+    else:
+        fields = staging.select(payload_fields(F.col("payload"), keys).alias("_f"))
     return (
         fields.select(*[F.col(f"_f.{k}").alias(c) for k, c in zip(keys, columns)])
         .where(F.col(columns[0]).isNotNull())

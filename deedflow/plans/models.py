@@ -10,6 +10,8 @@ group of tuples, not one row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,18 @@ def high_water_mark(fact: DataFrame):
 
 
 def rows_after_mark(staging: DataFrame, mark) -> DataFrame:
-    """Staging rows loaded strictly after ``mark``; all rows when it is None."""
+    """Staging rows loaded strictly after ``mark``; all rows when it is None.
+
+    On staging versions that carry ``load_micros`` the same condition is also
+    stated on that integer copy, which Parquet uses to skip row groups.
+    """
     if mark is None:
         return staging
-    return staging.where(F.col("source_loaded_at") > F.lit(mark).cast("timestamp_ntz"))
+    newer = F.col("source_loaded_at") > F.lit(mark).cast("timestamp_ntz")
+    if "load_micros" in staging.columns:
+        mark_micros = (mark - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+        newer = (F.col("load_micros") > F.lit(mark_micros)) & newer
+    return staging.where(newer)
 
 
 def refreshed_fact(fact: DataFrame, staging: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.text import is_readable_event_time, page_uuid, utc_wall_clock
 from deedflow.operators.latest import last_per_key
-from deedflow.operators.merge import upsert_by_key
-from deedflow.plans.staging import STAGING, STAGING_COLUMNS, seed
+from deedflow.plans.staging import STAGING, STAGING_COLUMNS, seed, upsert_staging
 from deedflow.schema import EVENT_TIME, KEY, PAGE_SIZE, SOURCE_COLUMNS
 from deedflow.sources.csv_pages import PAGE_COLUMNS, page_headers, page_records, with_clean_names
 from deedflow.sources.tables import read_table
@@ -132,7 +131,6 @@ def page_load(spark: SparkSession, source: str) -> DataFrame:
         utc_wall_clock(F.col("first_fetched_at")).alias("source_loaded_at"),
         page_uuid(F.lit("feed_pages"), F.col("page_id")).alias("ingestion_id"),
     )
-    merged = upsert_by_key(wh.table("stg", STAGING).select(*STAGING_COLUMNS), batch, "transaction_number")
-    result = wh.commit("stg", STAGING, merged.select(*STAGING_COLUMNS))
+    result = upsert_staging(wh, batch).select(*STAGING_COLUMNS)
     wh.commit("stg", "request_ledger", requests.withColumn("loaded", ~F.col("rejected")).drop("rejected"))
     return result

@@ -28,6 +28,7 @@ from deedflow.functions.jsontext import pack_json
 from deedflow.functions.text import page_uuid, utc_wall_clock, with_null_tokens_mapped
 from deedflow.operators.latest import last_per_key
 from deedflow.operators.merge import bounded_broadcast, upsert_by_key
+from deedflow.operators.typing import with_staging_extras
 from deedflow.operators.validate import row_violations, run_status
 from deedflow.plans.state import SETTINGS_TABLE, cursor_text, set_document_field
 from deedflow.schema import CURSOR_FIELD, KEY, LOAD_WORKFLOW_KEY, SOURCE_COLUMNS, STAGING_SCHEMA
@@ -44,6 +45,9 @@ CLEAN_LANDING = "deal_rows_clean"
 MAX_BROADCAST_RUNS = 200_000
 
 STAGING_COLUMNS = STAGING_SCHEMA.fieldNames()
+# Columns of stored staging versions: the five staging columns and two
+# derived ones (see ``upsert_staging``).
+STAGED_COLUMNS = STAGING_COLUMNS + ["load_micros", "attrs"]
 
 
 def seed(wh: Warehouse, source: str, names: dict[str, str]) -> None:
@@ -88,6 +92,19 @@ def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame) -> DataFrame:
     )
 
 
+def upsert_staging(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    """Upsert staging rows by transaction number and swap the new version in.
+
+    Versions are written sorted by load time within each file, with the
+    derived ``load_micros`` and ``attrs`` columns, so that the fact refresh
+    reads only the newest row groups and dimension builds skip the payloads.
+    """
+    target = with_staging_extras(wh.table("stg", STAGING))
+    incoming = with_staging_extras(batch.select(*STAGING_COLUMNS[1:]))
+    merged = upsert_by_key(target.select(*STAGED_COLUMNS), incoming.select(*STAGED_COLUMNS[1:]), "transaction_number")
+    return wh.commit("stg", STAGING, merged.select(*STAGED_COLUMNS).sortWithinPartitions("load_micros"))
+
+
 def _append(wh: Warehouse, layer: str, name: str, rows: DataFrame) -> DataFrame:
     if wh.exists(layer, name):
         rows = wh.table(layer, name).unionByName(rows)
@@ -119,8 +136,7 @@ def apply_runs(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame) -> DataFra
     loaded = status.where(~F.col("rejected"))
     if loaded.limit(1).count() > 0:
         batch = staging_batch(landed_raw, loaded)
-        merged = upsert_by_key(wh.table("stg", STAGING).select(*STAGING_COLUMNS), batch, "transaction_number")
-        wh.commit("stg", STAGING, merged.select(*STAGING_COLUMNS))
+        upsert_staging(wh, batch)
     handled = bounded_broadcast(status.select("run_id"), MAX_BROADCAST_RUNS)
     _append(wh, "stg", QUARANTINE, row_violations(landed_raw.join(handled, on="run_id", how="left_semi")))
     _append(
