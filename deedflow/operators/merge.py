@@ -25,15 +25,44 @@ def max_id(df: DataFrame, column: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, key: str, id_column: str = "id") -> DataFrame:
+# A delta with at most this many rows has its keys broadcast, so the large
+# table it merges into is streamed once and never shuffled.  Two million
+# keys of a few dozen bytes stay well inside executor memory.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def _small(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def upsert_by_key(
+    target: DataFrame,
+    batch: DataFrame,
+    key: str,
+    id_column: str = "id",
+    max_broadcast_rows: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
     """Insert new keys and wholly replace the other columns of known keys.
 
     ``target`` has ``id_column``, ``key`` and the value columns; ``batch`` has
     ``key`` and the same value columns, at most one row per key.  A known key
     keeps its id; a new key gets an id unused by any other row.
+
+    A batch of at most ``max_broadcast_rows`` rows (checked by counting it, so
+    pass a stored batch) is merged by broadcasting its keys: target rows not
+    in the batch pass through an anti-join, and the ids of known keys come
+    from a semi-join on the narrow key and id columns; the target is never
+    shuffled.  A larger batch is merged with a full outer join.
     """
     values = [c for c in target.columns if c not in (id_column, key)]
     top = max_id(target, id_column)
+    if _small(batch, max_broadcast_rows):
+        keys = F.broadcast(batch.select(key))
+        kept = target.join(keys, on=key, how="left_anti").select(id_column, key, *values)
+        known = target.select(key, F.col(id_column).alias("_old_id")).join(keys, on=key, how="left_semi")
+        incoming = batch.select(key, *values).join(known, on=key, how="left")
+        fresh = incoming.select(F.coalesce(F.col("_old_id"), next_ids(top)).alias(id_column), key, *values)
+        return kept.unionByName(fresh)
     incoming = batch.select(key, *values, F.lit(True).alias("_incoming"))
     joined = target.alias("t").join(incoming.alias("b"), on=key, how="full")
     picked = joined.select(
@@ -49,9 +78,18 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, key: str, id_column: str
     )
 
 
-def replace_by_key(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
-    """Rows of ``target`` whose key is not in ``delta``, plus all of ``delta``."""
-    kept = target.join(delta.select(key), on=key, how="left_anti")
+def replace_by_key(
+    target: DataFrame, delta: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Rows of ``target`` whose key is not in ``delta``, plus all of ``delta``.
+
+    The delta's keys are broadcast when it has at most ``max_broadcast_rows``
+    rows (pass a stored delta: it is counted), so the target is not shuffled.
+    """
+    keys = delta.select(key)
+    if _small(delta, max_broadcast_rows):
+        keys = F.broadcast(keys)
+    kept = target.join(keys, on=key, how="left_anti")
     return kept.unionByName(delta)
 
 
@@ -61,7 +99,10 @@ def replace_groups(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     ``key`` names a group, not a row: a key in ``fresh`` keeps exactly the
     fresh rows, and a key absent from ``fresh`` keeps all its stored rows.
     """
-    kept = stored.join(fresh.select(key).distinct(), on=key, how="left_anti")
+    keys = fresh.select(key).distinct()
+    if _small(keys, MAX_BROADCAST_KEYS):
+        keys = F.broadcast(keys)
+    kept = stored.join(keys, on=key, how="left_anti")
     return kept.unionByName(fresh)
 
 

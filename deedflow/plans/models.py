@@ -20,7 +20,7 @@ from deedflow.operators.typing import dimension_rows, typed_fact
 from deedflow.plans.staging import STAGING, seed
 from deedflow.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
 from deedflow.sources.tables import read_table
-from deedflow.warehouse import Warehouse, job_warehouse
+from deedflow.warehouse import Warehouse, job_warehouse, materialise
 
 FACT = "fct_deals"
 
@@ -46,8 +46,12 @@ def rows_after_mark(staging: DataFrame, mark) -> DataFrame:
 
 
 def refreshed_fact(fact: DataFrame, staging: DataFrame) -> DataFrame:
-    """The fact with every staging row newer than its mark typed and merged in."""
-    delta = typed_fact(rows_after_mark(staging, high_water_mark(fact)))
+    """The fact with every staging row newer than its mark typed and merged in.
+
+    The typed delta is stored first: a value that does not cast fails here,
+    before any table is written, and the merge reads the stored rows.
+    """
+    delta = materialise(typed_fact(rows_after_mark(staging, high_water_mark(fact))), "fact-delta")
     return replace_by_key(fact.select(*FACT_COLUMNS), delta, "transaction_number").select(*FACT_COLUMNS)
 
 

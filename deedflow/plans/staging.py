@@ -33,7 +33,7 @@ from deedflow.operators.validate import row_violations, run_status
 from deedflow.plans.state import SETTINGS_TABLE, cursor_text, set_document_field
 from deedflow.schema import CURSOR_FIELD, KEY, LOAD_WORKFLOW_KEY, SOURCE_COLUMNS, STAGING_SCHEMA
 from deedflow.sources.tables import landed_rows, landed_values, read_table, table_path
-from deedflow.warehouse import Warehouse, job_warehouse
+from deedflow.warehouse import Warehouse, job_warehouse, materialise
 
 STAGING = "raw_deals"
 LEDGER = "load_ledger"
@@ -100,7 +100,7 @@ def upsert_staging(wh: Warehouse, batch: DataFrame) -> DataFrame:
     reads only the newest row groups and dimension builds skip the payloads.
     """
     target = with_staging_extras(wh.table("stg", STAGING))
-    incoming = with_staging_extras(batch.select(*STAGING_COLUMNS[1:]))
+    incoming = materialise(with_staging_extras(batch.select(*STAGING_COLUMNS[1:])), "staging-batch")
     merged = upsert_by_key(target.select(*STAGED_COLUMNS), incoming.select(*STAGED_COLUMNS[1:]), "transaction_number")
     return wh.commit("stg", STAGING, merged.select(*STAGED_COLUMNS).sortWithinPartitions("load_micros"))
 
