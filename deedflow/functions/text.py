@@ -102,6 +102,26 @@ def utc_wall_clock(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def request_day_text(day: Column) -> Column:
+    """A day as the export's request parameters spell it: ``MM/dd/yyyy``."""
+    return F.date_format(day, "MM/dd/yyyy")
+
+
+def iso_instant_text(ts: Column) -> Column:
+    """A UTC wall clock in ISO form with offset: ``yyyy-MM-ddTHH:mm:ss+00:00``.
+
+    Microseconds are written only when they are not zero.
+    """
+    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    micros = F.date_format(ts, "SSSSSS")
+    return F.concat(whole, F.when(micros != "000000", F.concat(F.lit("."), micros)).otherwise(F.lit("")), F.lit("+00:00"))
+
+
+def json_datetime_text(ts: Column) -> Column:
+    """A datetime as workflow state documents store it: ``yyyy-MM-dd HH:mm:ss``."""
+    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+
+
 def page_uuid(*parts: Column) -> Column:
     """A deterministic UUID-shaped id from the given parts.
 

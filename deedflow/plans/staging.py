@@ -31,7 +31,7 @@ from deedflow.operators.merge import bounded_broadcast, upsert_by_key
 from deedflow.operators.typing import with_staging_extras
 from deedflow.operators.validate import row_violations, run_status
 from deedflow.plans.state import SETTINGS_TABLE, cursor_text, set_document_field
-from deedflow.schema import CURSOR_FIELD, KEY, LOAD_WORKFLOW_KEY, SOURCE_COLUMNS, STAGING_SCHEMA
+from deedflow.schema import CURSOR_FIELD, KEY, LOAD_WORKFLOW_KEY, SETTINGS_SCHEMA, SOURCE_COLUMNS, STAGING_SCHEMA
 from deedflow.sources.tables import landed_rows, landed_values, read_table, table_path
 from deedflow.warehouse import Warehouse, job_warehouse, materialise
 
@@ -156,6 +156,18 @@ def apply_runs(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame) -> DataFra
     return status
 
 
+def init_tables(wh: Warehouse) -> None:
+    """Create the staging layer and its two tables if they are absent.
+
+    Running it again keeps the data.  Uniqueness of ``transaction_number``,
+    ``workflow_key`` and the ids is not enforced by Parquet; the loads keep
+    it, and ``tests`` check it after every load.
+    """
+    wh.ensure_layer("stg")
+    wh.create_if_absent("stg", STAGING, STAGING_SCHEMA)
+    wh.create_if_absent("stg", SETTINGS_TABLE, SETTINGS_SCHEMA)
+
+
 def staging_warehouse(spark: SparkSession, source: str, label: str) -> Warehouse:
     wh = job_warehouse(spark, label)
     seed(wh, source, {STAGING: "stg", SETTINGS_TABLE: "stg"})

@@ -127,6 +127,12 @@ class Warehouse:
         self._point(layer, name, version, df.schema)
         return self.spark.read.schema(df.schema).parquet(version)
 
+    def create_if_absent(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
+        """Create an empty table when it does not exist; an existing one keeps its data."""
+        if not self.exists(layer, name):
+            self.commit(layer, name, self.spark.createDataFrame([], schema))
+        return self.table(layer, name)
+
     def current_location(self, layer: str, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
         for row in rows:

@@ -99,3 +99,31 @@ def test_page_uuid_is_stable_and_uuid_shaped(spark):
     ids = [r["u"] for r in df.select(page_uuid(F.col("run"), F.col("page")).alias("u")).collect()]
     assert ids[0] == ids[1] != ids[2]
     assert all(len(i) == 36 and i.count("-") == 4 for i in ids)
+
+
+def test_date_texts(spark):
+    from deedflow.functions.text import iso_instant_text, json_datetime_text, request_day_text
+
+    row = spark.sql(
+        "select date'2025-01-02' d, timestamp_ntz'2025-01-02 03:04:05' t, timestamp_ntz'2025-01-02 03:04:05.25' u"
+    ).select(
+        request_day_text(F.col("d")).alias("a"),
+        iso_instant_text(F.col("t")).alias("b"),
+        iso_instant_text(F.col("u")).alias("c"),
+        json_datetime_text(F.col("u")).alias("e"),
+    ).first()
+    assert (row["a"], row["b"], row["c"], row["e"]) == (
+        "01/02/2025", "2025-01-02T03:04:05+00:00", "2025-01-02T03:04:05.250000+00:00", "2025-01-02 03:04:05"
+    )
+
+
+def test_init_tables_is_idempotent(spark):
+    from deedflow.plans.staging import init_tables
+    from deedflow.warehouse import job_warehouse
+
+    wh = job_warehouse(spark, "init")
+    init_tables(wh)
+    wh.commit("stg", "wf_settings", spark.createDataFrame([(1, "k", "{}")], "id bigint, workflow_key string, workflow_settings string"))
+    init_tables(wh)
+    assert wh.table("stg", "wf_settings").count() == 1
+    assert wh.table("stg", "raw_deals").count() == 0
