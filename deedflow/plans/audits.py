@@ -22,7 +22,6 @@ from deedflow.functions.text import (
     INTEGER_TEXT_PATTERN,
     event_clock,
     is_readable_event_time,
-    null_if_token,
     with_null_tokens_mapped,
 )
 from deedflow.operators.latest import last_per_key
@@ -414,5 +413,4 @@ __all__ = [
     "dim_drift",
     "dim_key_conflicts",
     "null_profile",
-    "null_if_token",
 ]

@@ -28,8 +28,8 @@ from deedflow.functions.jsontext import pack_json
 from deedflow.functions.text import page_uuid, utc_wall_clock, with_null_tokens_mapped
 from deedflow.operators.latest import last_per_key
 from deedflow.operators.merge import bounded_broadcast, upsert_by_key
-from deedflow.operators.typing import with_staging_extras
-from deedflow.operators.validate import row_violations, run_status
+from deedflow.operators.typing import DIMENSION_KEYS, load_micros, with_staging_extras
+from deedflow.operators.validate import row_violations
 from deedflow.plans.state import SETTINGS_TABLE, cursor_text, set_document_field
 from deedflow.schema import CURSOR_FIELD, KEY, LOAD_WORKFLOW_KEY, SETTINGS_SCHEMA, SOURCE_COLUMNS, STAGING_SCHEMA
 from deedflow.sources.tables import landed_rows, landed_values, read_table, table_path
@@ -56,20 +56,31 @@ def seed(wh: Warehouse, source: str, names: dict[str, str]) -> None:
         wh.attach(layer, name, table_path(source, name))
 
 
-def pending_run_status(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """Status of each landed run not yet in the ledger, materialised.
+def pending_run_status(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Status and failing rows of each landed run not yet in the ledger.
 
-    Columns: run_id, target_day, started_at, run_trigger, rows_fetched,
-    rejected.  The result has one row per run and is written as the
-    ``stg.load_plan`` table, which cuts the lineage to the landed rows.
+    Rows are validated once: the failing rows are stored (they are few), and
+    a run is rejected when it has any.  Returns ``(status, violations)``;
+    status has run_id, target_day, started_at, run_trigger, rows_fetched and
+    rejected, one row per run, and is stored as ``stg.load_plan``, which
+    cuts the lineage to the landed rows.
     """
-    status = run_status(landed_raw).join(
-        bounded_broadcast(runs.select("run_id", "target_day", "started_at", "run_trigger"), MAX_BROADCAST_RUNS),
-        on="run_id",
+    violations = materialise(row_violations(landed_raw), "violations")
+    failing = violations.groupBy("run_id").agg(F.lit(True).alias("rejected"))
+    counts = landed_raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_fetched"))
+    status = (
+        counts.join(failing, on="run_id", how="left")
+        .withColumn("rejected", F.coalesce(F.col("rejected"), F.lit(False)))
+        .join(
+            bounded_broadcast(runs.select("run_id", "target_day", "started_at", "run_trigger"), MAX_BROADCAST_RUNS),
+            on="run_id",
+        )
     )
     if wh.exists("stg", LEDGER):
         status = status.join(wh.table("stg", LEDGER).select("run_id"), on="run_id", how="left_anti")
-    return wh.commit("stg", "load_plan", status)
+    status = wh.commit("stg", "load_plan", status)
+    pending = violations.join(bounded_broadcast(status.select("run_id"), MAX_BROADCAST_RUNS), on="run_id", how="left_semi")
+    return status, pending
 
 
 def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame) -> DataFrame:
@@ -84,11 +95,14 @@ def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame) -> DataFrame:
         bounded_broadcast(loaded_runs.select("run_id", "started_at"), MAX_BROADCAST_RUNS), on="run_id"
     )
     winners = last_per_key(valid, KEY, ["started_at", "run_id", "page_no", "row_no"])
+    loaded_at = utc_wall_clock(F.col("started_at"))
     return winners.select(
         F.col(KEY).alias("transaction_number"),
         pack_json(SOURCE_COLUMNS).alias("payload"),
-        utc_wall_clock(F.col("started_at")).alias("source_loaded_at"),
+        loaded_at.alias("source_loaded_at"),
         page_uuid(F.lit("deal_rows"), F.col("run_id"), F.col("page_no")).alias("ingestion_id"),
+        load_micros(loaded_at).alias("load_micros"),
+        F.struct(*[F.col(k) for k in DIMENSION_KEYS]).alias("attrs"),
     )
 
 
@@ -100,7 +114,7 @@ def upsert_staging(wh: Warehouse, batch: DataFrame) -> DataFrame:
     reads only the newest row groups and dimension builds skip the payloads.
     """
     target = with_staging_extras(wh.table("stg", STAGING))
-    incoming = materialise(with_staging_extras(batch.select(*STAGING_COLUMNS[1:])), "staging-batch")
+    incoming = materialise(with_staging_extras(batch), "staging-batch")
     merged = upsert_by_key(target.select(*STAGED_COLUMNS), incoming.select(*STAGED_COLUMNS[1:]), "transaction_number")
     return wh.commit("stg", STAGING, merged.select(*STAGED_COLUMNS).sortWithinPartitions("load_micros"))
 
@@ -132,13 +146,12 @@ def apply_runs(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame) -> DataFra
 
     Returns the status of the runs handled by this call (loaded or rejected).
     """
-    status = pending_run_status(wh, landed_raw, runs)
+    status, violations = pending_run_status(wh, landed_raw, runs)
     loaded = status.where(~F.col("rejected"))
     if loaded.limit(1).count() > 0:
         batch = staging_batch(landed_raw, loaded)
         upsert_staging(wh, batch)
-    handled = bounded_broadcast(status.select("run_id"), MAX_BROADCAST_RUNS)
-    _append(wh, "stg", QUARANTINE, row_violations(landed_raw.join(handled, on="run_id", how="left_semi")))
+    _append(wh, "stg", QUARANTINE, violations)
     _append(
         wh,
         "stg",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.jsontext import canonical_json, canonical_json_with_field
 from deedflow.operators.latest import last_per_key
 from deedflow.operators.merge import upsert_by_key
-from deedflow.schema import CURSOR_FIELD, LAYERS, LOAD_WORKFLOW_KEY, SETTINGS_SCHEMA
+from deedflow.schema import LAYERS, LOAD_WORKFLOW_KEY, SETTINGS_SCHEMA
 from deedflow.sources.tables import read_table
 from deedflow.warehouse import job_warehouse
 
@@ -134,5 +134,4 @@ __all__ = [
     "canonical_documents",
     "settings_lookup",
     "settings_upsert",
-    "CURSOR_FIELD",
 ]

@@ -11,7 +11,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from deedflow.plans.models import refresh_dimensions, refresh_fact
 from deedflow.plans.staging import apply_runs
