@@ -329,3 +329,46 @@ def approx_distinct_projects(spark: SparkSession, source: str, rsd: float = 0.01
             F.approx_count_distinct("project_en", rsd).alias("approx_projects"),
         )
     )
+
+
+def metro_price_per_sqm(spark: SparkSession, source: str) -> DataFrame:
+    """Price per square metre by nearest metro station and property type.
+
+    Over deals with a value and a positive size whose station and type are
+    known; a location view finer than the area.
+    """
+    qualifying = _fact(spark, source).where(
+        F.col("trans_value").isNotNull()
+        & (F.col("actual_area") > 0)
+        & F.col("nearest_metro_en").isNotNull()
+        & F.col("prop_type_en").isNotNull()
+    )
+    grouped = qualifying.groupBy("nearest_metro_en", "prop_type_en").agg(
+        F.count(F.lit(1)).alias("deals"), _total().alias("total_value"), _total("actual_area").alias("total_area")
+    )
+    return grouped.withColumn("price_per_sqm", _ratio(F.col("total_value"), F.col("total_area")))
+
+
+def procedure_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly deals and value per registration procedure, with its value share.
+
+    A null procedure is a group of its own; the share is of the month's total
+    value and is null when that total is null or zero.
+    """
+    monthly = _fact(spark, source).groupBy(_month().alias("month"), "procedure_en").agg(
+        F.count(F.lit(1)).alias("deals"), _total().alias("total_value")
+    )
+    month_value = F.sum("total_value").over(Window.partitionBy("month"))
+    return monthly.withColumn("value_share", _ratio(F.col("total_value"), month_value))
+
+
+def freehold_share(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly share of freehold deals per area (``is_free_hold_en`` exactly 'Free Hold')."""
+    free = F.coalesce(F.col("is_free_hold_en") == F.lit("Free Hold"), F.lit(False))
+    monthly = (
+        _fact(spark, source)
+        .where(F.col("area_en").isNotNull())
+        .groupBy(_month().alias("month"), "area_en")
+        .agg(F.count(F.lit(1)).alias("deals"), F.count_if(free).alias("freehold_deals"))
+    )
+    return monthly.withColumn("freehold_share", _ratio(F.col("freehold_deals"), F.col("deals")))

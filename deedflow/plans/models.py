@@ -89,7 +89,7 @@ def fact_refresh(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fact_full_refresh(spark: SparkSession, source: str) -> DataFrame:
-    """Rebuild the fact from the whole staging table and overwrite it."""
+    """Rebuild the fact from the whole staging table and replace it."""
     wh = job_warehouse(spark, "fact-full-refresh")
     return wh.commit("dds", FACT, typed_fact(read_table(spark, source, STAGING)))
 

@@ -92,7 +92,7 @@ def price_model(spark: SparkSession, source: str) -> DataFrame:
     usable = usable_sales(read_table(spark, source, "fct_deals"))
     holdout = is_holdout(F.col("transaction_number"))
     model = fit_price_model(usable.where(~holdout))
-    model.write().overwrite().save(f"{new_job_root(spark, 'price-model')}/model")
+    model.write().save(f"{new_job_root(spark, 'price-model')}/model")
     return predict(model, usable.where(holdout)).select(
         "transaction_number",
         F.col("trans_value").cast("double").alias("actual"),
@@ -124,7 +124,7 @@ def latest_landed_sales(spark: SparkSession, source: str) -> DataFrame:
 def price_model_score(spark: SparkSession, source: str) -> DataFrame:
     """Score the latest landed sales with a model trained on the whole fact."""
     model = fit_price_model(usable_sales(read_table(spark, source, "fct_deals")))
-    model.write().overwrite().save(f"{new_job_root(spark, 'price-model-score')}/model")
+    model.write().save(f"{new_job_root(spark, 'price-model-score')}/model")
     scored = predict(model, usable_sales(latest_landed_sales(spark, source)))
     return scored.select(
         "transaction_number", F.col("trans_value").cast("double").alias("actual"), "predicted"

@@ -2,14 +2,18 @@
 
 The streaming aggregation keeps one state entry per (event day, transaction)
 with its row count; Spark's checkpointed state store makes the counts
-exactly-once across restarts.  Each micro-batch's updated entries are
-written to a folder named by the batch id, so a batch replayed after a stop
-overwrites its own output.  The daily figures read the newest count of each
-entry.  No watermark is set: a row weeks late still counts.
+exactly-once across restarts.  Each attempt of a micro-batch writes its
+updated entries to a fresh folder under its batch id; a batch replayed after
+a stop writes the same entries again, and readers take one newest count per
+entry, so replays never double count.  An attempt that dies mid-write leaves
+only temporary files, which readers skip.  No watermark is set: a row weeks
+late still counts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +39,8 @@ def run_counts_stream(counts: DataFrame, sink: str, checkpoint: str, files_per_b
     """Consume all available input, writing updated entries per batch id."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{sink}/batch={batch_id}"
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
+            f"{sink}/batch={batch_id}/attempt={uuid.uuid4().hex}"
         )
 
     (
@@ -51,7 +55,7 @@ def run_counts_stream(counts: DataFrame, sink: str, checkpoint: str, files_per_b
 
 def daily_from_entries(spark: SparkSession, sink: str) -> DataFrame:
     """Per event day: distinct deals and rows, from the newest entry counts."""
-    entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{sink}/batch=*")
+    entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{sink}/batch=*/attempt=*")
     newest = last_per_key(entries, ["event_day", "transaction_number"], ["batch_id"])
     return newest.groupBy("event_day").agg(
         F.count(F.lit(1)).alias("deals"), F.sum("fetched_rows").cast("bigint").alias("fetched_rows")
