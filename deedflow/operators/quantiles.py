@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedflow.operators.merge import MAX_BROADCAST_KEYS, bounded_broadcast
 from deedflow.warehouse import materialise
 
 
@@ -36,6 +37,8 @@ def ranked_within_groups(df: DataFrame, groups: list[str], value: str) -> DataFr
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))).withColumn(
         "_n", F.sum("_cnt").over(whole)
     )
+    # One row per (partition, group) block: broadcast unless there are very many.
+    blocks = bounded_broadcast(materialise(blocks, "rank-blocks"), MAX_BROADCAST_KEYS)
     return numbered.join(blocks, on=["_part", *groups]).select(
         *groups,
         value,

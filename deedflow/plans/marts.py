@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deedflow.operators.merge import MAX_BROADCAST_KEYS, bounded_broadcast
 from deedflow.operators.quantiles import group_quantiles
 from deedflow.schema import SUM_DECIMAL
 from deedflow.sources.tables import read_table
+from deedflow.warehouse import materialise
 
 OFF_PLAN = "Off-Plan"
 
@@ -246,6 +248,9 @@ def price_outliers(spark: SparkSession, source: str, min_deals: int = 20, fence:
     quartiles = group_quantiles(rows, ["area_en", "prop_type_en"], "ppsqm", {"q1": 0.25, "q3": 0.75}).where(
         F.col("n") >= min_deals
     )
+    # One row per (area, type) group: broadcast it, so a large group never
+    # concentrates its deals in one join task.
+    quartiles = bounded_broadcast(materialise(quartiles, "outlier-quartiles"), MAX_BROADCAST_KEYS)
     iqr = F.col("q3") - F.col("q1")
     flagged = rows.join(quartiles, on=["area_en", "prop_type_en"]).where(
         (F.col("ppsqm") < F.col("q1") - F.lit(fence) * iqr) | (F.col("ppsqm") > F.col("q3") + F.lit(fence) * iqr)
