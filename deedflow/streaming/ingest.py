@@ -2,10 +2,11 @@
 
 Landed rows are read with Structured Streaming's file source and a declared
 schema.  Each micro-batch runs the batch cycle on its rows: validate every
-run, upsert staging, refresh the fact and the dimensions.  Runs inside a
-batch are applied in start order, so the result does not depend on where
-batch boundaries fall as long as files arrive in run order; a run's rows
-must arrive in one file (or one batch), so a run is never half applied.
+run, upsert staging, refresh the fact and the dimensions.  Runs arrive in
+start order, so every run of a batch but the latest-started one is complete;
+the latest run's rows are held back in ``stg.stream_pending`` and applied
+with the next batch (or when the stream has consumed everything), so a run
+whose files straddle a batch boundary is never half applied.
 
 Progress lives in the checkpoint (files already consumed) and in the
 warehouse's load ledger (runs already applied), so a restart neither loses
@@ -16,6 +17,7 @@ loads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedflow.plans.pipeline import run_cycle, seeded_warehouse
 from deedflow.schema import LANDED_SCHEMA
@@ -31,20 +33,72 @@ def landed_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet
     return reader.parquet(landing)
 
 
+PENDING = "stream_pending"
+
+
+def _pending_rows(wh: Warehouse, before_batch: int | None) -> DataFrame | None:
+    """Rows held back by the last batch before ``before_batch`` (all batches if None)."""
+    if not wh.exists("stg", PENDING):
+        return None
+    pending = wh.table("stg", PENDING)
+    if before_batch is not None:
+        pending = pending.where(F.col("held_by") < before_batch)
+    tag = pending.agg(F.max("held_by")).first()[0]
+    return None if tag is None else pending.where(F.col("held_by") == tag)
+
+
+def _latest_run(rows: DataFrame, runs: DataFrame):
+    started = rows.select("run_id").distinct().join(runs.select("run_id", "started_at"), on="run_id")
+    return started.agg(F.max_by("run_id", "started_at")).first()[0]
+
+
+def apply_stream_batch(wh: Warehouse, batch: DataFrame, batch_id: int, runs: DataFrame) -> None:
+    """Apply the complete runs of a micro-batch and hold back its latest run.
+
+    The held rows are stored tagged with this batch id, beside the rows this
+    batch took over from the batch before; a replay of the same batch
+    therefore reads exactly what its first attempt read, and the ledger
+    skips runs that attempt already loaded.
+    """
+    carried = _pending_rows(wh, batch_id)
+    rows = batch if carried is None else carried.drop("held_by").unionByName(batch)
+    rows = rows.persist()
+    try:
+        latest = _latest_run(rows, runs)
+        if latest is None:
+            return
+        complete = rows.where(F.col("run_id") != F.lit(latest))
+        if not complete.isEmpty():
+            run_cycle(wh, complete, runs)
+        held = rows.where(F.col("run_id") == F.lit(latest)).withColumn("held_by", F.lit(batch_id).cast("bigint"))
+        keep = held if carried is None else carried.unionByName(held)
+        wh.commit("stg", PENDING, keep)
+    finally:
+        rows.unpersist()
+
+
+def flush_pending(wh: Warehouse, runs: DataFrame) -> None:
+    """Apply the run still held back once the stream has consumed its input."""
+    held = _pending_rows(wh, None)
+    if held is None:
+        return
+    run_cycle(wh, held.drop("held_by"), runs)
+    wh.commit("stg", PENDING, held.limit(0))
+
+
 def run_ingest_stream(wh: Warehouse, stream: DataFrame, runs: DataFrame, checkpoint: str) -> None:
     """Consume every file available now, one micro-batch at a time, and stop.
 
-    Each micro-batch is cached while the cycle reads it several times.  A
-    batch that fails is not marked done in the checkpoint; the next start
+    A batch that fails is not marked done in the checkpoint; the next start
     runs it again, and the ledger and the fact's mark skip what it already
-    wrote.
+    wrote.  Once all input is consumed, the last held-back run is applied.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                run_cycle(wh, batch, runs)
+                apply_stream_batch(wh, batch, batch_id, runs)
         finally:
             batch.unpersist()
 
@@ -55,6 +109,7 @@ def run_ingest_stream(wh: Warehouse, stream: DataFrame, runs: DataFrame, checkpo
         .start()
     )
     query.awaitTermination()
+    flush_pending(wh, runs)
 
 
 def streaming_ingest(spark: SparkSession, source: str) -> DataFrame:

@@ -20,20 +20,27 @@ from tests.conftest import duck
 from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
 
 
-def land_by_run(source: str) -> tuple[str, list[str]]:
-    """Write the landed rows one file per run, in start order, oldest first."""
+def land_by_run(source: str, pieces: int = 1) -> tuple[str, list[str]]:
+    """Write the landed rows in start order, each run split into ``pieces`` files."""
     rows = pq.read_table(f"{source}/deal_rows.parquet")
     runs = pq.read_table(f"{source}/load_runs.parquet").to_pandas()
     order = runs.sort_values("started_at")["run_id"].tolist()
     present = set(rows.column("run_id").to_pylist())
     staging = tempfile.mkdtemp(prefix="run-landing-")
     files = []
-    for i, run_id in enumerate(r for r in order if r in present):
+    n = 0
+    for run_id in (r for r in order if r in present):
         part = rows.filter(pc.equal(rows.column("run_id"), run_id))
-        path = os.path.join(staging, f"run-{i:05d}.parquet")
-        pq.write_table(part, path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-        files.append(path)
+        size = -(-part.num_rows // pieces)
+        for j in range(pieces):
+            piece = part.slice(j * size, size)
+            if piece.num_rows == 0:
+                continue
+            path = os.path.join(staging, f"run-{n:06d}.parquet")
+            pq.write_table(piece, path)
+            os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+            files.append(path)
+            n += 1
     return staging, files
 
 
@@ -51,6 +58,21 @@ def landed(sf0001):
     return land_by_run(sf0001)
 
 
+def test_runs_split_across_batches_are_applied_whole(spark, sf0001):
+    _, files = land_by_run(sf0001, pieces=2)
+    landing = tempfile.mkdtemp(prefix="run-stream-")
+    move_in(files, landing)
+    wh = pipeline.seeded_warehouse(spark, sf0001, "stream-split")
+    runs = read_table(spark, sf0001, "load_runs")
+    ingest.run_ingest_stream(wh, ingest.landed_stream(spark, landing, files_per_batch=101), runs, f"{wh.root}/_cp")
+    columns = list(FACT_COLUMNS)
+    expected = rows_of_duck(duck(sf0001), reference_sql("fact_after_daily_cycle"), columns)
+    assert_same_rows(rows_of_spark(wh.table("dds", "fct_deals"), columns), expected)
+    ledger = {r["run_id"]: r for r in wh.table("stg", "load_ledger").collect()}
+    landed_counts = {r[0]: r[1] for r in duck(sf0001).execute("SELECT run_id, count(*) FROM deal_rows GROUP BY 1").fetchall()}
+    assert {k: v["rows_fetched"] for k, v in ledger.items()} == landed_counts
+
+
 def test_stream_with_failure_and_restart_equals_batch(spark, sf0001, landed, monkeypatch):
     _, files = landed
     landing = tempfile.mkdtemp(prefix="run-stream-")
@@ -121,3 +143,9 @@ def test_streamed_daily_counts_survive_restart(spark, sf0001, landed):
     result = sales_volume.daily_from_entries(spark, f"{root}/entries")
     expected = rows_of_duck(duck(sf0001), reference_sql("distinct_deals_per_event_day"), ["event_day", "deals", "fetched_rows"])
     assert_same_rows(rows_of_spark(result, ["event_day", "deals", "fetched_rows"]), expected)
+
+
+def test_streaming_ingest_job_equals_reference(spark, sf001):
+    columns = list(FACT_COLUMNS)
+    expected = rows_of_duck(duck(sf001), reference_sql("fact_after_daily_cycle"), columns)
+    assert_same_rows(rows_of_spark(ingest.streaming_ingest(spark, sf001), columns), expected)
