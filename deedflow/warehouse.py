@@ -133,13 +133,6 @@ class Warehouse:
             self.commit(layer, name, self.spark.createDataFrame([], schema))
         return self.table(layer, name)
 
-    def current_location(self, layer: str, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
-        for row in rows:
-            if row[0] == "Location":
-                return row[1]
-        raise KeyError(name)
-
 
 def job_warehouse(spark: SparkSession, label: str, shared_layers: tuple[str, ...] = ()) -> Warehouse:
     """A warehouse of its own under a fresh folder of the shared scratch root.
