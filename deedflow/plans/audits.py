@@ -297,12 +297,12 @@ def late_arrivals(spark: SparkSession, source: str) -> DataFrame:
     )
     first_seen = keys.groupBy("target_day", "transaction_number").agg(F.min("started_at").alias("_first"))
     staged = read_table(spark, source, "raw_deals").select("transaction_number", F.lit(True).alias("_staged"))
-    judged = (
+    classified = (
         keys.join(first_seen, on=["target_day", "transaction_number"])
         .join(staged, on="transaction_number", how="left")
         .withColumn("_late", (F.col("started_at") == F.col("_first")) & F.col("_staged").isNull())
     )
-    per_run = judged.groupBy("run_id").agg(
+    per_run = classified.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("fetched_keys"), F.count_if("_late").alias("late_keys")
     )
     reruns = (

@@ -86,7 +86,7 @@ def test_strict_decimal(spark):
 def test_utc_wall_clock_ignores_session_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "Asia/Dubai")
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
         instant = spark.sql("select timestamp'2025-01-02 05:00:00+04:00' as v")
         got = instant.select(utc_wall_clock(F.col("v")).alias("r")).first()["r"]
         assert got == dt.datetime(2025, 1, 2, 1, 0, 0)
