@@ -1,9 +1,9 @@
 -- Deal value change per area between the latest quarter and the one before.
-WITH q AS (SELECT CAST(date_trunc('quarter', max(instance_date)) AS DATE) AS q_start FROM fct_deals),
-t AS (
-    SELECT f.area_en, CAST(date_trunc('quarter', f.instance_date) AS DATE) AS quarter, f.trans_value, q.q_start
-    FROM fct_deals f, q
-    WHERE f.area_en IS NOT NULL
+WITH t AS (
+    SELECT area_en, CAST(date_trunc('quarter', instance_date) AS DATE) AS quarter, trans_value,
+           (SELECT CAST(date_trunc('quarter', max(instance_date)) AS DATE) FROM fct_deals) AS q_start
+    FROM fct_deals
+    WHERE area_en IS NOT NULL
 )
 SELECT area_en,
        count(*) FILTER (WHERE quarter = CAST(q_start - INTERVAL 3 MONTH AS DATE)) AS deals_p,
