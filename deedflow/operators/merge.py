@@ -41,6 +41,7 @@ def upsert_by_key(
     key: str,
     id_column: str = "id",
     max_broadcast_rows: int = MAX_BROADCAST_KEYS,
+    id_ceiling: int | None = None,
 ) -> DataFrame:
     """Insert new keys and wholly replace the other columns of known keys.
 
@@ -53,9 +54,12 @@ def upsert_by_key(
     in the batch pass through an anti-join, and the ids of known keys come
     from a semi-join on the narrow key and id columns; the target is never
     shuffled.  A larger batch is merged with a full outer join.
+
+    ``id_ceiling``, when known, is at least the largest id in ``target`` and
+    spares a scan of the id column.
     """
     values = [c for c in target.columns if c not in (id_column, key)]
-    top = max_id(target, id_column)
+    top = max_id(target, id_column) if id_ceiling is None else id_ceiling
     if _small(batch, max_broadcast_rows):
         keys = F.broadcast(batch.select(key))
         kept = target.join(keys, on=key, how="left_anti").select(id_column, key, *values)

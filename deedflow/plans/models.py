@@ -23,6 +23,8 @@ from deedflow.sources.tables import read_table
 from deedflow.warehouse import Warehouse, job_warehouse, materialise
 
 FACT = "fct_deals"
+# Table property holding the fact's high-water mark (ISO text, '' when empty).
+MARK = "deedflow.high_water_mark"
 
 
 def high_water_mark(fact: DataFrame):
@@ -45,23 +47,42 @@ def rows_after_mark(staging: DataFrame, mark) -> DataFrame:
     return staging.where(newer)
 
 
-def refreshed_fact(fact: DataFrame, staging: DataFrame) -> DataFrame:
+def refreshed_fact(fact: DataFrame, staging: DataFrame, mark=None, known_mark: bool = False) -> tuple[DataFrame, object]:
     """The fact with every staging row newer than its mark typed and merged in.
 
-    The typed delta is stored first: a value that does not cast fails here,
-    before any table is written, and the merge reads the stored rows.
+    Returns the merged fact and its new mark.  The typed delta is stored
+    first: a value that does not cast fails here, before any table is
+    written, and the merge reads the stored rows.
     """
-    delta = materialise(typed_fact(rows_after_mark(staging, high_water_mark(fact))), "fact-delta")
-    return replace_by_key(fact.select(*FACT_COLUMNS), delta, "transaction_number").select(*FACT_COLUMNS)
+    if not known_mark:
+        mark = high_water_mark(fact)
+    delta = materialise(typed_fact(rows_after_mark(staging, mark)), "fact-delta")
+    delta_mark = delta.agg(F.max("source_loaded_at")).first()[0]
+    new_mark = max(m for m in (mark, delta_mark) if m is not None) if (mark or delta_mark) else None
+    merged = replace_by_key(fact.select(*FACT_COLUMNS), delta, "transaction_number").select(*FACT_COLUMNS)
+    return merged, new_mark
 
 
 def refresh_fact(wh: Warehouse) -> DataFrame:
     """Merge new staging rows into ``dds.fct_deals`` and swap it in atomically.
 
     A value that does not cast fails the write, and the table stays as it was.
+    The mark is kept as a table property, so a refresh does not scan the
+    whole fact for it; it is recorded after the swap, so a stop in between
+    leaves an older mark and the next refresh merges those rows again, with
+    the same result.
     """
-    fact = wh.table("dds", FACT) if wh.exists("dds", FACT) else wh.spark.createDataFrame([], FACT_SCHEMA)
-    return wh.commit("dds", FACT, refreshed_fact(fact, wh.table("stg", STAGING)))
+    exists = wh.exists("dds", FACT)
+    fact = wh.table("dds", FACT) if exists else wh.spark.createDataFrame([], FACT_SCHEMA)
+    stored = wh.property("dds", FACT, MARK) if exists else None
+    if stored is not None:
+        mark = None if stored == "" else dt.datetime.fromisoformat(stored)
+        merged, new_mark = refreshed_fact(fact, wh.table("stg", STAGING), mark, known_mark=True)
+    else:
+        merged, new_mark = refreshed_fact(fact, wh.table("stg", STAGING))
+    written = wh.commit("dds", FACT, merged)
+    wh.set_property("dds", FACT, MARK, "" if new_mark is None else new_mark.isoformat())
+    return written
 
 
 def refresh_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
@@ -91,7 +112,10 @@ def fact_refresh(spark: SparkSession, source: str) -> DataFrame:
 def fact_full_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild the fact from the whole staging table and replace it."""
     wh = job_warehouse(spark, "fact-full-refresh")
-    return wh.commit("dds", FACT, typed_fact(read_table(spark, source, STAGING)))
+    written = wh.commit("dds", FACT, typed_fact(read_table(spark, source, STAGING)))
+    mark = high_water_mark(written)
+    wh.set_property("dds", FACT, MARK, "" if mark is None else mark.isoformat())
+    return written
 
 
 def incremental_filter(spark: SparkSession, source: str) -> DataFrame:

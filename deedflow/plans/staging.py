@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.jsontext import pack_json
 from deedflow.functions.text import page_uuid, utc_wall_clock, with_null_tokens_mapped
 from deedflow.operators.latest import last_per_key
-from deedflow.operators.merge import bounded_broadcast, upsert_by_key
+from deedflow.operators.merge import bounded_broadcast, max_id, upsert_by_key
 from deedflow.operators.typing import DIMENSION_KEYS, load_micros, with_staging_extras
 from deedflow.operators.validate import row_violations
 from deedflow.plans.state import SETTINGS_TABLE, cursor_text, set_document_field
@@ -36,6 +36,8 @@ from deedflow.sources.tables import landed_rows, landed_values, read_table, tabl
 from deedflow.warehouse import Warehouse, job_warehouse, materialise
 
 STAGING = "raw_deals"
+# Table property holding an upper bound of the staging ids.
+ID_CEILING = "deedflow.id_ceiling"
 LEDGER = "load_ledger"
 QUARANTINE = "quarantine"
 CLEAN_LANDING = "deal_rows_clean"
@@ -115,8 +117,22 @@ def upsert_staging(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """
     target = with_staging_extras(wh.table("stg", STAGING))
     incoming = materialise(with_staging_extras(batch), "staging-batch")
-    merged = upsert_by_key(target.select(*STAGED_COLUMNS), incoming.select(*STAGED_COLUMNS[1:]), "transaction_number")
-    return wh.commit("stg", STAGING, merged.select(*STAGED_COLUMNS).sortWithinPartitions("load_micros"))
+    known = wh.property("stg", STAGING, ID_CEILING)
+    top = int(known) if known is not None else max_id(target)
+    merged = upsert_by_key(
+        target.select(*STAGED_COLUMNS), incoming.select(*STAGED_COLUMNS[1:]), "transaction_number", id_ceiling=top
+    )
+
+    def record_ceiling(written: DataFrame) -> None:
+        # New ids are above the old ceiling and sit in the newest row groups,
+        # so this reads little.  Recorded before the swap: a stop in between
+        # leaves a ceiling that is too high, which only makes gaps.
+        fresh = written.where(F.col("id") > F.lit(top)).agg(F.max("id")).first()[0]
+        wh.set_property("stg", STAGING, ID_CEILING, str(max(top, fresh or 0)))
+
+    return wh.commit(
+        "stg", STAGING, merged.select(*STAGED_COLUMNS).sortWithinPartitions("load_micros"), before_swap=record_ceiling
+    )
 
 
 def _append(wh: Warehouse, layer: str, name: str, rows: DataFrame) -> DataFrame:

@@ -114,18 +114,45 @@ class Warehouse:
         self._point(layer, name, location, schema)
         return self.table(layer, name)
 
-    def commit(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def commit(
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        before_swap=None,
+    ) -> DataFrame:
         """Write ``df`` as the table's next version and switch to it atomically.
 
         If the write fails, the table keeps its current version.
+        ``before_swap``, if given, is called with the written version before
+        the table is repointed (for example to record table properties).
         """
         version = f"{self.root}/{self.databases[layer]}.db/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:6]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version)
+        written = self.spark.read.schema(df.schema).parquet(version)
+        if before_swap is not None:
+            self.ensure_layer(layer)
+            if not self.exists(layer, name):
+                self._point(layer, name, version, df.schema)
+            before_swap(written)
         self._point(layer, name, version, df.schema)
-        return self.spark.read.schema(df.schema).parquet(version)
+        return written
+
+    def property(self, layer: str, name: str, key: str) -> str | None:
+        """A table property, or None when the table or the property is absent."""
+        if not self.exists(layer, name):
+            return None
+        for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, name)}").collect():
+            if row[0] == key:
+                return row[1]
+        return None
+
+    def set_property(self, layer: str, name: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} SET TBLPROPERTIES ('{key}' = '{value}')")
 
     def create_if_absent(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
         """Create an empty table when it does not exist; an existing one keeps its data."""

@@ -59,3 +59,22 @@ def test_advance_cursor_matches_timeline(spark, sf001):
         assert settings[key]["id"] == rid
         if key != "deals_origin_to_stg_workflow":
             assert settings[key]["workflow_settings"] == text
+
+
+def test_stored_ceiling_and_mark_match_scans(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from deedflow.plans import pipeline
+    from deedflow.plans.models import FACT, MARK
+    from deedflow.plans.staging import ID_CEILING
+    from deedflow.sources.tables import landed_rows, read_table
+
+    wh = pipeline.seeded_warehouse(spark, sf0001, "properties")
+    runs = read_table(spark, sf0001, "load_runs")
+    first = sorted(tuple(r) for r in pipeline.run_cycle(wh, landed_rows(spark, sf0001), runs).collect())
+    ceiling = int(wh.property("stg", "raw_deals", ID_CEILING))
+    assert ceiling >= wh.table("stg", "raw_deals").agg(F.max("id")).first()[0]
+    mark = wh.table("dds", FACT).agg(F.max("source_loaded_at")).first()[0]
+    assert wh.property("dds", FACT, MARK) == mark.isoformat()
+    second = sorted(tuple(r) for r in pipeline.run_cycle(wh, landed_rows(spark, sf0001), runs).collect())
+    assert second == first
