@@ -14,9 +14,13 @@ STAGING_VIEW = "stg_raw_deals"
 def staging_view(spark: SparkSession, source: str, view_name: str = STAGING_VIEW) -> DataFrame:
     """Register the staging view (payload as parsed JSON) and read it back.
 
-    The view holds the payload as a ``VARIANT``; invalid JSON fails on read.
-    The returned DataFrame renders it as JSON text for plain-column consumers.
+    The view holds the payload as a ``VARIANT``; invalid JSON fails on read,
+    and a key repeated within one object keeps its last value (this needs
+    ``spark.sql.variant.allowDuplicateKeys``, which the job turns on).  The
+    returned DataFrame renders the payload as JSON text for plain-column
+    consumers.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staging = read_table(spark, source, "raw_deals")
     staging.select(
         "id",
