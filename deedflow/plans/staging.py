@@ -188,9 +188,8 @@ def apply_runs(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame) -> DataFra
 def init_tables(wh: Warehouse) -> None:
     """Create the staging layer and its two tables if they are absent.
 
-    Running it again keeps the data.  Uniqueness of ``transaction_number``,
-    ``workflow_key`` and the ids is not enforced by Parquet; the loads keep
-    it, and ``tests`` check it after every load.
+    Running it again keeps the data.  Parquet does not enforce uniqueness of
+    ``transaction_number``, ``workflow_key`` or the ids; the loads keep it.
     """
     wh.ensure_layer("stg")
     wh.create_if_absent("stg", STAGING, STAGING_SCHEMA)
