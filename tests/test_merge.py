@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from deedflow.operators.merge import replace_by_key, replace_groups, upsert_by_key
 
 
@@ -41,3 +44,20 @@ def test_group_replace_keeps_absent_groups(spark):
     fresh = spark.createDataFrame([("A", "y"), ("A", "w"), ("C", None)], "k string, t string")
     rows = {(r["k"], r["t"]) for r in replace_groups(stored, fresh, "k").collect()}
     assert rows == {("A", "y"), ("A", "w"), ("B", "z"), ("C", None)}
+
+
+_tuples = st.lists(st.tuples(st.sampled_from(["A", "B", "C", "a", "A "]), st.sampled_from(["x", "y", None])), max_size=8)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(_tuples, _tuples)
+def test_group_replace_equals_brute_force(spark, stored_rows, fresh_rows):
+    stored_rows = sorted(set(stored_rows), key=str)
+    fresh_rows = sorted(set(fresh_rows), key=str)
+    stored = spark.createDataFrame(stored_rows, "k string, t string")
+    fresh = spark.createDataFrame(fresh_rows, "k string, t string")
+    fresh_keys = {k for k, _ in fresh_rows}
+    expected = {r for r in stored_rows if r[0] not in fresh_keys} | set(fresh_rows)
+    got = [(r["k"], r["t"]) for r in replace_groups(stored, fresh, "k").collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected
