@@ -12,12 +12,18 @@ those rare cells the exact token is taken from the raw text instead.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The functions of this module run inside Python workers; ship them with each
+# task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Text that Jackson produces when it re-renders a float in exponent form.
 _EXPONENT_RENDERING = r"^-?\d+(\.\d+)?E-?\d+$"
 

@@ -9,9 +9,11 @@ Spark jobs; none replays runs one by one.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,10 @@ from deedflow.schema import DIMENSIONS, EVENT_TIME, FACT_COLUMNS, KEY, LOAD_WORK
 from deedflow.sources.tables import landed_rows, landed_values, read_table
 from deedflow.warehouse import materialise
 
+# The functions of this module run inside Python workers; ship them with each
+# task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- landings
 
 

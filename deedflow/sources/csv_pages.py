@@ -12,15 +12,21 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedflow.schema import EXTRA_COLUMNS, NULL_TOKENS, SOURCE_COLUMNS
 
+# The functions of this module run inside Python workers; ship them with each
+# task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters removed from header names: everything but ASCII letters and
 # digits, space and . , - / _  (this also removes a byte-order mark, plain
 # or mis-decoded).  The same class is valid in Python and Java regexes.
