@@ -30,15 +30,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from deedflow.llm.textbytes import _powers, mix, prefix_hash, slices
-from deedflow.warehouse import materialise
+from deedflow.llm.storage import stored
+from deedflow.llm.textbytes import _powers, mix, prefix_hash, slices, span_hash
 
 LENGTH = 400
 GRAM = 64
 BLOCK = 32
 
 _TRIGGERS = "array<bigint>"
-_BLOCKS = "array<struct<start:int,low:int,high:int,inner:bigint,before:binary,after:binary>>"
+_PARSE = (
+    "struct<blocks:array<struct<start:int,low:int,high:int,n:int,inner:bigint,outer:bigint,before:binary,after:binary>>,"
+    "own:array<struct<start:int,stop:int>>>"
+)
 _CUT = "struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>"
 
 
@@ -88,82 +91,107 @@ def trigger_grams(length: int = LENGTH, gram: int = GRAM):
     return grams_of
 
 
-def aligned_blocks(length: int = LENGTH, gram: int = GRAM, block: int = BLOCK):
-    """Column function: blocks of window starts around the given repeated triggers."""
-
-    def of_slice(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> pa.Array:
-        starts, triggers, sums, grams = _window_triggers(data, offsets, length, gram)
-        hit = np.isin(grams[triggers].astype(np.int64), repeated)
-        starts, triggers = starts[hit], triggers[hit]
-        level = (triggers - starts) // block
-        fresh = np.ones(len(starts), bool)
-        fresh[1:] = (np.diff(triggers) != 0) | (np.diff(level) != 0) | (np.diff(starts) != 1)
-        first = np.flatnonzero(fresh)
-        last = np.append(first[1:], len(starts))[: len(first)] - 1
-        base = triggers[first] - (level[first] + 1) * block + 1
-        left, right = base + block - 1, base + length
-        inner = (sums[right] - sums[left]) * _powers(len(sums))[1][left]
-        inner = mix(inner ^ (triggers[first] - base).astype(np.uint64))
-        padded = np.concatenate([np.zeros(block, np.uint8), data, np.zeros(block, np.uint8)])
-        side = np.arange(block - 1)
-        ends = pa.array(np.arange(len(first) + 1, dtype=np.int32) * (block - 1))
-
-        def around(places: np.ndarray) -> pa.Array:
-            taken = np.ascontiguousarray(padded[places[:, None] + block + side])
-            return pa.Array.from_buffers(pa.binary(), len(first), [None, ends.buffers()[1], pa.py_buffer(taken)])
-
-        rows = np.searchsorted(offsets, starts[first], "right") - 1
-        values = pa.StructArray.from_arrays(
-            [
-                pa.array((base - offsets[rows]).astype(np.int32)),
-                pa.array((starts[first] - base).astype(np.int32)),
-                pa.array((starts[last] - base).astype(np.int32)),
-                pa.array(inner.astype(np.int64)),
-                around(base),
-                around(right),
-            ],
-            ["start", "low", "high", "inner", "before", "after"],
-        )
-        return _lists(values, starts[first], offsets)
+def _parse_slice(
+    data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray, length: int, gram: int, block: int
+) -> pa.StructArray:
+    starts, triggers, sums, grams = _window_triggers(data, offsets, length, gram)
+    hit = np.isin(grams[triggers].astype(np.int64), repeated)
+    starts, triggers = starts[hit], triggers[hit]
+    level = (triggers - starts) // block
+    fresh = np.ones(len(starts), bool)
+    fresh[1:] = (np.diff(triggers) != 0) | (np.diff(level) != 0) | (np.diff(starts) != 1)
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], len(starts))[: len(first)] - 1
+    base = triggers[first] - (level[first] + 1) * block + 1
+    low, high = starts[first] - base, starts[last] - base
+    rows = np.searchsorted(offsets, starts[first], "right") - 1
+
+    # Inner: what all windows of a block share. Outer: all that they cover together.
+    inner = span_hash(sums, base + block - 1, base + length) + (triggers[first] - base).astype(np.uint64)
+    outer = mix(span_hash(sums, base + low, base + high + length) + (low * block + high).astype(np.uint64) + inner)
+    _, own, place, times = np.unique(
+        mix(outer + rows.astype(np.uint64)), return_index=True, return_inverse=True, return_counts=True
+    )
+
+    # Blocks that repeat within their text are settled here, as runs of window starts.
+    twice = np.flatnonzero(times[place] > 1)
+    opens = np.ones(len(twice), bool)
+    opens[1:] = (starts[first[twice[1:]]] != starts[last[twice[:-1]]] + 1) | (rows[twice[1:]] != rows[twice[:-1]])
+    run = np.flatnonzero(opens)
+    run_starts = starts[first[twice[run]]]
+    run_stops = starts[last[twice[np.append(run[1:], len(twice))[: len(run)] - 1]]] + 1
+    in_row = offsets[np.searchsorted(offsets, run_starts, "right") - 1]
+    settled = pa.StructArray.from_arrays(
+        [pa.array((run_starts - in_row).astype(np.int32)), pa.array((run_stops - in_row).astype(np.int32))],
+        ["start", "stop"],
+    )
+
+    # One block of each kind goes on to be compared with other texts.
+    kept = np.sort(own)
+    padded = np.concatenate([np.zeros(block, np.uint8), data, np.zeros(block, np.uint8)])
+    ends = pa.array(np.arange(len(kept) + 1, dtype=np.int32) * (block - 1))
+
+    def around(places: np.ndarray) -> pa.Array:
+        taken = np.ascontiguousarray(padded[places[:, None] + block + np.arange(block - 1)])
+        return pa.Array.from_buffers(pa.binary(), len(kept), [None, ends.buffers()[1], pa.py_buffer(taken)])
+
+    numbers = [base - offsets[rows], low, high, np.minimum(times[place], 2)]
+    blocks = pa.StructArray.from_arrays(
+        [pa.array(x[kept].astype(np.int32)) for x in numbers]
+        + [pa.array(x[kept].astype(np.int64)) for x in (inner, outer)]
+        + [around(base[kept]), around(base[kept] + length)],
+        ["start", "low", "high", "n", "inner", "outer", "before", "after"],
+    )
+    return pa.StructArray.from_arrays(
+        [_lists(blocks, starts[first[kept]], offsets), _lists(settled, run_starts, offsets)], ["blocks", "own"]
+    )
 
-    @arrow_udf(_BLOCKS)
-    def blocks_of(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+
+def parse(length: int = LENGTH, gram: int = GRAM, block: int = BLOCK):
+    """Column function: how the repeated triggers of a text lay out its window starts.
+
+    ``blocks`` holds one block of each kind, with ``n`` = 2 if it repeats in the
+    text; ``own`` the runs of window starts that repeat within the text.
+    """
+
+    @arrow_udf(_PARSE)
+    def parsed(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         parts = []
         for row, data, offsets in slices(texts):
-            own = repeated.slice(row, len(offsets) - 1).flatten().to_numpy(zero_copy_only=False)
-            parts.append(of_slice(data, offsets, np.unique(own)))
+            grams = repeated.slice(row, len(offsets) - 1).flatten().to_numpy(zero_copy_only=False)
+            parts.append(_parse_slice(data, offsets, np.unique(grams), length, gram, block))
         return pa.concat_arrays(parts)
 
-    return blocks_of
+    return parsed
 
 
 def cut_windows(length: int = LENGTH, block: int = BLOCK):
     """Column function: a text without the bytes that its repeated windows cover."""
 
     @arrow_udf(_CUT)
-    def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, marks: pa.Array, own: pa.Array) -> pa.Array:
         kept, sizes, removed, spans = [], [], [], []
         bits = np.arange(block)
         for row, data, offsets in slices(texts):
             for k in range(len(offsets) - 1):
                 text = data[offsets[k] : offsets[k + 1]]
-                own = marks[row + k].values if marks[row + k].is_valid else None
-                sizes.append(len(text))
-                if own is None or len(own) == 0:
-                    kept.append(text.tobytes())
-                    removed.append(0)
-                    spans.append(0)
-                    continue
-                bases = own.field("start").to_numpy(zero_copy_only=False)
-                masks = own.field("mask").to_numpy(zero_copy_only=False)
-                starts = (bases[:, None] + bits)[(masks[:, None] >> bits) & 1 == 1]
                 depth = np.zeros(len(text) + 1, np.int32)
-                np.add.at(depth, starts, 1)
-                np.add.at(depth, starts + length, -1)
+                if marks[row + k].is_valid:
+                    found = marks[row + k].values
+                    masks = found.field("mask").to_numpy(zero_copy_only=False)[:, None]
+                    starts = found.field("start").to_numpy(zero_copy_only=False)[:, None] + bits
+                    starts = starts[(masks >> bits) & 1 == 1]
+                    np.add.at(depth, starts, 1)
+                    np.add.at(depth, starts + length, -1)
+                if own[row + k].is_valid:
+                    found = own[row + k].values
+                    np.add.at(depth, found.field("start").to_numpy(zero_copy_only=False), 1)
+                    np.add.at(depth, found.field("stop").to_numpy(zero_copy_only=False) + (length - 1), -1)
                 covered = np.cumsum(depth[:-1]) > 0
                 kept.append(text[~covered].tobytes())
+                sizes.append(len(text))
                 removed.append(int(covered.sum()))
-                spans.append(int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum()))
+                spans.append(int((covered & ~np.append(False, covered[:-1])).sum()) if len(text) else 0)
         return pa.StructArray.from_arrays(
             [pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
             ["kept", "n_bytes", "n_removed", "n_spans"],
@@ -173,56 +201,59 @@ def cut_windows(length: int = LENGTH, block: int = BLOCK):
 
 
 def repeated_windows(docs: DataFrame, text: Column, keys: list[Column]) -> DataFrame:
-    """Window starts whose string starts elsewhere too, as (k1, k2, marks).
+    """Window starts whose string starts elsewhere too, as ``(k1, k2, marks, own)``.
 
     ``marks`` lists blocks as (start, mask): bit i of the mask stands for the
-    window that starts i bytes after ``start``.
+    window that starts i bytes after ``start``.  ``own`` lists runs of starts.
     """
     sources = docs.select(keys[0].alias("k1"), keys[1].alias("k2"), text.alias("text")).where(F.octet_length("text") >= LENGTH)
-    grams = materialise(
+    grams = stored(
         sources.select("k1", "k2", F.explode(trigger_grams()("text")).alias("gram")), "trigger-grams"
     )
     shared = grams.groupBy("gram").count().where("count > 1").select("gram")
     wanted = grams.join(shared, "gram", "left_semi").groupBy("k1", "k2").agg(F.collect_set("gram").alias("grams"))
-    blocks = materialise(
-        sources.join(wanted, ["k1", "k2"])
-        .select("k1", "k2", F.explode(aligned_blocks()("text", "grams")).alias("b"))
-        .select("k1", "k2", "b.*")
-        .withColumn("outer", F.xxhash64("inner", "before", "after", "low", "high")),
-        "aligned-blocks",
+    parsed = stored(
+        sources.join(wanted, ["k1", "k2"]).select("k1", "k2", parse()("text", "grams").alias("p")).select("k1", "k2", "p.*"),
+        "parse",
     )
-    classes = blocks.groupBy("inner", "outer").agg(
-        F.count("*").alias("n"),
-        *(F.first(c).alias(c) for c in ("before", "after", "low", "high")),
+    blocks = parsed.select("k1", "k2", F.explode("blocks").alias("b")).select("k1", "k2", "b.*")
+    kinds = stored(
+        blocks.groupBy("inner", "outer").agg(
+            F.sum("n").alias("n"), F.min(F.struct("low", "high", "before", "after")).alias("b")
+        ),
+        "block-kinds",
     )
-    # Neighbours in suffix order: classes that share the inner string.
-    neighbours = classes.groupBy("inner").agg(F.count("*").alias("classes")).where("classes > 1").select("inner")
-    mixed = classes.join(neighbours, "inner", "left_semi")
-    windows = mixed.select(
-        "inner", "outer", "n", "before", "after", F.explode(F.sequence("low", "high")).alias("i")
-    ).select(
-        "inner", "outer", "n", "i",
-        F.xxhash64(
-            "inner", "i",
-            F.expr(f"substring(before, i + 1, {BLOCK - 1} - i)"),
-            F.expr("substring(after, 1, i)"),
-        ).alias("window"),
+    # Neighbours in suffix order: kinds that share the inner string.
+    neighbours = kinds.groupBy("inner").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+    neighbours = neighbours.where("kinds > 1 and least = 1").select("inner")
+    windows = (
+        kinds.join(neighbours, "inner", "left_semi")
+        .select("inner", "outer", "n", "b.*", F.explode(F.sequence("b.low", "b.high")).alias("i"))
+        .select(
+            "inner", "outer", "n", "i",
+            F.xxhash64(
+                "inner", "i",
+                F.expr(f"substring(before, i + 1, {BLOCK - 1} - i)"),
+                F.expr("substring(after, 1, i)"),
+            ).alias("window"),
+        )
     )
     twice = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
-    bit = F.expr("shiftleft(1L, i)")
     partly = (
         windows.where("n = 1").join(twice, "window", "left_semi")
-        .groupBy("inner", "outer").agg(F.bit_or(bit).alias("mask"))
+        .groupBy("inner", "outer").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
     )
-    fully = classes.where("n > 1").select(
-        "inner", "outer", F.expr("shiftleft(1L, high + 1) - shiftleft(1L, low)").alias("mask")
+    fully = kinds.where("n > 1").select(
+        "inner", "outer", F.expr("shiftleft(1L, b.high + 1) - shiftleft(1L, b.low)").alias("mask")
     )
-    return (
-        blocks.select("k1", "k2", "start", "inner", "outer")
+    marks = (
+        blocks.where("n = 1").select("k1", "k2", "start", "inner", "outer")
         .join(partly.unionByName(fully), ["inner", "outer"])
         .groupBy("k1", "k2")
         .agg(F.collect_set(F.struct("start", "mask")).alias("marks"))
     )
+    own = parsed.where(F.size("own") > 0).select("k1", "k2", "own").dropDuplicates(["k1", "k2"])
+    return stored(marks.join(own, ["k1", "k2"], "full"), "repeated-windows")
 
 
 def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", into: str = "cut") -> DataFrame:
@@ -240,10 +271,10 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     own = F.col(f"`{id_column}`")
     keys = [F.xxhash64(own), F.xxhash64(own, text)]
-    marks = repeated_windows(docs, text, keys).select("k1", "k2", "marks")
-    rows = docs.select(F.struct("*").alias("doc"), text.alias("text"), keys[0].alias("k1"), keys[1].alias("k2"))
-    joined = rows.join(marks, ["k1", "k2"], "left")
-    return joined.select("doc.*", cut_windows()("text", "marks").alias(into))
+    marked = repeated_windows(docs, text, keys)
+    rows = docs.select(F.struct("*").alias("doc"), keys[0].alias("k1"), keys[1].alias("k2"))
+    joined = rows.join(marked, ["k1", "k2"], "left")
+    return joined.select("doc.*", cut_windows()(F.col(f"doc.`{text_column}`"), "marks", "own").alias(into))
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
