@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.llm.storage import stored
+from deedflow.llm.storage import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     storage, so a lost executor costs no more than one step.
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = stored(links, "links")
+    links = written = stored(links, "links")
     before = _fingerprint(links)
     while before[0]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -28,7 +28,9 @@ def components(links: DataFrame) -> DataFrame:
         # Then a and its smaller neighbours go to the smallest of those.
         smallest = links.groupBy("a").agg(F.min("b").alias("m"))
         moved = links.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
-        links = stored(moved.unionByName(smallest.withColumnRenamed("m", "b")).distinct(), "links")
+        stars = stored(moved.unionByName(smallest.withColumnRenamed("m", "b")).distinct(), "links")
+        discard(written)
+        links = written = stars
         after = _fingerprint(links)
         if after == before:
             break

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from deedflow.warehouse import materialise
+from deedflow.warehouse import new_job_root
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -15,6 +15,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     when the driver collects its garbage, which a driver with a large heap may
     not do for hours; asking for it keeps the disks free for the next step.
     """
-    written = materialise(df, label)
+    path = f"{new_job_root(df.sparkSession, label)}/data"
+    df.write.option("compression", "zstd").parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    written.stored_at = path
     return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables made by ``stored`` once everything built from them is stored too."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

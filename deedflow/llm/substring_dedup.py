@@ -28,9 +28,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from deedflow.llm.storage import stored
+from deedflow.llm.storage import discard, stored
 from deedflow.llm.textbytes import _powers, mix, prefix_hash, slices, span_hash
 
 LENGTH = 400
@@ -216,6 +217,7 @@ def repeated_windows(docs: DataFrame, text: Column, keys: list[Column]) -> DataF
         sources.join(wanted, ["k1", "k2"]).select("k1", "k2", parse()("text", "grams").alias("p")).select("k1", "k2", "p.*"),
         "parse",
     )
+    discard(grams)
     blocks = parsed.select("k1", "k2", F.explode("blocks").alias("b")).select("k1", "k2", "b.*")
     kinds = stored(
         blocks.groupBy("inner", "outer").agg(
@@ -253,7 +255,9 @@ def repeated_windows(docs: DataFrame, text: Column, keys: list[Column]) -> DataF
         .agg(F.collect_set(F.struct("start", "mask")).alias("marks"))
     )
     own = parsed.where(F.size("own") > 0).select("k1", "k2", "own").dropDuplicates(["k1", "k2"])
-    return stored(marks.join(own, ["k1", "k2"], "full"), "repeated-windows")
+    found = stored(marks.join(own, ["k1", "k2"], "full"), "repeated-windows")
+    discard(parsed, kinds)
+    return found
 
 
 def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", into: str = "cut") -> DataFrame:
@@ -301,7 +305,7 @@ def without_repeated_text(docs: DataFrame) -> DataFrame:
     return changed.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
-@arrow_udf("string")
+@arrow_udf(T.StringType())
 def decoded(raw: pa.Array) -> pa.Array:
     """UTF-8 text of byte strings, without incomplete characters."""
     return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in raw.to_pylist()], pa.string())
