@@ -14,7 +14,6 @@ large bucket.  Groups return counts and one link per vector, not pairs.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from deedflow.llm.graph import components
+from deedflow.llm.groups import split_groups, whole_groups
 from deedflow.llm.storage import stored
 from deedflow.llm.textbytes import per_process
 
@@ -117,22 +117,7 @@ def _compare(min_cosine: float):
             [pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[root[linked]])], ["id", "links", "root"]
         )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            new = pa.Table.from_batches([batch])
-            held = new if held is None else pa.concat_tables([held, new])
-            groups = held["group"].to_numpy()
-            whole = int(np.searchsorted(groups, groups[-1])) if groups[0] != groups[-1] else 0
-            if whole:
-                yield of_groups(held.slice(0, whole))
-                held = held.slice(whole)
-        if held is not None:
-            yield of_groups(held)
-
-    return compare
+    return whole_groups(of_groups)
 
 
 def linked_vectors(
@@ -161,15 +146,9 @@ def linked_vectors(
     placed = distinct.select("id", F.posexplode("keys").alias("table", "key"), "label")
     placed = placed.select("id", "table", F.xxhash64("label", "table", "key").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = placed.join(buckets, "bucket")
-    parts = F.ceil(F.col("size") / PART).cast("int")
-    members = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    # Each part meets itself and every other part of its bucket.
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    low, high = F.least("part", "other"), F.greatest("part", "other")
-    members = members.select(
-        "id", "table", F.xxhash64("bucket", low, high).alias("group"), F.when(low == high, 0).otherwise(F.col("part") + 1).alias("side")
-    )
+    # Each part of a bucket meets itself and every other part.
+    members = split_groups(placed.join(buckets, "bucket"), F.col("bucket"), "id", "size", PART)
+    members = members.select("id", "table", "group", "side")
     grouped = members.join(distinct.select("id", "copies", "vector", "keys"), "id")
     grouped = grouped.repartition("group").sortWithinPartitions("group")
     found = stored(grouped.mapInArrow(_compare(min_cosine), "id bigint, links bigint, root bigint"), "vector-links")

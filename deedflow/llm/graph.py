@@ -11,34 +11,31 @@ from deedflow.llm.storage import discard, stored
 def components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links(a, b)``: the smallest id it can reach.
 
-    Alternates two steps until the links stay as they are: each id hands its
-    larger neighbours, then its smaller ones, to the smallest id it knows.  The
-    links end as stars around the smallest ids after a logarithmic number of
-    steps, and never outnumber those given.  Each step is written to shared
-    storage, so a lost executor costs no more than one step.
+    Alternates two steps until every id points to the smallest of its component:
+    each id hands its larger neighbours, then its smaller ones, to the smallest
+    id it knows.  That takes a logarithmic number of steps, and links never
+    outnumber those given.  Each step is written to shared storage, so a lost
+    executor costs no more than one step.
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = written = stored(links, "links")
-    before = _fingerprint(links)
-    while before[0]:
+    links = stored(links, "links")
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         # Larger neighbours go to the smallest id around a.
-        links = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         # Then a and its smaller neighbours go to the smallest of those.
-        smallest = links.groupBy("a").agg(F.min("b").alias("m"))
-        moved = links.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
-        stars = stored(moved.unionByName(smallest.withColumnRenamed("m", "b")).distinct(), "links")
-        discard(written)
-        links = written = stars
-        after = _fingerprint(links)
-        if after == before:
-            break
-        before = after
+        smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        moved = larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+        moved = stored(moved.unionByName(smallest.withColumnRenamed("m", "b")).distinct(), "links")
+        discard(links)
+        links = moved
     stars = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return stars.unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    """Count and order-free digest of a link table."""
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1000003)).first())
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each id on the left has one link, to an id that stands only on the right."""
+    ends = links.select(F.explode(F.array(F.struct("a", F.lit(1).alias("left")), F.struct(F.col("b").alias("a"), F.lit(0).alias("left")))).alias("e"))
+    seen = ends.groupBy("e.a").agg(F.sum("e.left").alias("left"), F.min("e.left").alias("least"))
+    return seen.where("left > 1 or (left = 1 and least = 0)").isEmpty()

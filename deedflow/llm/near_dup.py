@@ -7,13 +7,13 @@ agree in all registers of a band are candidates; the sketches, corrected for
 registers that agree by chance, rule out distant ones; the full shingle sets
 decide.
 
-Groups of near copies can be any share of the corpus, so the members of a band
-are not compared pair by pair.  Each round compares them with a few central
-members (those that share most bands with others), joins what is linked, and
-takes the central members, now fully compared, out of the band.  A band is done
-when the rest of it is already one group.  The number of central members
-doubles each round, so every pair that could join two groups is compared in the
-end, however the copies are related.
+Groups of near copies can be any share of the corpus, so that most pairs are
+never compared.  First, the members of each band are compared with its central
+member, the one that shares most bands with others: mostly the original of the
+copies.  What is linked joins one group, and a band that is left with one group
+is done.  In the other bands all pairs across groups are compared, in parts of
+bounded size, each pair in the first band that it shares; linked groups join at
+once, which spares further comparisons.  So no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from deedflow.llm.graph import components
+from deedflow.llm.groups import split_groups, whole_groups
 from deedflow.llm.storage import stored
 from deedflow.llm.textbytes import lower_ascii, mix, prefix_hash, runs, slices, span_hash, white
 
@@ -35,6 +36,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 REGISTERS = 128
 BAND = 4
+# Members of a large band are compared in parts of about this many.
+PART = 1000
 _MANTISSA = 10
 _EMPTY = 0xFFFF
 
@@ -81,22 +84,27 @@ def registers_of(shingles: np.ndarray) -> np.ndarray:
     return found
 
 
+def band_keys(registers: np.ndarray) -> np.ndarray:
+    """Keys of the bands of one or more sketches; 0 for a band without any shingle."""
+    packed = registers.view(np.uint64)
+    place = np.arange(REGISTERS // BAND, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)
+    return np.where(packed == np.uint64(0xFFFFFFFFFFFFFFFF), np.uint64(0), mix(packed + place) | np.uint64(1))
+
+
 def sketches(words: int):
     """Column function: set size, set digest, registers and band keys of a text."""
 
     @arrow_udf(_SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, keys1, keys2, registers, bands = [], [], [], [], []
-        place = np.arange(REGISTERS // BAND, dtype=np.uint64)
         for shingles in shingle_sets(texts, words):
             sizes.append(len(shingles))
             keys1.append(int(shingles.sum(dtype=np.uint64).astype(np.int64)))
             keys2.append(int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64)))
             found = registers_of(shingles)
             registers.append(found.tobytes())
-            packed = found.view(np.uint64)
-            used = packed != np.uint64(0xFFFFFFFFFFFFFFFF)
-            bands.append(mix(packed[used] + place[used] * np.uint64(0xA24BAED4963EE407)).astype(np.int64))
+            keys = band_keys(found)
+            bands.append(keys[keys != 0].astype(np.int64))
         return pa.StructArray.from_arrays(
             [
                 pa.array(sizes, pa.int64()),
@@ -111,25 +119,29 @@ def sketches(words: int):
     return sketch
 
 
-def plausible(min_percent: int):
-    """Column function: whether two sketches leave the wanted similarity possible.
+def possible(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, min_percent: int) -> np.ndarray:
+    """Whether registers and sizes of two sets leave the wanted similarity possible.
 
     The share of equal registers is corrected for registers of different minima
     that agree by chance, and may fall short by six standard errors.
     """
+    used = np.maximum(((a != _EMPTY) | (b != _EMPTY)).sum(1), 1)
+    equal = ((a == b) & (a != _EMPTY)).sum(1)
+    ratio = np.maximum(n_a, n_b) / np.maximum(np.minimum(n_a, n_b), 1)
+    chance = 0.169919487 * 4 * ratio / (1 + ratio) ** 2 / (1 << _MANTISSA)
+    estimate = (equal / used - chance) / (1 - chance)
+    wanted = min_percent / 100
+    return (estimate >= wanted - 6 * np.sqrt(wanted * (1 - wanted) / used)) & (100 >= min_percent * ratio)
+
+
+def plausible(min_percent: int):
+    """Column function: whether two sketches leave the wanted similarity possible."""
 
     @arrow_udf("boolean")
     def check(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
-        a = np.frombuffer(b"".join(left.to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        b = np.frombuffer(b"".join(right.to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        used = np.maximum(((a != _EMPTY) | (b != _EMPTY)).sum(1), 1)
-        equal = ((a == b) & (a != _EMPTY)).sum(1)
-        sizes = n_left.to_numpy(zero_copy_only=False), n_right.to_numpy(zero_copy_only=False)
-        ratio = np.maximum(*sizes) / np.maximum(np.minimum(*sizes), 1)
-        chance = 0.169919487 * 4 * ratio / (1 + ratio) ** 2 / (1 << _MANTISSA)
-        estimate = (equal / used - chance) / (1 - chance)
-        wanted = min_percent / 100
-        return pa.array(estimate >= wanted - 6 * np.sqrt(wanted * (1 - wanted) / used))
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in (left, right))
+        sizes = (x.to_numpy(zero_copy_only=False) for x in (n_left, n_right))
+        return pa.array(possible(a, b, *sizes, min_percent))
 
     return check
 
@@ -155,13 +167,57 @@ def _linked(pairs: DataFrame, sketched: DataFrame, texts: DataFrame, words: int,
     for side in ("a", "b"):
         own = sketched.select(F.col("id").alias(side), F.col("registers").alias(f"r_{side}"), F.col("n").alias(f"n_{side}"))
         pairs = pairs.join(own, side)
-    near = pairs.where(f"least(n_a, n_b) * 100 >= {min_percent} * greatest(n_a, n_b)")
-    near = near.where(plausible(min_percent)("r_a", "r_b", "n_a", "n_b")).select("a", "b")
+    near = pairs.where(plausible(min_percent)("r_a", "r_b", "n_a", "n_b")).select("a", "b")
     for side in ("a", "b"):
         near = near.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"t_{side}")), side)
     return near.where(alike(words, min_percent)("t_a", "t_b")).select("a", "b")
 
 
+def _across_groups(words: int, min_percent: int):
+    """Links between members of a band that belong to different groups so far."""
+
+    def of_band(rows: pa.Table) -> tuple[list[int], list[int]]:
+        _, group = np.unique(rows["component"].to_numpy(zero_copy_only=False), return_inverse=True)
+        side, band, sizes = (rows[c].to_numpy() for c in ("side", "band", "n"))
+        registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        keys = band_keys(registers)
+        here = np.flatnonzero((keys == band[:1].astype(np.uint64)).all(0))[0]
+        sets = shingle_sets(rows["text"].combine_chunks(), words)
+        lefts, rights = [], []
+        for a in range(len(group) - 1):
+            b = a + 1 + np.flatnonzero((group[a + 1 :] != group[a]) & ((side[a] == 0) | (side[a + 1 :] != side[a])))
+            b = b[~((keys[b, :here] == keys[a, :here]) & (keys[a, :here] != 0)).any(1)]
+            b = b[possible(registers[b], registers[a], sizes[b], sizes[a], min_percent)]
+            while len(b):
+                # One member of each other group first: a link makes the rest of that group superfluous.
+                first = b[np.unique(group[b], return_index=True)[1]]
+                lengths = np.array([len(sets[k]) for k in first])
+                flat = np.concatenate([sets[k] for k in first])
+                at = np.minimum(np.searchsorted(sets[a], flat), len(sets[a]) - 1)
+                both = np.add.reduceat(sets[a][at] == flat, np.cumsum(lengths) - lengths, dtype=np.int64)
+                near = first[100 * both >= min_percent * (len(sets[a]) + lengths - both)]
+                for k in near:
+                    lefts.append(a)
+                    rights.append(int(k))
+                    group[group == group[k]] = group[a]
+                b = np.setdiff1d(b, first, assume_unique=True)
+                b = b[group[b] != group[a]]
+        return lefts, rights
+
+    def work(rows: pa.Table) -> pa.RecordBatch:
+        groups = rows["group"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+        lefts, rights = [], []
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            a, b = of_band(rows.slice(start, end - start))
+            lefts += [start + k for k in a]
+            rights += [start + k for k in b]
+        ids = rows["id"].combine_chunks()
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(x, pa.int64())) for x in (lefts, rights)], ["a", "b"])
+
+    return whole_groups(work)
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -194,32 +250,27 @@ def near_duplicates(
     sketched = sets.select("id", "n", "registers")
 
     same_set = known.select("id", "key1", "key2").join(sets.select("key1", "key2", F.col("id").alias("b")), ["key1", "key2"])
-    links = same_set.select(F.col("id").alias("a"), "b").where("a != b")
-    joined = None
-    central = 1
-    while not members.isEmpty():
-        order = Window.partitionBy("band").orderBy(F.col("weight").desc(), "id")
-        leaders = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= central)
-        leaders = stored(leaders.select("band", F.col("id").alias("leader"), "place"), "central-members")
-        pairs = members.select("band", F.col("id").alias("member")).join(leaders, "band").where("member != leader")
-        if joined is not None:
-            label = joined.select(F.col("id").alias("member"), F.col("component").alias("m"))
-            pairs = pairs.join(label, "member", "left")
-            label = joined.select(F.col("id").alias("leader"), F.col("component").alias("l"))
-            pairs = pairs.join(label, "leader", "left").where("coalesce(m, member) != coalesce(l, leader)")
-        pairs = pairs.select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct()
-        found = stored(_linked(pairs, sketched, texts, words, min_percent), "links")
-        links = links.unionByName(found)
-        joined = components(links)
-
-        rest = members.join(leaders.select("band", F.col("leader").alias("id")), ["band", "id"], "left_anti")
-        group = F.coalesce("component", "id")
-        rest = rest.join(joined, "id", "left").withColumn("group", group).drop("component")
-        open_bands = rest.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        members = stored(rest.drop("group").join(open_bands.select("band"), "band", "left_semi"), "band-members")
-        central *= 2
-    if joined is None:
-        joined = components(links)
+    same_set = same_set.select(F.col("id").alias("a"), "b").where("a != b")
+
+    rank = F.struct("weight", "id")
+    centres = members.groupBy("band").agg(F.max_by("id", rank).alias("centre"))
+    pairs = members.join(centres, "band").where("id != centre")
+    pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    links = stored(_linked(pairs, sketched, texts, words, min_percent), "central-links")
+
+    joined = components(links)
+    rest = members.join(centres.select("band", F.col("centre").alias("id")), ["band", "id"], "left_anti")
+    group = F.coalesce("component", "id").alias("component")
+    rest = rest.select("band", "id").join(joined, "id", "left").select("band", "id", group)
+    open_bands = rest.groupBy("band").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    rest = rest.join(open_bands.where("low != high").select("band", "size"), "band")
+    rest = split_groups(rest, F.col("band"), "id", "size", PART).drop("size")
+    rest = rest.join(sketched, "id").join(texts, "id").repartition("group").sortWithinPartitions("group")
+    kind = docs.schema[id_column].dataType.simpleString()
+    found = rest.mapInArrow(_across_groups(words, min_percent), f"a {kind}, b {kind}")
+    joined = components(same_set.unionByName(joined.select(F.col("id").alias("a"), F.col("component").alias("b"))).unionByName(found))
     labels = rows.select("id", F.col("n").alias("n_shingles")).join(joined, "id", "left")
     component = F.coalesce("component", "id")
     return labels.select("id", "n_shingles", component.alias("component"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
