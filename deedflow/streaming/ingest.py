@@ -5,8 +5,9 @@ schema.  Each micro-batch runs the batch cycle on its rows: validate every
 run, upsert staging, refresh the fact and the dimensions.  Runs arrive in
 start order, so every run of a batch but the latest-started one is complete;
 the latest run's rows are held back in ``stg.stream_pending`` and applied
-with the next batch (or when the stream has consumed everything), so a run
-whose files straddle a batch boundary is never half applied.
+once a later run has arrived, so a run whose files straddle a batch boundary or
+two passes of the stream is never half applied.  Only a caller who knows that
+no more files will come asks for the last run too.
 
 Progress lives in the checkpoint (files already consumed) and in the
 warehouse's load ledger (runs already applied), so a restart neither loses
@@ -21,12 +22,19 @@ from pyspark.sql import functions as F
 
 from deedflow.plans.pipeline import run_cycle, seeded_warehouse
 from deedflow.schema import LANDED_SCHEMA
-from deedflow.sources.tables import read_table
+from deedflow.sources.tables import read_table, table_path
 from deedflow.warehouse import Warehouse
 
 
 def landed_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Landed rows of the folder ``landing`` as a stream with a declared schema."""
+    """Landed rows of the folder ``landing`` as a stream with a declared schema.
+
+    ``landing`` may also be one Parquet file; Spark streams folders only, so its
+    folder is read for files of that name.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(landing)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(path):
+        landing, file_glob = path.getParent().toString(), path.getName()
     reader = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -86,21 +94,20 @@ def flush_pending(wh: Warehouse, runs: DataFrame) -> None:
     wh.commit("stg", PENDING, held.limit(0))
 
 
-def run_ingest_stream(wh: Warehouse, stream: DataFrame, runs: DataFrame, checkpoint: str) -> None:
+def run_ingest_stream(
+    wh: Warehouse, stream: DataFrame, runs: DataFrame, checkpoint: str, end_of_input: bool = False
+) -> None:
     """Consume every file available now, one micro-batch at a time, and stop.
 
     A batch that fails is not marked done in the checkpoint; the next start
     runs it again, and the ledger and the fact's mark skip what it already
-    wrote.  Once all input is consumed, the last held-back run is applied.
+    wrote.  The latest run stays held back for the next pass, which may bring the
+    rest of it; ``end_of_input`` says that nothing more will come, and applies it.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if not batch.isEmpty():
-                apply_stream_batch(wh, batch, batch_id, runs)
-        finally:
-            batch.unpersist()
+        if not batch.isEmpty():
+            apply_stream_batch(wh, batch, batch_id, runs)
 
     query = (
         stream.writeStream.foreachBatch(apply_batch)
@@ -109,7 +116,8 @@ def run_ingest_stream(wh: Warehouse, stream: DataFrame, runs: DataFrame, checkpo
         .start()
     )
     query.awaitTermination()
-    flush_pending(wh, runs)
+    if end_of_input:
+        flush_pending(wh, runs)
 
 
 def streaming_ingest(spark: SparkSession, source: str) -> DataFrame:
@@ -119,6 +127,6 @@ def streaming_ingest(spark: SparkSession, source: str) -> DataFrame:
     point; ``deal_rows`` files are the stream.  Returns the final fact.
     """
     wh = seeded_warehouse(spark, source, "streaming-ingest")
-    stream = landed_stream(spark, source, "deal_rows*.parquet")
-    run_ingest_stream(wh, stream, read_table(spark, source, "load_runs"), f"{wh.root}/_checkpoint")
+    stream = landed_stream(spark, table_path(source, "deal_rows"))
+    run_ingest_stream(wh, stream, read_table(spark, source, "load_runs"), f"{wh.root}/_checkpoint", end_of_input=True)
     return wh.table("dds", "fct_deals")

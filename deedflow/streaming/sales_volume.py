@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.text import event_clock, with_null_tokens_mapped
 from deedflow.operators.latest import last_per_key
 from deedflow.schema import EVENT_TIME, KEY
+from deedflow.sources.tables import table_path
 from deedflow.streaming.ingest import landed_stream
 from deedflow.warehouse import new_job_root
 
@@ -65,6 +66,6 @@ def daily_from_entries(spark: SparkSession, sink: str) -> DataFrame:
 def streaming_sales_volume(spark: SparkSession, source: str) -> DataFrame:
     """Stream the folder's landed rows and return the per-day deal counts."""
     root = new_job_root(spark, "streaming-sales-volume")
-    counts = day_key_counts(landed_stream(spark, source, "deal_rows*.parquet"))
+    counts = day_key_counts(landed_stream(spark, table_path(source, "deal_rows")))
     run_counts_stream(counts, f"{root}/entries", f"{root}/_checkpoint")
     return daily_from_entries(spark, f"{root}/entries")

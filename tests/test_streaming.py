@@ -64,7 +64,7 @@ def test_runs_split_across_batches_are_applied_whole(spark, sf0001):
     move_in(files, landing)
     wh = pipeline.seeded_warehouse(spark, sf0001, "stream-split")
     runs = read_table(spark, sf0001, "load_runs")
-    ingest.run_ingest_stream(wh, ingest.landed_stream(spark, landing, files_per_batch=101), runs, f"{wh.root}/_cp")
+    ingest.run_ingest_stream(wh, ingest.landed_stream(spark, landing, files_per_batch=101), runs, f"{wh.root}/_cp", end_of_input=True)
     columns = list(FACT_COLUMNS)
     expected = rows_of_duck(duck(sf0001), reference_sql("fact_after_daily_cycle"), columns)
     assert_same_rows(rows_of_spark(wh.table("dds", "fct_deals"), columns), expected)
@@ -99,7 +99,9 @@ def test_stream_with_failure_and_restart_equals_batch(spark, sf0001, landed, mon
     monkeypatch.setattr(ingest, "run_cycle", real_cycle)
 
     # Restart from the checkpoint and finish.
-    ingest.run_ingest_stream(wh, ingest.landed_stream(spark, landing, files_per_batch=70), runs, checkpoint)
+    ingest.run_ingest_stream(
+        wh, ingest.landed_stream(spark, landing, files_per_batch=70), runs, checkpoint, end_of_input=True
+    )
 
     batch_fact = pipeline.incremental_refresh(spark, sf0001)
     columns = list(FACT_COLUMNS)
@@ -118,7 +120,7 @@ def test_stream_dimensions_and_cursor_equal_batch(spark, sf0001, landed):
     move_in(files, landing)
     wh = pipeline.seeded_warehouse(spark, sf0001, "stream-test-2")
     runs = read_table(spark, sf0001, "load_runs")
-    ingest.run_ingest_stream(wh, ingest.landed_stream(spark, landing, files_per_batch=150), runs, f"{wh.root}/_cp")
+    ingest.run_ingest_stream(wh, ingest.landed_stream(spark, landing, files_per_batch=150), runs, f"{wh.root}/_cp", end_of_input=True)
 
     batch = pipeline.seeded_warehouse(spark, sf0001, "batch-test")
     pipeline.run_cycle(batch, landed_rows(spark, sf0001), runs)
@@ -145,6 +147,36 @@ def test_streamed_daily_counts_survive_restart(spark, sf0001, landed):
     assert_same_rows(rows_of_spark(result, ["event_day", "deals", "fetched_rows"]), expected)
 
 
+def test_run_landed_over_two_passes_loads_whole(spark, sf0001):
+    rows = pq.read_table(f"{sf0001}/deal_rows.parquet")
+    run_id = rows.column("run_id")[0].as_py()
+    own = rows.filter(pc.equal(rows.column("run_id"), run_id))
+    half = own.num_rows // 2
+    landing = tempfile.mkdtemp(prefix="run-halves-")
+    wh = pipeline.seeded_warehouse(spark, sf0001, "stream-halves")
+    runs = read_table(spark, sf0001, "load_runs")
+    pq.write_table(own.slice(0, half), f"{landing}/a.parquet")
+    ingest.run_ingest_stream(wh, ingest.landed_stream(spark, landing), runs, f"{wh.root}/_cp")
+    assert not wh.exists("stg", "load_ledger")
+    pq.write_table(own.slice(half), f"{landing}/b.parquet")
+    ingest.run_ingest_stream(wh, ingest.landed_stream(spark, landing), runs, f"{wh.root}/_cp", end_of_input=True)
+    ledger = wh.table("stg", "load_ledger").collect()
+    assert [(r["run_id"], r["rows_fetched"]) for r in ledger] == [(run_id, own.num_rows)]
+
+
+def test_landing_may_be_a_folder_of_part_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-parts-")
+    for name in os.listdir(sf0001):
+        os.symlink(f"{sf0001}/{name}", f"{folder}/{name}") if name != "deal_rows.parquet" else None
+    spark.read.parquet(f"{sf0001}/deal_rows.parquet").repartition(3).write.parquet(f"{folder}/deal_rows.parquet")
+    columns = ["event_day", "deals", "fetched_rows"]
+    expected = rows_of_duck(duck(sf0001), reference_sql("distinct_deals_per_event_day"), columns)
+    assert_same_rows(rows_of_spark(sales_volume.streaming_sales_volume(spark, folder), columns), expected)
+    columns = list(FACT_COLUMNS)
+    expected = rows_of_duck(duck(sf0001), reference_sql("fact_after_daily_cycle"), columns)
+    assert_same_rows(rows_of_spark(ingest.streaming_ingest(spark, folder), columns), expected)
+
+
 def test_streaming_ingest_job_equals_reference(spark, sf001):
     columns = list(FACT_COLUMNS)
     expected = rows_of_duck(duck(sf001), reference_sql("fact_after_daily_cycle"), columns)
