@@ -4,9 +4,9 @@ Staging keeps each export row as a JSON object of text.  Reading a field back
 must give the text as written: a JSON string with its escapes undone, and a
 JSON number with its own spelling (``2.0`` stays ``2.0``).  Spark's variant
 type respells numbers (``2.0`` becomes ``2``), so fields are read with
-``from_json`` into string fields, which keeps the spelling of ordinary
-numbers; Jackson writes a large float in exponent form (``1.5E7``), and for
-those rare cells the exact token is taken from the raw text instead.
+``from_json`` into string fields.  That parser respells some numbers as well
+(``1.50``, ``1e3``, a large or very long float); where its text is not the one
+in the payload, the exact token is taken from the payload instead.
 """
 
 from __future__ import annotations
@@ -24,8 +24,12 @@ from pyspark.sql import types as T
 # task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Text that Jackson produces when it re-renders a float in exponent form.
-_EXPONENT_RENDERING = r"^-?\d+(\.\d+)?E-?\d+$"
+# Text of a parsed value that may stand for a JSON number.
+_NUMBER_TEXT = r"^-?\d+(\.\d+)?(E-?\d+)?$"
+# Number tokens that the parser respells: with an exponent, a zero at the end of
+# two or more decimals, more digits than a double keeps, eight or more whole
+# digits before a point, or a negative zero.
+_RESPELLED = r":\s*-?(\d[\d.]*[eE]|\d+\.\d+0[\s,}]|[\d.]{16,}|\d{8,}\.|0\.000|0[\s,}])"
 
 
 def pack_json(columns: list[str] | tuple[str, ...]) -> Column:
@@ -40,10 +44,15 @@ def _raw_number(payload: Column, key: str) -> Column:
 
 
 def _exact(payload: Column, key: str, parsed: Column) -> Column:
-    # A plain substring test skips the regexes for nearly every cell.
-    rendered_in_exponent_form = parsed.contains("E") & parsed.rlike(_EXPONENT_RENDERING)
+    # Plain substring tests skip the search for the token in nearly every cell.
+    named = F.lit(f'"{key}":')
+    as_written = (
+        payload.contains(F.concat(named, F.lit('"')))
+        | payload.contains(F.concat(named, parsed, F.lit(",")))
+        | payload.contains(F.concat(named, parsed, F.lit("}")))
+    )
     raw = _raw_number(payload, key)
-    return F.when(rendered_in_exponent_form & (raw != ""), raw).otherwise(parsed)
+    return F.when(parsed.rlike(_NUMBER_TEXT) & ~as_written & (raw != ""), raw).otherwise(parsed)
 
 
 def payload_fields(payload: Column, keys: list[str] | tuple[str, ...]) -> Column:
@@ -66,8 +75,8 @@ def payload_entries(payload: Column) -> Column:
 
     Higher-order functions run interpreted, so the per-entry lambdas are
     applied only to rows that need them: rows with a repeated key, or with a
-    value Jackson rendered in exponent form.  Other rows stay on native,
-    code-generated expressions.
+    number that the parser respells.  Other rows stay on native, code-generated
+    expressions.
     """
     parsed = F.from_json(payload, T.MapType(T.StringType(), T.StringType()), {"mode": "FAILFAST"})
     entries = F.map_entries(parsed)
@@ -81,19 +90,17 @@ def payload_entries(payload: Column) -> Column:
             ),
         ),
     ).otherwise(entries)
-    joined = F.array_join(F.map_values(parsed), "\u0001")
-    has_exponent = joined.contains("E") & joined.rlike(r"(^|\u0001)-?\d+(\.\d+)?E-?\d+(\u0001|$)")
 
     def exact(e: Column) -> Column:
         pattern = F.concat(F.lit(r'(?s)^.*"\Q'), e["key"], F.lit(r'\E"\s*:\s*(-?\d[\d.eE+-]*)'))
         raw = F.call_function("regexp_extract", payload, pattern, F.lit(1))
         return F.when(
-            e["value"].contains("E") & e["value"].rlike(_EXPONENT_RENDERING),
+            e["value"].rlike(_NUMBER_TEXT),
             F.coalesce(F.nullif(raw, F.lit("")), e["value"]),
         ).otherwise(e["value"])
 
     fixed = F.transform(last, lambda e: F.struct(e["key"].alias("key"), exact(e).alias("value")))
-    return F.when(has_exponent, fixed).otherwise(last)
+    return F.when(payload.rlike(_RESPELLED), fixed).otherwise(last)
 
 
 class _Number(str):

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from deedflow.schema import NULL_TOKENS, SOURCE_COLUMNS
 
 # YYYY-MM-DD, optionally a space or T and HH:MM:SS, optionally an offset.
-_EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:[+-]\d{2}:\d{2})?)?$"
-_CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+# \z is the very end; $ would also accept a line break before it.
+_EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:[+-]\d{2}:\d{2})?)?\z"
+_CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 # Decimal text: optional sign, digits, optional point and digits, optional
 # exponent, surrounding spaces allowed.
