@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.functions.text import is_readable_event_time, page_uuid, utc_wall_clock
+from deedflow.functions.text import is_readable_event_time, null_if_token, page_uuid, utc_wall_clock
 from deedflow.operators.latest import last_per_key
-from deedflow.plans.staging import STAGING, STAGING_COLUMNS, seed, upsert_staging
+from deedflow.plans.staging import STAGING, STAGING_COLUMNS, advance_load_cursor, init_tables, seed, upsert_staging
 from deedflow.schema import EVENT_TIME, KEY, PAGE_SIZE, SOURCE_COLUMNS
-from deedflow.sources.csv_pages import PAGE_COLUMNS, page_headers, page_records, with_clean_names
+from deedflow.sources.csv_pages import PAGE_COLUMNS, page_headers, page_records, parsed_pages
 from deedflow.sources.tables import read_table
-from deedflow.warehouse import job_warehouse, materialise
+from deedflow.warehouse import Warehouse, job_warehouse, materialise
 
 OK = 200
 
@@ -27,19 +27,19 @@ def _ok_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("http_status") == OK)
 
 
-def parsed_records(pages: DataFrame) -> DataFrame:
-    """Records of all 200 pages, parsed once and stored for reuse."""
-    return materialise(page_records(_ok_pages(pages)), "page-records")
+def stored_pages(pages: DataFrame) -> DataFrame:
+    """All 200 pages, parsed once and stored for reuse."""
+    return materialise(parsed_pages(_ok_pages(pages)), "parsed-pages")
 
 
-def read_pages(pages: DataFrame, records: DataFrame) -> DataFrame:
+def read_pages(pages: DataFrame, parsed: DataFrame) -> DataFrame:
     """Every page with request status: whether the fetcher reads it, and failure.
 
     Adds ``records`` (data records of a 200 page), ``is_read`` (page_no up to
     the first short or failed page of its request) and ``request_failed``.
     """
-    counts = records.groupBy("page_id").agg(F.count(F.lit(1)).alias("records"))
-    sized = pages.join(counts, on="page_id", how="left").withColumn(
+    counts = parsed.select("page_id", F.size("records").alias("records"))
+    sized = pages.drop("body").join(counts, on="page_id", how="left").withColumn(
         "records", F.when(F.col("http_status") == OK, F.coalesce(F.col("records"), F.lit(0)))
     )
     stops = (F.col("http_status") != OK) | (F.col("records") < PAGE_SIZE)
@@ -57,11 +57,23 @@ def read_pages(pages: DataFrame, records: DataFrame) -> DataFrame:
     return flagged.join(failed, on="request_id")
 
 
-def fetched_rows(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Records the fetcher returns: read pages of requests that did not fail."""
-    status = read_pages(pages, records).where(F.col("is_read") & ~F.col("request_failed"))
-    return records.join(
-        status.select("page_id", "request_id", "request_day", "page_no", "first_fetched_at"), on="page_id"
+def fetched_rows(status: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Records the fetcher returns: read pages (see ``read_pages``) of requests that did not fail."""
+    taken = status.where(F.col("is_read") & ~F.col("request_failed"))
+    taken = taken.select("page_id", "request_id", "request_day", "page_no", "first_fetched_at")
+    return page_records(parsed.join(taken, on="page_id"))
+
+
+def request_summary(status: DataFrame) -> DataFrame:
+    """One row per request, failed and empty ones included, with the rows that the fetcher reads."""
+    failed = F.first("request_failed")
+    read = F.sum(F.when(F.col("is_read"), F.col("records")).otherwise(0))
+    return status.groupBy("request_id").agg(
+        F.first("request_day").alias("request_day"),
+        F.first("pages").cast("bigint").alias("pages"),
+        F.first("first_fetched_at").alias("first_fetched_at"),
+        failed.alias("failed"),
+        F.when(failed, F.lit(0)).otherwise(read).cast("bigint").alias("rows_read"),
     )
 
 
@@ -71,59 +83,54 @@ def fetched_rows(pages: DataFrame, records: DataFrame) -> DataFrame:
 def clean_headers(spark: SparkSession, source: str) -> DataFrame:
     """Raw and cleaned header names of every fetched page; collisions fail."""
     pages = _ok_pages(read_table(spark, source, "feed_pages"))
-    return with_clean_names(page_headers(pages))
+    return page_headers(pages)
 
 
 def csv_page_scan(spark: SparkSession, source: str) -> DataFrame:
     """Every record of every 200 page, bound to columns by header name."""
     pages = _ok_pages(read_table(spark, source, "feed_pages"))
-    return page_records(pages).select("page_id", "row_no", *PAGE_COLUMNS)
+    return page_records(parsed_pages(pages)).select("page_id", "row_no", *PAGE_COLUMNS)
 
 
 def paged_source(spark: SparkSession, source: str) -> DataFrame:
     """Records of each request as the fetcher reads them, page by page."""
     pages = read_table(spark, source, "feed_pages")
-    rows = fetched_rows(pages, parsed_records(pages))
+    parsed = stored_pages(pages)
+    rows = fetched_rows(read_pages(pages, parsed), parsed)
     return rows.select("request_id", "request_day", "page_no", "row_no", *SOURCE_COLUMNS)
 
 
 def request_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per request: pages, first fetch, failure and records the fetcher reads."""
     pages = read_table(spark, source, "feed_pages")
-    status = read_pages(pages, parsed_records(pages))
-    return status.groupBy("request_id").agg(
-        F.first("request_day").alias("request_day"),
-        F.first("pages").cast("bigint").alias("pages"),
-        F.first("first_fetched_at").alias("first_fetched_at"),
-        F.first("request_failed").alias("failed"),
-        F.when(
-            F.first("request_failed"), F.lit(0)
-        ).otherwise(F.sum(F.when(F.col("is_read"), F.col("records")).otherwise(0))).cast("bigint").alias("rows_read"),
-    )
+    sizes = parsed_pages(_ok_pages(pages))
+    return request_summary(read_pages(pages, sizes))
 
 
-def page_load(spark: SparkSession, source: str) -> DataFrame:
+def apply_pages(wh: Warehouse, pages: DataFrame, for_fact: bool = False) -> DataFrame:
     """Load successful requests into staging, in order of their first fetch.
 
     A request with a row lacking a key or with an unreadable event time
     loads nothing.  The payload holds every cleaned column of the row's page.
-    Writes ``stg.raw_deals`` and ``stg.request_ledger`` (rows per request).
+    Writes ``stg.raw_deals`` and then ``stg.request_ledger``, which has every
+    request with the rows read for it; returns the latter.
     """
-    wh = job_warehouse(spark, "page-load")
-    seed(wh, source, {STAGING: "stg"})
-    pages = read_table(spark, source, "feed_pages")
-    rows = fetched_rows(pages, parsed_records(pages))
+    init_tables(wh)
+    parsed = stored_pages(pages)
+    status = materialise(read_pages(pages, parsed), "page-status")
+    rows = fetched_rows(status, parsed)
     invalid = F.col(KEY).isNull() | ~is_readable_event_time(F.col(EVENT_TIME))
-    requests = rows.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("rows_fetched"),
-        F.bool_or(invalid).alias("rejected"),
-        F.first("first_fetched_at").alias("first_fetched_at"),
+    rejected = rows.where(invalid).select("request_id").distinct()
+    requests = request_summary(status).join(rejected.withColumn("rejected", F.lit(True)), on="request_id", how="left")
+    requests = materialise(
+        requests.withColumn("loaded", ~F.col("failed") & F.col("rejected").isNull()).drop("rejected"), "requests"
     )
-    good = rows.join(requests.where(~F.col("rejected")).select("request_id"), on="request_id", how="left_semi")
+    good = rows.join(requests.where("loaded").select("request_id"), on="request_id", how="left_semi")
     winners = last_per_key(good, KEY, ["first_fetched_at", "request_id", "page_no", "row_no"])
+    # A record may be shorter or longer than its header: missing cells are null, surplus ones have no name.
     cells = F.filter(
-        F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).alias("value")) for c in PAGE_COLUMNS]),
-        lambda e: F.array_contains(F.col("header"), e["key"]),
+        F.zip_with("header", "cells", lambda name, cell: F.struct(name.alias("key"), null_if_token(cell).alias("value"))),
+        lambda e: e["key"].isNotNull(),
     )
     batch = winners.select(
         F.col(KEY).alias("transaction_number"),
@@ -131,6 +138,23 @@ def page_load(spark: SparkSession, source: str) -> DataFrame:
         utc_wall_clock(F.col("first_fetched_at")).alias("source_loaded_at"),
         page_uuid(F.lit("feed_pages"), F.col("page_id")).alias("ingestion_id"),
     )
-    result = upsert_staging(wh, batch).select(*STAGING_COLUMNS)
-    wh.commit("stg", "request_ledger", requests.withColumn("loaded", ~F.col("rejected")).drop("rejected"))
-    return result
+    upsert_staging(wh, batch, for_fact)
+    return wh.commit("stg", "request_ledger", requests)
+
+
+def advance_page_cursor(wh: Warehouse, requests: DataFrame) -> DataFrame:
+    """Set the load cursor to the day of the last loaded request that had rows."""
+    loaded = requests.where("loaded").select(
+        F.col("request_day").alias("target_day"),
+        F.struct("first_fetched_at", "request_id").alias("started_at"),
+        F.col("rows_read").alias("rows_fetched"),
+    )
+    return advance_load_cursor(wh, loaded)
+
+
+def page_load(spark: SparkSession, source: str) -> DataFrame:
+    """Load the export pages into the staging table of ``source``; return staging."""
+    wh = job_warehouse(spark, "page-load")
+    seed(wh, source, {STAGING: "stg"})
+    apply_pages(wh, read_table(spark, source, "feed_pages"))
+    return wh.table("stg", STAGING).select(*STAGING_COLUMNS)

@@ -2,9 +2,9 @@
 
 Each fetched page is a CSV text with a header and CRLF line ends; quoted
 fields may hold commas, doubled quotes and line breaks.  Pages are parsed
-independently, so parsing runs per Arrow batch in ``mapInPandas`` on the
-executors and scales with the number of pages.  Values bind to columns by
-cleaned header name, so pages with different column orders agree.
+independently and one at a time on the executors (``mapInPandas``), which only
+splits them into cells.  Spark binds the cells to columns by cleaned header
+name, so pages with different column orders agree, and maps null tokens.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from deedflow.schema import EXTRA_COLUMNS, NULL_TOKENS, SOURCE_COLUMNS
+from deedflow.functions.text import null_if_token
+from deedflow.schema import EXTRA_COLUMNS, SOURCE_COLUMNS
 
 # The functions of this module run inside Python workers; ship them with each
 # task, so executors need not have the package installed.
@@ -34,88 +34,63 @@ HEADER_JUNK = r"[^0-9a-zA-Z.,\-/_ ]"
 
 PAGE_COLUMNS: tuple[str, ...] = SOURCE_COLUMNS + EXTRA_COLUMNS
 
-_NULLS = frozenset(NULL_TOKENS)
 _JUNK = re.compile(HEADER_JUNK)
 
-HEADER_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("raw_name", T.StringType()),
-    ]
-)
-
-RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("row_no", T.IntegerType()),
-        T.StructField("header", T.ArrayType(T.StringType())),
-    ]
-    + [T.StructField(c, T.StringType()) for c in PAGE_COLUMNS]
-)
+PARSED_SCHEMA = "page_id bigint, header array<string>, records array<array<string>>"
 
 
 def clean_name(name: str) -> str:
     return _JUNK.sub("", name)
 
 
-def _records(body: str | None) -> list[list[str]]:
-    if not body:
-        return []
-    return [rec for rec in csv.reader(io.StringIO(body, newline="")) if rec]
-
-
-def _header_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for page_id, body in zip(batch["page_id"], batch["body"]):
-            records = _records(body)
-            if records:
-                out.extend((int(page_id), i + 1, name) for i, name in enumerate(records[0]))
-        yield pd.DataFrame(out, columns=["page_id", "position", "raw_name"])
-
-
-def _record_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for page_id, body in zip(batch["page_id"], batch["body"]):
-            records = _records(body)
-            if not records:
-                continue
-            names = [clean_name(n) for n in records[0]]
-            if len(set(names)) != len(names):
-                raise ValueError(f"page {page_id}: cleaned header names collide: {names}")
-            where = {n: i for i, n in enumerate(names)}
-            for row_no, rec in enumerate(records[1:]):
-                values = []
-                for column in PAGE_COLUMNS:
-                    i = where.get(column)
-                    cell = rec[i] if i is not None and i < len(rec) else None
-                    values.append(None if cell is None or cell in _NULLS else cell)
-                out.append([int(page_id), row_no, names, *values])
-        yield pd.DataFrame(out, columns=RECORD_SCHEMA.fieldNames())
+def _parsed_pages(header_only: bool):
+    """Parses one page at a time: its raw header and, unless ``header_only``, its records."""
 
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for page_id, body in zip(batch["page_id"], batch["body"]):
+                lines = (record for record in csv.reader(io.StringIO(body or "", newline="")) if record)
+                header = next(lines, None)
+                if header is None:
+                    continue
+                names = [clean_name(name) for name in header]
+                if len(set(names)) != len(names):
+                    raise ValueError(f"page {page_id}: cleaned header names collide: {names}")
+                records = [] if header_only else list(lines)
+                yield pd.DataFrame({"page_id": [page_id], "header": [header], "records": [records]})
 
-def page_headers(pages: DataFrame) -> DataFrame:
-    """One row per page and header position: page_id, position, raw_name."""
-    return pages.select("page_id", "body").mapInPandas(_header_rows, HEADER_SCHEMA)
+    return parse
+
+
+def parsed_pages(pages: DataFrame, header_only: bool = False) -> DataFrame:
+    """Raw header and data records of each page with a header; colliding cleaned names fail the job."""
+    return pages.select("page_id", "body").mapInPandas(_parsed_pages(header_only), PARSED_SCHEMA)
 
 
-def with_clean_names(headers: DataFrame) -> DataFrame:
-    """Adds ``clean_name``; fails the job when two names of one page collide."""
-    cleaned = headers.withColumn("clean_name", F.regexp_replace("raw_name", HEADER_JUNK, ""))
-    collisions = cleaned.groupBy("page_id", "clean_name").count().where(F.col("count") > 1)
-    clash = collisions.first()
-    if clash is not None:
-        raise ValueError(f"page {clash['page_id']}: cleaned header name {clash['clean_name']!r} repeats")
-    return cleaned
+def cleaned(name: Column) -> Column:
+    return F.regexp_replace(name, HEADER_JUNK, "")
+
+
+def page_headers(pages: DataFrame) -> DataFrame:
+    """One row per page and header position: page_id, position, raw_name, clean_name."""
+    names = parsed_pages(pages, header_only=True).select("page_id", F.posexplode("header").alias("at", "raw_name"))
+    return names.select("page_id", (F.col("at") + 1).alias("position"), "raw_name", cleaned(F.col("raw_name")).alias("clean_name"))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per CSV data record of each page.
+def page_records(parsed: DataFrame) -> DataFrame:
+    """One row per data record of parsed pages.
 
-    Columns: page_id, row_no (0-based in the page), header (the page's
-    cleaned names) and the 23 known export columns, null where the page
-    lacks the column.  Empty cells and null tokens are null.
+    Columns: page_id, row_no (0-based in the page), header (the page's cleaned
+    names), cells (in the page's order) and the known export columns, null where
+    the page lacks the column.  Empty cells and null tokens are null.
     """
-    return pages.select("page_id", "body").mapInPandas(_record_rows, RECORD_SCHEMA)
+    header = F.transform("header", cleaned)
+    places = F.struct(*(F.array_position("header", c).cast("int").alias(c) for c in PAGE_COLUMNS))
+    rows = (
+        parsed.withColumn("header", header)
+        .select("*", places.alias("_at"))
+        .select(*(c for c in parsed.columns if c != "records"), "_at", F.posexplode("records").alias("row_no", "cells"))
+    )
+    # Position 0 means that the page lacks the column; no cell stands before the first.
+    cells = {c: null_if_token(F.get("cells", F.col(f"_at.{c}") - 1)) for c in PAGE_COLUMNS}
+    return rows.withColumns(cells).drop("_at")

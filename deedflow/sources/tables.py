@@ -19,13 +19,18 @@ def table_path(source: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One input table of the folder ``source``, spread over all cores."""
-    return spread_for_cpu(spark.read.parquet(table_path(source, name)))
+    """One input table of the folder ``source``."""
+    return spark.read.parquet(table_path(source, name))
 
 
 def landed_rows(spark: SparkSession, source: str) -> DataFrame:
     """Landed export rows exactly as fetched (null tokens still as text)."""
-    return spread_for_cpu(spark.read.schema(LANDED_SCHEMA).parquet(table_path(source, "deal_rows")))
+    return spark.read.schema(LANDED_SCHEMA).parquet(table_path(source, "deal_rows"))
+
+
+def payload_table(spark: SparkSession, source: str) -> DataFrame:
+    """The staging table spread over all cores, for jobs that parse every payload."""
+    return spread_for_cpu(read_table(spark, source, "raw_deals"))
 
 
 def landed_values(spark: SparkSession, source: str) -> DataFrame:
