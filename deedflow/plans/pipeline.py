@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedflow.plans.cdm import refresh_marts
 from deedflow.plans.models import FACT, refresh_dimensions, refresh_fact
+from deedflow.plans.pages import advance_page_cursor, apply_pages
 from deedflow.plans.staging import STAGING, apply_runs, seed
 from deedflow.plans.state import SETTINGS_TABLE
 from deedflow.schema import DIMENSIONS
@@ -20,7 +22,7 @@ from deedflow.warehouse import Warehouse, job_warehouse
 
 def run_cycle(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Apply pending runs, refresh the fact and the dimensions; return the fact."""
-    apply_runs(wh, landed_raw, runs)
+    apply_runs(wh, landed_raw, runs, for_fact=True)
     fact = refresh_fact(wh)
     refresh_dimensions(wh)
     return fact
@@ -39,3 +41,18 @@ def incremental_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Entry job of the daily cycle over the input folder; returns the fact."""
     wh = seeded_warehouse(spark, source, "incremental-refresh")
     return run_cycle(wh, landed_rows(spark, source), read_table(spark, source, "load_runs"))
+
+
+def first_load(spark: SparkSession, source: str) -> DataFrame:
+    """Build a whole warehouse from nothing but the export pages; returns the fact.
+
+    Creates the tables that are missing, loads every page into staging, and
+    derives the fact, the dimensions and the dashboard marts.
+    """
+    wh = job_warehouse(spark, "first-load", shared_layers=("cdm",))
+    requests = apply_pages(wh, read_table(spark, source, "feed_pages"), for_fact=True)
+    fact = refresh_fact(wh)
+    refresh_dimensions(wh)
+    refresh_marts(wh, fact)
+    advance_page_cursor(wh, requests)
+    return fact

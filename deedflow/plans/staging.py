@@ -13,8 +13,8 @@ of runs is one shuffle by key instead of a loop of per-run jobs.
 
 Every applied run is recorded in ``stg.load_ledger`` and its failing rows in
 ``stg.quarantine``; a rerun skips runs already in the ledger.  Tables are
-written as new versions and swapped in atomically, staging before ledger and
-cursor, so a stop at any point is repaired by running the job again.
+written as new versions and swapped in atomically: staging, quarantine, cursor
+and, last, the ledger, so a stop at any point is repaired by running the job again.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from deedflow.functions.jsontext import pack_json
 from deedflow.functions.text import page_uuid, utc_wall_clock, with_null_tokens_mapped
 from deedflow.operators.latest import last_per_key
 from deedflow.operators.merge import bounded_broadcast, max_id, upsert_by_key
-from deedflow.operators.typing import DIMENSION_KEYS, load_micros, with_staging_extras
+from deedflow.operators.typing import DIMENSION_KEYS, load_micros, typed_fact, with_staging_extras
 from deedflow.operators.validate import row_violations
 from deedflow.plans.state import SETTINGS_TABLE, cursor_text, set_document_field
 from deedflow.schema import CURSOR_FIELD, KEY, LOAD_WORKFLOW_KEY, SETTINGS_SCHEMA, SOURCE_COLUMNS, STAGING_SCHEMA
@@ -108,15 +108,19 @@ def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame) -> DataFrame:
     )
 
 
-def upsert_staging(wh: Warehouse, batch: DataFrame) -> DataFrame:
+def upsert_staging(wh: Warehouse, batch: DataFrame, for_fact: bool = False) -> DataFrame:
     """Upsert staging rows by transaction number and swap the new version in.
 
     Versions are written sorted by load time within each file, with the
     derived ``load_micros`` and ``attrs`` columns, so that the fact refresh
     reads only the newest row groups and dimension builds skip the payloads.
+    ``for_fact`` types the batch first, so a value that the fact can't take
+    fails the job before staging changes.
     """
     target = with_staging_extras(wh.table("stg", STAGING))
     incoming = materialise(with_staging_extras(batch), "staging-batch")
+    if for_fact:
+        typed_fact(incoming).write.format("noop").mode("overwrite").save()
     known = wh.property("stg", STAGING, ID_CEILING)
     top = int(known) if known is not None else max_id(target)
     merged = upsert_by_key(
@@ -135,10 +139,12 @@ def upsert_staging(wh: Warehouse, batch: DataFrame) -> DataFrame:
     )
 
 
-def _append(wh: Warehouse, layer: str, name: str, rows: DataFrame) -> DataFrame:
-    if wh.exists(layer, name):
-        rows = wh.table(layer, name).unionByName(rows)
-    return wh.commit(layer, name, rows)
+def _record_runs(wh: Warehouse, name: str, rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Replace what table ``stg.<name>`` says about ``runs`` by ``rows``."""
+    if wh.exists("stg", name):
+        others = wh.table("stg", name).join(runs.select("run_id"), on="run_id", how="left_anti")
+        rows = others.unionByName(rows)
+    return wh.commit("stg", name, rows)
 
 
 def advance_load_cursor(wh: Warehouse, loaded: DataFrame) -> DataFrame:
@@ -157,20 +163,26 @@ def advance_load_cursor(wh: Warehouse, loaded: DataFrame) -> DataFrame:
     return wh.commit("stg", SETTINGS_TABLE, settings)
 
 
-def apply_runs(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame) -> DataFrame:
+def apply_runs(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame, for_fact: bool = False) -> DataFrame:
     """Apply every pending landed run to staging, in start order, all or nothing.
 
-    Returns the status of the runs handled by this call (loaded or rejected).
+    Tables that are absent are created first.  ``for_fact`` also types the new
+    rows as the fact will, before anything is written: a value that does not
+    cast fails here and changes no table.
+
+    Staging is written first and the ledger last.  A stop anywhere in between
+    leaves the runs pending, and the next call applies them again with the same
+    result.  Returns the status of the runs handled (loaded or rejected).
     """
+    init_tables(wh)
     status, violations = pending_run_status(wh, landed_raw, runs)
     loaded = status.where(~F.col("rejected"))
     if loaded.limit(1).count() > 0:
-        batch = staging_batch(landed_raw, loaded)
-        upsert_staging(wh, batch)
-    _append(wh, "stg", QUARANTINE, violations)
-    _append(
+        upsert_staging(wh, staging_batch(landed_raw, loaded), for_fact)
+    _record_runs(wh, QUARANTINE, violations, status)
+    advance_load_cursor(wh, loaded)
+    _record_runs(
         wh,
-        "stg",
         LEDGER,
         status.select(
             "run_id",
@@ -180,8 +192,8 @@ def apply_runs(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame) -> DataFra
             "rows_fetched",
             (~F.col("rejected")).alias("loaded"),
         ),
+        status,
     )
-    advance_load_cursor(wh, loaded)
     return status
 
 

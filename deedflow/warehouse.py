@@ -96,10 +96,11 @@ class Warehouse:
         if self.exists(layer, name):
             known = set(self.table(layer, name).columns)
             added = [f for f in schema.fields if f.name not in known]
+            self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
+            # Columns come after the switch: a stop in between hides them, but no row has them empty.
             if added:
                 columns = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in added)
                 self.spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({columns})")
-            self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(f"{self.databases[layer]}.{name}")
         else:
             self.spark.sql(
