@@ -231,7 +231,7 @@ def project_activity(spark: SparkSession, source: str) -> DataFrame:
 
 def _priced_and_sized(fact: DataFrame) -> DataFrame:
     return fact.where(
-        (F.col("trans_value") > 0)
+        F.col("trans_value").isNotNull()
         & (F.col("actual_area") > 0)
         & F.col("area_en").isNotNull()
         & F.col("prop_type_en").isNotNull()
@@ -244,7 +244,7 @@ def price_outliers(spark: SparkSession, source: str, min_deals: int = 20, fence:
     Groups are (area, property type) with at least ``min_deals`` qualifying
     deals; quartiles are exact.
     """
-    rows = _priced_and_sized(_fact(spark, source))
+    rows = _priced_and_sized(_fact(spark, source)).where("trans_value > 0")
     quartiles = group_quantiles(rows, ["area_en", "prop_type_en"], "ppsqm", {"q1": 0.25, "q3": 0.75}).where(
         F.col("n") >= min_deals
     )
@@ -377,3 +377,77 @@ def freehold_share(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("deals"), F.count_if(free).alias("freehold_deals"))
     )
     return monthly.withColumn("freehold_share", _ratio(F.col("freehold_deals"), F.col("deals")))
+
+
+def buyer_seller_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly deals and value by property type and number of buyers and sellers.
+
+    The transaction group keeps purchases apart from mortgages and gifts; a
+    missing attribute is a value of its own.
+    """
+    attributes = ["group_en", "prop_type_en", "total_buyer", "total_seller"]
+    return _fact(spark, source).groupBy(_month().alias("month"), *attributes).agg(
+        F.count(F.lit(1)).alias("deals"), _total().alias("total_value")
+    )
+
+
+def project_sell_through(spark: SparkSession, source: str) -> DataFrame:
+    """Off-plan sales of each project and month beside its sales of ready units since completion.
+
+    A ready sale counts from the day on which the register says that the
+    project was completed; off-plan sales count whatever their date.
+    """
+    sales = _fact(spark, source).where((F.col("group_en") == "Sales") & F.col("project_en").isNotNull())
+    daily = sales.groupBy("project_en", F.to_date("instance_date").alias("day")).agg(
+        F.count_if(F.col("is_offplan_en") == OFF_PLAN).alias("offplan"),
+        F.count_if(F.col("is_offplan_en") == "Ready").alias("ready"),
+    )
+    completed = read_table(spark, source, "project_register").select("project_en", "completed_on")
+    ready = F.when(F.col("day") >= F.col("completed_on"), F.col("ready")).otherwise(0)
+    monthly = (
+        daily.join(completed, on="project_en", how="left")
+        .groupBy("project_en", _month("day").alias("month"))
+        .agg(F.sum("offplan").alias("offplan_deals"), F.sum(ready).alias("ready_deals"))
+        .where("offplan_deals + ready_deals > 0")
+    )
+    so_far = Window.partitionBy("project_en").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("offplan_to_date", F.sum("offplan_deals").over(so_far))
+
+
+CUBE = ("month", "area_en", "prop_type_en", "group_en")
+
+
+def market_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Totals for every combination of month, area, property type and transaction group, with all subtotals.
+
+    ``grouped_by`` names the attributes that a row is grouped by, which tells a
+    subtotal from a missing value.  Deals are first summed per combination and
+    project, so the 16 groupings multiply those sums and not the deals.
+    """
+    priced = F.col("trans_value").isNotNull() & (F.col("actual_area") > 0)
+    sums = _fact(spark, source).groupBy(_month().alias("month"), *CUBE[1:], "project_en").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("trans_value").alias("value"),
+        F.sum(F.when(priced, F.col("trans_value"))).alias("priced_value"),
+        F.sum(F.when(priced, F.col("actual_area"))).alias("priced_area"),
+    )
+    present = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]
+    # The distinct count is taken from one row per project, so it needs no further copy of the input.
+    per_project = sums.cube(*CUBE, "project_en").agg(
+        F.grouping("project_en").alias("over_projects"),
+        F.concat_ws(",", *present).alias("grouped_by"),
+        F.sum("n").alias("n"),
+        F.sum("value").alias("value"),
+        F.sum("priced_value").alias("priced_value"),
+        F.sum("priced_area").alias("priced_area"),
+    )
+    return (
+        per_project.where("over_projects = 0")
+        .groupBy("grouped_by", *CUBE)
+        .agg(
+            F.sum("n").alias("deals"),
+            _total("value").alias("total_value"),
+            F.count("project_en").alias("projects"),
+            _ratio(F.sum("priced_value"), F.sum("priced_area")).alias("price_per_sqm"),
+        )
+    )

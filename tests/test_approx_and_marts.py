@@ -19,7 +19,7 @@ def test_median_price_per_sqm_within_rank_window(spark, sf001):
         SELECT area_en, prop_type_en, list(CAST(trans_value AS DOUBLE) / CAST(actual_area AS DOUBLE)
                                             ORDER BY CAST(trans_value AS DOUBLE) / CAST(actual_area AS DOUBLE))
         FROM fct_deals
-        WHERE trans_value > 0 AND actual_area > 0 AND area_en IS NOT NULL AND prop_type_en IS NOT NULL
+        WHERE trans_value IS NOT NULL AND actual_area > 0 AND area_en IS NOT NULL AND prop_type_en IS NOT NULL
         GROUP BY ALL
         """
     ).fetchall()
