@@ -24,6 +24,7 @@ from deedflow.functions.text import (
     INTEGER_TEXT_PATTERN,
     event_clock,
     is_readable_event_time,
+    request_day_text,
     with_null_tokens_mapped,
 )
 from deedflow.operators.latest import last_per_key
@@ -31,9 +32,10 @@ from deedflow.operators.merge import bounded_broadcast
 from deedflow.operators.typing import dimension_rows, typed_fact
 from deedflow.operators.validate import is_invalid_row
 from deedflow.plans.staging import MAX_BROADCAST_RUNS, find_run
+from deedflow.plans.state import cursor_text
 from deedflow.schema import DIMENSIONS, EVENT_TIME, FACT_COLUMNS, KEY, LOAD_WORKFLOW_KEY, SOURCE_COLUMNS
 from deedflow.sources.tables import landed_rows, landed_values, read_table
-from deedflow.warehouse import materialise
+from deedflow.warehouse import job_warehouse, materialise
 
 # The functions of this module run inside Python workers; ship them with each
 # task, so executors need not have the package installed.
@@ -56,12 +58,17 @@ def source_filter(
     """
     filters = {"USAGE_EN": "Residential", "GROUP_EN": "", "IS_OFFPLAN_EN": "", "IS_FREE_HOLD_EN": "",
                "AREA_EN": "", "PROP_TYPE_EN": ""} if filters is None else filters
-    rows = landed_values(spark, source)
-    condition = F.to_date(event_clock(F.col(EVENT_TIME))) == F.lit(day)
+    # Plain comparisons of the raw columns reach the scan; an event time starts with its day.
+    rows = landed_rows(spark, source).where(F.col(EVENT_TIME).startswith(day.isoformat()))
+    for column, value in filters.items():
+        if value:
+            rows = rows.where(F.col(column) == F.lit(value))
+    rows = with_null_tokens_mapped(rows)
+    wanted = F.to_date(event_clock(F.col(EVENT_TIME))) == F.lit(day)
     for column, value in filters.items():
         if value:
-            condition = condition & (F.col(column) == F.lit(value))
-    return rows.where(F.coalesce(condition, F.lit(False))).select(
+            wanted = wanted & F.col(column).isNotNull()
+    return rows.where(F.coalesce(wanted, F.lit(False))).select(
         "run_id", "page_no", "row_no", KEY, EVENT_TIME
     )
 
@@ -420,3 +427,47 @@ __all__ = [
     "dim_key_conflicts",
     "null_profile",
 ]
+
+
+def reload_plan(spark: SparkSession, source: str) -> DataFrame:
+    """Days that no load has brought into staging, with the request that would fetch each again.
+
+    A run settles its day unless it landed an invalid row.  Runs from before the
+    first landed one are in staging already.
+    """
+    invalid = is_invalid_row(landed_rows(spark, source)).groupBy("run_id").agg(F.bool_or("_invalid").alias("rejected"))
+    runs = read_table(spark, source, "load_runs").select("run_id", "target_day")
+    days = runs.join(invalid, on="run_id", how="left").groupBy(F.col("target_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("runs"), F.bool_or(~F.coalesce("rejected", F.lit(False))).alias("settled")
+    )
+    calendar = runs.agg(F.min("target_day").alias("first"), F.max("target_day").alias("last")).where("first is not null")
+    calendar = calendar.select(F.explode(F.sequence("first", "last")).alias("day"))
+    return (
+        calendar.join(days, on="day", how="left")
+        .where(~F.coalesce("settled", F.lit(False)))
+        .select(
+            "day",
+            F.when(F.col("runs").isNull(), "never_run").otherwise("rejected").alias("reason"),
+            F.coalesce("runs", F.lit(0)).cast("bigint").alias("rejected_runs"),
+            request_day_text(F.col("day")).alias("request_date"),
+            cursor_text(F.col("day")).alias("cursor_value"),
+        )
+    )
+
+
+def area_spelling_repair(spark: SparkSession, source: str) -> DataFrame:
+    """Every deal's area with the spelling that most deals of the place carry.
+
+    Writes ``cdm.fct_deals_repaired``, the fact with agreed area names.
+    """
+    fact = read_table(spark, source, "fct_deals")
+    spellings = fact.where(F.col("area_en").isNotNull()).groupBy("area_en").agg(F.count(F.lit(1)).alias("n"))
+    spellings = spellings.withColumn("place", _area_normal_form(F.col("area_en")))
+    # The most frequent spelling, the first in order on a tie.
+    best = Window.partitionBy("place").orderBy(F.col("n").desc(), "area_en")
+    agreed = spellings.select("area_en", F.first("area_en").over(best).alias("agreed_area_en"))
+    deals = fact.join(bounded_broadcast(materialise(agreed, "area-spellings"), MAX_BROADCAST_RUNS), on="area_en", how="left")
+    wh = job_warehouse(spark, "area-repair")
+    repaired = [F.coalesce("agreed_area_en", c).alias(c) if c == "area_en" else F.col(c) for c in fact.columns]
+    wh.commit("cdm", "fct_deals_repaired", deals.select(*repaired))
+    return deals.where(F.col("area_en").isNotNull()).select("transaction_number", "area_en", "agreed_area_en")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.functions.jsontext import payload_entries
-from deedflow.sources.tables import read_table
+from deedflow.sources.tables import payload_table, read_table
 
 STAGING_VIEW = "stg_raw_deals"
 
@@ -43,13 +43,13 @@ def payload_long(staging: DataFrame) -> DataFrame:
 
 def payload_fields(spark: SparkSession, source: str) -> DataFrame:
     """Every top-level payload field of staging as text, in long form."""
-    return payload_long(read_table(spark, source, "raw_deals")).select("id", "field", "value_text")
+    return payload_long(payload_table(spark, source)).select("id", "field", "value_text")
 
 
 def payload_key_profile(spark: SparkSession, source: str) -> DataFrame:
     """Which payload keys staging rows carry, how often non-null, and when."""
     return (
-        payload_long(read_table(spark, source, "raw_deals"))
+        payload_long(payload_table(spark, source))
         .groupBy("field")
         .agg(
             F.count(F.lit(1)).alias("rows_with_key"),

@@ -12,14 +12,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedflow.operators.merge import replace_by_key, replace_groups
+from deedflow.functions.jsontext import pack_json
+from deedflow.functions.text import utc_wall_clock, with_null_tokens_mapped
+from deedflow.operators.latest import last_per_key
+from deedflow.operators.merge import bounded_broadcast, replace_by_key, replace_groups
 from deedflow.operators.typing import dimension_rows, typed_fact
-from deedflow.plans.staging import STAGING, seed
-from deedflow.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
-from deedflow.sources.tables import read_table
+from deedflow.operators.validate import is_invalid_row
+from deedflow.plans.staging import MAX_BROADCAST_RUNS, STAGING, seed
+from deedflow.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, KEY, SOURCE_COLUMNS
+from deedflow.sources.tables import landed_rows, payload_table, read_table
 from deedflow.warehouse import Warehouse, job_warehouse, materialise
 
 FACT = "fct_deals"
@@ -112,7 +116,7 @@ def fact_refresh(spark: SparkSession, source: str) -> DataFrame:
 def fact_full_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild the fact from the whole staging table and replace it."""
     wh = job_warehouse(spark, "fact-full-refresh")
-    written = wh.commit("dds", FACT, typed_fact(read_table(spark, source, STAGING)))
+    written = wh.commit("dds", FACT, typed_fact(payload_table(spark, source)))
     mark = high_water_mark(written)
     wh.set_property("dds", FACT, MARK, "" if mark is None else mark.isoformat())
     return written
@@ -136,13 +140,13 @@ def high_water_mark_report(spark: SparkSession, source: str) -> DataFrame:
 
 def _dimension_build(spark: SparkSession, source: str, name: str) -> DataFrame:
     wh = job_warehouse(spark, f"{name}-build")
-    return wh.commit("dds", name, dimension_rows(read_table(spark, source, STAGING), name))
+    return wh.commit("dds", name, dimension_rows(payload_table(spark, source), name))
 
 
 def _dimension_refresh(spark: SparkSession, source: str, name: str) -> DataFrame:
     wh = job_warehouse(spark, f"{name}-refresh")
     columns = DIMENSIONS[name]
-    fresh = dimension_rows(read_table(spark, source, STAGING), name)
+    fresh = dimension_rows(payload_table(spark, source), name)
     merged = replace_groups(read_table(spark, source, name).select(*columns), fresh, columns[0])
     return wh.commit("dds", name, merged)
 
@@ -175,3 +179,41 @@ def dim_projects_refresh(spark: SparkSession, source: str) -> DataFrame:
 def dim_property_types_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Incremental property-type dimension: replace every type found in staging."""
     return _dimension_refresh(spark, source, "dm_property_types")
+
+
+def fact_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of each deal with the time from which, and until which, it was valid.
+
+    The first version is the staged one.  Each loaded run adds a version where
+    its row differs from the newest one in any typed column.  Writes
+    ``dds.fct_deals_history``.
+    """
+    landed = landed_rows(spark, source)
+    rejected = is_invalid_row(landed).groupBy("run_id").agg(F.bool_or("_invalid").alias("rejected"))
+    runs = read_table(spark, source, "load_runs").join(rejected, on="run_id").where(~F.col("rejected"))
+    runs = materialise(runs.select("run_id", "started_at"), "loaded-runs")
+    rows = with_null_tokens_mapped(landed).join(bounded_broadcast(runs, MAX_BROADCAST_RUNS), on="run_id")
+    fetched = last_per_key(rows, ["run_id", KEY], ["page_no", "row_no"]).select(
+        F.col(KEY).alias("transaction_number"),
+        pack_json(SOURCE_COLUMNS).alias("payload"),
+        utc_wall_clock(F.col("started_at")).alias("source_loaded_at"),
+        F.lit("1").alias("ingestion_id"),
+    )
+    staged = payload_table(spark, source).select(
+        "transaction_number", "payload", "source_loaded_at", F.lit("0").alias("ingestion_id")
+    )
+    values = [c for c in FACT_COLUMNS if c not in ("transaction_number", "source_loaded_at", "ingestion_id")]
+    # The staged row comes first, whatever its load time; runs follow in start order.
+    in_order = Window.partitionBy("transaction_number").orderBy("ingestion_id", "source_loaded_at")
+    typed = typed_fact(staged.unionByName(fetched)).withColumn("_values", F.struct(*values))
+    before = F.lag("_values").over(in_order)
+    versions = typed.withColumn("_new", F.row_number().over(in_order) == 1).withColumn("_before", before)
+    versions = versions.where(F.col("_new") | ~F.col("_values").eqNullSafe(F.col("_before")))
+    history = versions.select(
+        "transaction_number",
+        F.row_number().over(in_order).alias("version"),
+        F.col("source_loaded_at").alias("valid_from"),
+        F.lead("source_loaded_at").over(in_order).alias("valid_to"),
+        *values,
+    )
+    return job_warehouse(spark, "fact-history").commit("dds", "fct_deals_history", history)

@@ -18,6 +18,7 @@ TABLES = (
     "dm_projects",
     "dm_property_types",
     "wf_settings",
+    "project_register",
 )
 
 
