@@ -35,9 +35,11 @@ _RECORD = (
 )
 
 
-def base32_sha1(text: Column) -> Column:
-    """SHA-1 in upper-case base 32, as WARC digests are written."""
-    digest = F.sha1(text.cast("binary"))
+def base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 in upper-case base 32, as WARC digests are written.
+
+    Names the digest many times: pass a column, not the hash of a text.
+    """
     letters = []
     for k in range(8):  # five hexadecimal digits are four of base 32
         part = F.conv(F.substring(digest, 5 * k + 1, 5), 16, 10).cast("int")
@@ -73,8 +75,8 @@ def warc_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     one with the largest page_id is written in full and the others revisit it.
     """
     text = F.coalesce("html", F.lit(""))
-    read = pages.select("page_id", "url", text.alias("html"), base32_sha1(text).alias("digest"))
-    narrow = read.select("page_id", "digest", F.octet_length("html").alias("size")).distinct()
+    read = pages.select("page_id", "url", text.alias("html"), F.sha1(text.cast("binary")).alias("digest"))
+    narrow = stored(read.select("page_id", "digest", F.octet_length("html").alias("size")).distinct(), "page-digests")
     latest = narrow.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("latest"))
     # Narrow rows meet their group here, so that a payload shared by many pages isn't gathered in one task.
     older = narrow.join(latest, "digest").where("page_id < latest")
@@ -103,7 +105,7 @@ def warc_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
             "WARC-Record-ID": own,
             "WARC-Refers-To": F.when(revisits, full),
             "WARC-Profile": F.when(revisits, _PROFILE),
-            "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
+            "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.col("digest"))),
         },
         "application/http;msgtype=response",
         F.when(revisits, head).otherwise(F.concat(head, F.col("html"))),
@@ -215,14 +217,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     narrow = found.select(
         "record_type", "record_id", "concurrent_to",
         F.when(full, F.octet_length("body")).otherwise(F.col("http_length")).cast("bigint").alias("payload_bytes"),
-        F.when(full, base32_sha1(F.col("body"))).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        F.when(full, F.sha1(F.col("body").cast("binary"))).alias("sha1"),
+        "payload_digest",
         F.when(F.col("record_type") == "metadata", F.col("body")).alias("fields"),
     )
 
     def number(name: str) -> Column:
         return F.nullif(F.regexp_extract("metadata.fields", rf"(?m)^{name}: (\d+)", 1), F.lit("")).cast("bigint")
 
-    return stored(narrow, "warc-records").transform(captures).select(
+    digest = F.coalesce(base32(F.col("sha1")), F.substring_index("payload_digest", ":", -1))
+    narrow = stored(narrow, "warc-records").withColumn("payload_digest", digest).drop("sha1")
+    return captures(narrow).select(
         number("page-id").alias("page_id"),
         "response.payload_bytes",
         "response.payload_digest",
