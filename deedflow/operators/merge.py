@@ -25,14 +25,21 @@ def max_id(df: DataFrame, column: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-# A delta with at most this many rows has its keys broadcast, so the large
-# table it merges into is streamed once and never shuffled.  Two million
-# keys of a few dozen bytes stay well inside executor memory.
+# A delta with at most this many rows and bytes has its keys broadcast, so the
+# large table it merges into is streamed once and never shuffled.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 128 << 20
 
 
-def _small(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> bool:
+    """Whether all of ``df``, as stored, is small enough to send to every executor.
+
+    Measures the bytes of texts, as names may be long; other values take few.
+    """
+    texts = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    size = sum(texts, F.lit(16 * len(df.columns)).cast("bigint"))
+    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (total or 0) <= MAX_BROADCAST_BYTES
 
 
 def upsert_by_key(
@@ -60,13 +67,10 @@ def upsert_by_key(
     """
     values = [c for c in target.columns if c not in (id_column, key)]
     top = max_id(target, id_column) if id_ceiling is None else id_ceiling
-    if _small(batch, max_broadcast_rows):
+    if fits_broadcast(batch.select(key), max_broadcast_rows):
         keys = F.broadcast(batch.select(key))
         kept = target.join(keys, on=key, how="left_anti").select(id_column, key, *values)
-        known = target.select(key, F.col(id_column).alias("_old_id")).join(keys, on=key, how="left_semi")
-        incoming = batch.select(key, *values).join(known, on=key, how="left")
-        fresh = incoming.select(F.coalesce(F.col("_old_id"), next_ids(top)).alias(id_column), key, *values)
-        return kept.unionByName(fresh)
+        return kept.unionByName(with_known_ids(target, batch.select(key, *values), key, top, id_column))
     incoming = batch.select(key, *values, F.lit(True).alias("_incoming"))
     joined = target.alias("t").join(incoming.alias("b"), on=key, how="full")
     picked = joined.select(
@@ -82,6 +86,19 @@ def upsert_by_key(
     )
 
 
+def with_known_ids(target: DataFrame, batch: DataFrame, key: str, top: int, id_column: str = "id") -> DataFrame:
+    """``batch`` with the ids that its keys have in ``target``, and fresh ids above ``top`` for new keys.
+
+    Reads only the key and the id of ``target``, and shuffles neither of them
+    when the keys of the stored ``batch`` are small enough to broadcast.
+    """
+    known = target.select(key, F.col(id_column).alias("_old_id"))
+    if fits_broadcast(batch.select(key)):
+        known = known.join(F.broadcast(batch.select(key)), on=key, how="left_semi")
+    numbered = batch.join(known, on=key, how="left")
+    return numbered.select(F.coalesce(F.col("_old_id"), next_ids(top)).alias(id_column), *batch.columns)
+
+
 def replace_by_key(
     target: DataFrame, delta: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
@@ -91,7 +108,7 @@ def replace_by_key(
     rows (pass a stored delta: it is counted), so the target is not shuffled.
     """
     keys = delta.select(key)
-    if _small(delta, max_broadcast_rows):
+    if fits_broadcast(keys, max_broadcast_rows):
         keys = F.broadcast(keys)
     kept = target.join(keys, on=key, how="left_anti")
     return kept.unionByName(delta)
@@ -104,22 +121,21 @@ def replace_groups(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     fresh rows, and a key absent from ``fresh`` keeps all its stored rows.
     """
     keys = fresh.select(key).distinct()
-    if _small(keys, MAX_BROADCAST_KEYS):
+    if fits_broadcast(keys):
         keys = F.broadcast(keys)
     kept = stored.join(keys, on=key, how="left_anti")
     return kept.unionByName(fresh)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only if it holds few rows, ``max_rows`` at most, and few bytes.
 
     Above the bound the join is left to the planner (sort-merge, or a
     broadcast that adaptive execution chooses after measuring the side).
     Use it for sides whose size is bounded by something other than data
     volume, such as the number of load runs.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from deedflow.functions.jsontext import pack_json
 from deedflow.functions.text import utc_wall_clock, with_null_tokens_mapped
 from deedflow.operators.latest import last_per_key
-from deedflow.operators.merge import bounded_broadcast, replace_by_key, replace_groups
-from deedflow.operators.typing import dimension_rows, typed_fact
+from deedflow.operators.merge import bounded_broadcast, replace_groups
+from deedflow.operators.typing import dimension_rows, typed_fact, with_staging_extras
 from deedflow.operators.validate import is_invalid_row
 from deedflow.plans.staging import MAX_BROADCAST_RUNS, STAGING, seed
 from deedflow.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, KEY, SOURCE_COLUMNS
@@ -51,55 +51,41 @@ def rows_after_mark(staging: DataFrame, mark) -> DataFrame:
     return staging.where(newer)
 
 
-def refreshed_fact(fact: DataFrame, staging: DataFrame, mark=None, known_mark: bool = False) -> tuple[DataFrame, object]:
-    """The fact with every staging row newer than its mark typed and merged in.
-
-    Returns the merged fact and its new mark.  The typed delta is stored
-    first: a value that does not cast fails here, before any table is
-    written, and the merge reads the stored rows.
-    """
-    if not known_mark:
-        mark = high_water_mark(fact)
-    delta = materialise(typed_fact(rows_after_mark(staging, mark)), "fact-delta")
-    delta_mark = delta.agg(F.max("source_loaded_at")).first()[0]
-    new_mark = max(m for m in (mark, delta_mark) if m is not None) if (mark or delta_mark) else None
-    merged = replace_by_key(fact.select(*FACT_COLUMNS), delta, "transaction_number").select(*FACT_COLUMNS)
-    return merged, new_mark
-
-
 def refresh_fact(wh: Warehouse) -> DataFrame:
-    """Merge new staging rows into ``dds.fct_deals`` and swap it in atomically.
+    """Type the staging rows newer than the fact's mark and merge them into ``dds.fct_deals``.
 
-    A value that does not cast fails the write, and the table stays as it was.
-    The mark is kept as a table property, so a refresh does not scan the
-    whole fact for it; it is recorded after the swap, so a stop in between
-    leaves an older mark and the next refresh merges those rows again, with
-    the same result.
+    The typed rows are stored first: a value that does not cast fails there,
+    and the table stays as it was.  The mark is kept as a table property, so a
+    refresh does not scan the whole fact for it; it is recorded after the merge,
+    so a stop in between leaves an older mark and the next refresh merges those
+    rows again, with the same result.
     """
-    exists = wh.exists("dds", FACT)
-    fact = wh.table("dds", FACT) if exists else wh.spark.createDataFrame([], FACT_SCHEMA)
-    stored = wh.property("dds", FACT, MARK) if exists else None
-    if stored is not None:
-        mark = None if stored == "" else dt.datetime.fromisoformat(stored)
-        merged, new_mark = refreshed_fact(fact, wh.table("stg", STAGING), mark, known_mark=True)
+    if not wh.exists("dds", FACT):
+        wh.commit("dds", FACT, wh.spark.createDataFrame([], FACT_SCHEMA))
+    recorded = wh.property("dds", FACT, MARK)
+    if recorded is None:
+        mark = high_water_mark(wh.table("dds", FACT))
     else:
-        merged, new_mark = refreshed_fact(fact, wh.table("stg", STAGING))
-    written = wh.commit("dds", FACT, merged)
-    wh.set_property("dds", FACT, MARK, "" if new_mark is None else new_mark.isoformat())
-    return written
+        mark = dt.datetime.fromisoformat(recorded) if recorded else None
+    delta = materialise(typed_fact(rows_after_mark(wh.table("stg", STAGING), mark)), "fact-delta")
+    newest = [m for m in (mark, delta.agg(F.max("source_loaded_at")).first()[0]) if m is not None]
+    fact = wh.merge("dds", FACT, delta, "transaction_number", lambda rows: rows.select(*FACT_COLUMNS))
+    wh.set_property("dds", FACT, MARK, max(newest).isoformat() if newest else "")
+    return fact.select(*FACT_COLUMNS)
 
 
 def refresh_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
-    """Replace the key groups of every dimension found in staging."""
-    staging = wh.table("stg", STAGING)
+    """Replace the key groups of every dimension found in staging.
+
+    Staging is read once, for the distinct attributes that all dimensions share.
+    """
+    attributes = materialise(with_staging_extras(wh.table("stg", STAGING)).select("attrs").distinct(), "attributes")
     out = {}
     for name, columns in DIMENSIONS.items():
-        fresh = dimension_rows(staging, name)
+        fresh = materialise(dimension_rows(attributes, name), name)
         if wh.exists("dds", name):
-            merged = replace_groups(wh.table("dds", name).select(*columns), fresh, columns[0])
-        else:
-            merged = fresh
-        out[name] = wh.commit("dds", name, merged)
+            fresh = replace_groups(wh.table("dds", name).select(*columns), fresh, columns[0])
+        out[name] = wh.commit("dds", name, fresh)
     return out
 
 
@@ -146,7 +132,7 @@ def _dimension_build(spark: SparkSession, source: str, name: str) -> DataFrame:
 def _dimension_refresh(spark: SparkSession, source: str, name: str) -> DataFrame:
     wh = job_warehouse(spark, f"{name}-refresh")
     columns = DIMENSIONS[name]
-    fresh = dimension_rows(payload_table(spark, source), name)
+    fresh = materialise(dimension_rows(payload_table(spark, source), name), name)
     merged = replace_groups(read_table(spark, source, name).select(*columns), fresh, columns[0])
     return wh.commit("dds", name, merged)
 

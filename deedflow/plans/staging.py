@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.jsontext import pack_json
 from deedflow.functions.text import page_uuid, utc_wall_clock, with_null_tokens_mapped
 from deedflow.operators.latest import last_per_key
-from deedflow.operators.merge import bounded_broadcast, max_id, upsert_by_key
+from deedflow.operators.merge import bounded_broadcast, max_id, with_known_ids
 from deedflow.operators.typing import DIMENSION_KEYS, load_micros, typed_fact, with_staging_extras
 from deedflow.operators.validate import row_violations
 from deedflow.plans.state import SETTINGS_TABLE, cursor_text, set_document_field
@@ -109,34 +109,29 @@ def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame) -> DataFrame:
 
 
 def upsert_staging(wh: Warehouse, batch: DataFrame, for_fact: bool = False) -> DataFrame:
-    """Upsert staging rows by transaction number and swap the new version in.
+    """Upsert staging rows by transaction number; a known transaction keeps its id.
 
-    Versions are written sorted by load time within each file, with the
+    A small batch is laid over the table without rewriting it.  Whole new
+    versions are written sorted by load time within each file, with the
     derived ``load_micros`` and ``attrs`` columns, so that the fact refresh
     reads only the newest row groups and dimension builds skip the payloads.
     ``for_fact`` types the batch first, so a value that the fact can't take
     fails the job before staging changes.
     """
-    target = with_staging_extras(wh.table("stg", STAGING))
     incoming = materialise(with_staging_extras(batch), "staging-batch")
     if for_fact:
         typed_fact(incoming).write.format("noop").mode("overwrite").save()
+    target = wh.table("stg", STAGING)
     known = wh.property("stg", STAGING, ID_CEILING)
     top = int(known) if known is not None else max_id(target)
-    merged = upsert_by_key(
-        target.select(*STAGED_COLUMNS), incoming.select(*STAGED_COLUMNS[1:]), "transaction_number", id_ceiling=top
-    )
+    fresh = materialise(with_known_ids(target, incoming.select(*STAGED_COLUMNS[1:]), "transaction_number", top), "staged-rows")
+    # Recorded before the rows are merged: a stop in between leaves a ceiling that is too high, which only makes gaps.
+    wh.set_property("stg", STAGING, ID_CEILING, str(max(top, fresh.agg(F.max("id")).first()[0] or 0)))
 
-    def record_ceiling(written: DataFrame) -> None:
-        # New ids are above the old ceiling and sit in the newest row groups,
-        # so this reads little.  Recorded before the swap: a stop in between
-        # leaves a ceiling that is too high, which only makes gaps.
-        fresh = written.where(F.col("id") > F.lit(top)).agg(F.max("id")).first()[0]
-        wh.set_property("stg", STAGING, ID_CEILING, str(max(top, fresh or 0)))
+    def arranged(rows: DataFrame) -> DataFrame:
+        return with_staging_extras(rows).select(*STAGED_COLUMNS).sortWithinPartitions("load_micros")
 
-    return wh.commit(
-        "stg", STAGING, merged.select(*STAGED_COLUMNS).sortWithinPartitions("load_micros"), before_swap=record_ceiling
-    )
+    return wh.merge("stg", STAGING, fresh, "transaction_number", arranged)
 
 
 def _record_runs(wh: Warehouse, name: str, rows: DataFrame, runs: DataFrame) -> DataFrame:

@@ -9,17 +9,27 @@ was.  Written versions also cut the lineage of long jobs, so a lost executor
 only recomputes work since the last version.
 
 Old versions are kept; readers that started before a swap keep reading them.
+
+A merge of a few rows into a large table doesn't rewrite it.  The changed rows
+go to a small companion table, ``<name>_changes``, and :meth:`Warehouse.table`
+lays them over the large one by key.  Once they are a fixed share of the table,
+both are written as one new version.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deedflow.operators.merge import fits_broadcast, replace_by_key
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -54,6 +64,10 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Changed rows wait beside a table until they are this share of its rows.
+MAX_CHANGED_SHARE = 0.1
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -88,7 +102,56 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.databases[layer]}.{name}")
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(layer, name))
+        """The table as it is now, merged rows included."""
+        stored = self.spark.table(self.qualified(layer, name))
+        changes, key, few = self._changes(layer, name)
+        if changes is None:
+            return stored
+        keys = changes.select(key)
+        kept = stored.join(F.broadcast(keys) if few else keys, on=key, how="left_anti")
+        return kept.select(*stored.columns).unionByName(changes.select(*stored.columns))
+
+    def _location(self, layer: str, name: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
+        return next(row[1] for row in rows if row[0] == "Location")
+
+    def _changes(self, layer: str, name: str) -> tuple[DataFrame | None, str, bool]:
+        """Rows merged into the table's current version, their key, and whether the keys may be broadcast.
+
+        The folder of the changes names the version that they belong to, so one
+        switch of the table's own location also leaves its old changes behind.
+        """
+        companion = f"{name}_changes"
+        if not self.exists(layer, companion):
+            return None, "", False
+        version, key, size = self._location(layer, companion).rstrip("/").split("/")[-4:-1]
+        if version != self._version(layer, name):
+            return None, "", False
+        return self.spark.table(self.qualified(layer, companion)), key, size == "few"
+
+    def _version(self, layer: str, name: str) -> str:
+        return hashlib.md5(self._location(layer, name).encode()).hexdigest()[:16]
+
+    def merge(
+        self, layer: str, name: str, rows: DataFrame, key: str, arranged: Callable[[DataFrame], DataFrame] = lambda df: df
+    ) -> DataFrame:
+        """Replace or add stored ``rows``, at most one per ``key``, atomically.
+
+        Writes only changed rows, or a whole new version, laid out by
+        ``arranged``, once those are ``MAX_CHANGED_SHARE`` of the table.
+        """
+        changes, _, _ = self._changes(layer, name)
+        if changes is not None:
+            missing = [c for c in rows.columns if c not in changes.columns]
+            rows = replace_by_key(changes, rows.drop(*missing), key)
+        total = self.spark.table(self.qualified(layer, name)).count()
+        if rows.count() >= MAX_CHANGED_SHARE * total:
+            current = arranged(self.table(layer, name))
+            self.commit(layer, name, replace_by_key(current, rows.select(*current.columns), key))
+        else:
+            size = "few" if fits_broadcast(rows.select(key)) else "many"
+            self.commit(layer, f"{name}_changes", rows, folder=f"{self._version(layer, name)}/{key}/{size}/")
+        return self.table(layer, name)
 
     def _point(self, layer: str, name: str, location: str, schema: T.StructType) -> None:
         self.ensure_layer(layer)
@@ -122,14 +185,16 @@ class Warehouse:
         df: DataFrame,
         partition_by: list[str] | None = None,
         before_swap=None,
+        folder: str = "",
     ) -> DataFrame:
         """Write ``df`` as the table's next version and switch to it atomically.
 
         If the write fails, the table keeps its current version.
         ``before_swap``, if given, is called with the written version before
         the table is repointed (for example to record table properties).
+        ``folder`` goes into the version's path.
         """
-        version = f"{self.root}/{self.databases[layer]}.db/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:6]}"
+        version = f"{self.root}/{self.databases[layer]}.db/{name}/{folder}v{time.time_ns()}-{uuid.uuid4().hex[:6]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
