@@ -13,7 +13,8 @@ Old versions are kept; readers that started before a swap keep reading them.
 A merge of a few rows into a large table doesn't rewrite it.  The changed rows
 go to a small companion table, ``<name>_changes``, and :meth:`Warehouse.table`
 lays them over the large one by key.  Once they are a fixed share of the table,
-both are written as one new version.
+both are written as one new version.  SQL readers find the same rows in the view
+``<name>_latest``.
 """
 
 from __future__ import annotations
@@ -148,9 +149,17 @@ class Warehouse:
         if rows.count() >= MAX_CHANGED_SHARE * total:
             current = arranged(self.table(layer, name))
             self.commit(layer, name, replace_by_key(current, rows.select(*current.columns), key))
+            latest = f"SELECT * FROM {self.qualified(layer, name)}"
         else:
             size = "few" if fits_broadcast(rows.select(key)) else "many"
             self.commit(layer, f"{name}_changes", rows, folder=f"{self._version(layer, name)}/{key}/{size}/")
+            changes = self.qualified(layer, f"{name}_changes")
+            columns = ", ".join(_q(c) for c in self.spark.table(self.qualified(layer, name)).columns)
+            latest = (
+                f"SELECT {columns} FROM {self.qualified(layer, name)} LEFT ANTI JOIN {changes} USING ({_q(key)}) "
+                f"UNION ALL SELECT {columns} FROM {changes}"
+            )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, f'{name}_latest')} AS {latest}")
         return self.table(layer, name)
 
     def _point(self, layer: str, name: str, location: str, schema: T.StructType) -> None:

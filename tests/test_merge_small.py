@@ -23,6 +23,7 @@ def test_small_merges_are_laid_over_the_table(spark):
     wh.merge("dds", "t", frame(spark, [3, 4], "newer"), "k")
     expected = {**{k: "old" for k in range(100)}, 200: "new", 3: "newer", 4: "newer"}
     assert contents(wh.table("dds", "t")) == expected and wh.table("dds", "t").count() == 101
+    assert contents(spark.table(wh.qualified("dds", "t_latest"))) == expected
     assert wh._location("dds", "t") == place
 
     # Enough changes: one new version holds everything, and the old changes no longer count.
@@ -30,6 +31,7 @@ def test_small_merges_are_laid_over_the_table(spark):
     expected.update({k: "last" for k in range(50, 70)})
     assert wh._location("dds", "t") != place
     assert contents(wh.table("dds", "t")) == contents(spark.table(wh.qualified("dds", "t"))) == expected
+    assert contents(spark.table(wh.qualified("dds", "t_latest"))) == expected
 
     # A full replacement leaves changes of the version before behind.
     wh.merge("dds", "t", frame(spark, [1], "late"), "k")
