@@ -36,8 +36,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 REGISTERS = 128
 BAND = 4
-# Members of a large band are compared in parts of about this many.
+# Members of a large band are compared in parts of about this many documents and shingles.
 PART = 1000
+PART_SHINGLES = 2_000_000
 _MANTISSA = 10
 _EMPTY = 0xFFFF
 
@@ -241,11 +242,11 @@ def near_duplicates(
         .select("key1", "key2", "id", "s.*"),
         "distinct-sets",
     )
-    banded = sets.select("id", F.explode("bands").alias("band"))
+    banded = sets.select("id", "n", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = banded.join(shared, "band")
     weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
-    members = stored(members.select("band", "id").join(weights, "id"), "band-members")
+    members = stored(members.select("band", "id", "n").join(weights, "id"), "band-members")
     texts = stored(sources.join(weights.select("id"), "id", "left_semi"), "candidate-texts")
     sketched = sets.select("id", "n", "registers")
 
@@ -261,11 +262,13 @@ def near_duplicates(
     joined = components(links)
     rest = members.join(centres.select("band", F.col("centre").alias("id")), ["band", "id"], "left_anti")
     group = F.coalesce("component", "id").alias("component")
-    rest = rest.select("band", "id").join(joined, "id", "left").select("band", "id", group)
+    rest = rest.select("band", "id", "n").join(joined, "id", "left").select("band", "id", "n", group)
     open_bands = rest.groupBy("band").agg(
-        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.greatest(F.count("*"), F.sum("n") * PART / PART_SHINGLES).alias("size"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
     )
-    rest = rest.join(open_bands.where("low != high").select("band", "size"), "band")
+    rest = rest.drop("n").join(open_bands.where("low != high").select("band", "size"), "band")
     rest = split_groups(rest, F.col("band"), "id", "size", PART).drop("size")
     rest = rest.join(sketched, "id").join(texts, "id").repartition("group").sortWithinPartitions("group")
     kind = docs.schema[id_column].dataType.simpleString()
