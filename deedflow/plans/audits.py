@@ -132,12 +132,16 @@ def approx_daily_distinct_keys(spark: SparkSession, source: str, rsd: float = 0.
 def duplicate_keys_report(spark: SparkSession, source: str) -> DataFrame:
     """Keys fetched more than once within a run, with versions and the winner."""
     rows = landed_values(spark, source).where(F.col(KEY).isNotNull())
-    grouped = rows.groupBy("run_id", KEY).agg(
-        F.count(F.lit(1)).alias("fetched_rows"),
-        F.count_distinct(F.struct(*SOURCE_COLUMNS)).alias("versions"),
-        F.max(F.struct("page_no", "row_no")).alias("_winner"),
+    # Few keys repeat: find them on narrow columns, and compare whole rows of those only.
+    repeated = rows.groupBy("run_id", KEY).agg(
+        F.count(F.lit(1)).alias("fetched_rows"), F.max(F.struct("page_no", "row_no")).alias("_winner")
+    ).where(F.col("fetched_rows") > 1)
+    versions = (
+        rows.join(repeated.select("run_id", KEY), on=["run_id", KEY], how="left_semi")
+        .groupBy("run_id", KEY)
+        .agg(F.count_distinct(F.struct(*SOURCE_COLUMNS)).alias("versions"))
     )
-    return grouped.where(F.col("fetched_rows") > 1).select(
+    return repeated.join(versions, on=["run_id", KEY]).select(
         "run_id",
         F.col(KEY).alias("transaction_number"),
         "fetched_rows",
@@ -222,7 +226,9 @@ def _run_versions(spark: SparkSession, source: str) -> tuple[DataFrame, DataFram
     winners = last_per_key(loaded, ["run_id", KEY], ["page_no", "row_no"]).select(
         "run_id", "started_at", F.col(KEY).alias("transaction_number"), _entries_of_landed().alias("new_entries")
     )
-    staged = read_table(spark, source, "raw_deals").select(
+    # Only payloads of fetched keys are parsed.
+    fetched = landed.select(F.col(KEY).alias("transaction_number")).distinct()
+    staged = read_table(spark, source, "raw_deals").join(fetched, on="transaction_number", how="left_semi").select(
         "transaction_number", F.array_sort(payload_entries(F.col("payload"))).alias("staged_entries")
     )
     by_key = Window.partitionBy("transaction_number").orderBy("started_at")
