@@ -7,6 +7,7 @@ written as Parquet and read again as the next stage's documents.
 from __future__ import annotations
 
 import os
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,26 +19,44 @@ from deedflow.llm.storage import stored
 from deedflow.llm.substring_dedup import without_repeated_text
 
 
+# Texts can be long: smaller batches than Spark's default keep the memory of Python workers low.
+ROWS_PER_BATCH = 1000
+
+
+def _with_small_batches(stage):
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
+@_with_small_batches
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     return passing(docs)
 
 
+@_with_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     return one_per_group(docs)
 
 
+@_with_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut long strings that occur more than once in what is left."""
     return without_repeated_text(docs)
 
 
+@_with_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials by their kind."""
     return without_secrets(docs)
 
 
+@_with_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and place them in training sequences."""
     return packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

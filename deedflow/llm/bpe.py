@@ -20,6 +20,7 @@ import os
 import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -127,14 +128,10 @@ class Encoder:
     """One tokenizer file, ready to encode and decode; keeps the words that it has encoded."""
 
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer
-
+        self.spec = spec
         parsed = json.loads(spec)
         model = parsed["model"]
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self.library = Tokenizer.from_str(spec)
-        self.library.no_truncation()
-        self.library.no_padding()
         self.special = [t["content"] for t in parsed["added_tokens"]]
         self.ends_words = bool(suffix)
         self.classes = _character_classes()
@@ -172,6 +169,16 @@ class Encoder:
         self._build_prefixes(codes)
         self._forget()
 
+    @cached_property
+    def library(self):
+        """The tokenizers library's own encoder, loaded only for texts that need it."""
+        from tokenizers import Tokenizer
+
+        loaded = Tokenizer.from_str(self.spec)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
+
     def _build_prefixes(self, codes: list[list[int]]) -> None:
         """A tree of token prefixes, over the tokens that their own string is encoded to."""
         sizes = np.array([len(c) for c in codes])
