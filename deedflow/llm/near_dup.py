@@ -287,9 +287,16 @@ def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest ``doc_id``."""
-    spare = near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """``docs`` with one row of each group of near copies: the one with the smallest ``doc_id``, nulls last.
+
+    Every row is a document of its own here, also if its ``doc_id`` is null or
+    occurs in other rows.
+    """
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = near_duplicates(numbered.select("row", "doc.text"), "row").select(F.col("id").alias("row"), "component")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = numbered.select("row", "doc.doc_id").join(groups, "row").groupBy("component").agg(F.min_by("row", rank).alias("row"))
+    return numbered.join(first, "row", "left_semi").select("doc.*")
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

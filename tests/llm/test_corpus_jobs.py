@@ -97,6 +97,20 @@ def test_one_document_of_each_group_stays(spark):
     assert one_per_group(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    draw = random.Random(3)
+    first, second, third, fourth = (" ".join(f"w{draw.randrange(4000)}" for _ in range(120)) for _ in range(4))
+    rows = [(None, first), (5, first), (None, first + " end"), (9, second), (9, second), (9, second + " end")]
+    # One id with two texts, of which one is a copy of another document.
+    rows += [(2, third), (7, third), (7, fourth), (None, None), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = one_per_group(docs)
+    found = Counter((i, t.removesuffix(" end") if t else t) for i, t in kept.collect())
+    assert found == Counter([(5, first), (9, second), (2, third), (7, fourth), (None, None), (None, ""), (None, None)])
+    left = Counter(map(tuple, without_repeated_text(kept).collect()))
+    assert left == Counter(map(tuple, kept.collect()))
+
+
 def passages() -> list[str | None]:
     draw = random.Random(9)
 
