@@ -14,6 +14,7 @@ record's Content-Length and keeps no more than one record in memory.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -50,7 +51,7 @@ def base32(digest: Column) -> Column:
 
 
 def _record_id(*parts: Column) -> Column:
-    """A record's identifier, the same each time for the same capture."""
+    """A record's identifier: the same each time for the same parts."""
     digest = F.md5(F.concat_ws("|", *(F.coalesce(p.cast("string"), F.lit("-")) for p in parts)))
     groups = [F.substring(digest, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *groups), F.lit(">"))
@@ -71,20 +72,27 @@ def _record(kind: Column | str, headers: dict[str, Column | str], content_type:
 def warc_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     """One row ``value`` for each WARC record of ``pages(page_id, url, html)``.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the
-    one with the largest page_id is written in full and the others revisit it.
+    Each row is a capture of its own, also if its page_id is null or occurs in
+    other rows.  Of rows with equal payloads of at least ``min_revisit_bytes``
+    bytes, one with the largest page_id is written in full and the others
+    revisit it.
     """
     text = F.coalesce("html", F.lit(""))
-    read = pages.select("page_id", "url", text.alias("html"), F.sha1(text.cast("binary")).alias("digest"))
-    narrow = stored(read.select("page_id", "digest", F.octet_length("html").alias("size")).distinct(), "page-digests")
-    latest = narrow.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("latest"))
+    read = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", text.alias("html"))
+    numbered = stored(
+        read.select("*", F.sha1(F.col("html").cast("binary")).alias("digest"), F.octet_length("html").alias("size")),
+        "numbered-pages",
+    )
+    narrow = numbered.select("row", "page_id", "digest", "size")
+    latest = narrow.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max(F.struct("page_id", "row")).alias("latest"))
     # Narrow rows meet their group here, so that a payload shared by many pages isn't gathered in one task.
-    older = narrow.join(latest, "digest").where("page_id < latest")
-    older = older.select(F.col("page_id").alias("older_id"), F.col("digest").alias("older_digest"), "latest")
-    rows = read.join(older, (F.col("page_id") == F.col("older_id")) & (F.col("digest") == F.col("older_digest")), "left")
+    older = narrow.join(latest, "digest").where("row != latest.row").select("row", "latest")
+    rows = numbered.join(older, "row", "left")
 
     uri = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
-    own, full = _record_id(F.col("page_id"), F.col("digest")), _record_id(F.col("latest"), F.col("digest"))
+    # Row numbers start anew in each call, whose archives may be read together with others.
+    call = F.lit(uuid.uuid4().hex)
+    own, full = _record_id(call, F.col("row")), _record_id(call, F.col("latest.row"))
     revisits = F.col("latest").isNotNull()
     shared = {"WARC-Date": F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"), "WARC-Target-URI": uri}
     head = F.concat(
@@ -110,7 +118,7 @@ def warc_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
         "application/http;msgtype=response",
         F.when(revisits, head).otherwise(F.concat(head, F.col("html"))),
     )
-    fields = {"page-id": F.col("page_id"), "refers-to-page-id": F.col("latest")}
+    fields = {"page-id": F.col("page_id"), "refers-to-page-id": F.col("latest.page_id")}
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(_BREAK)) for name, value in fields.items()]
     metadata = _record(
         "metadata",
@@ -205,8 +213,8 @@ def captures(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages, read the archives back, and describe each page's capture.
 
-    A null html is an empty payload.  Equal rows are one capture.  An empty
-    table gives an empty result.
+    A null html is an empty payload.  Each row is one capture, equal rows
+    included.  An empty table gives an empty result.
     """
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     path = f"{new_job_root(spark, 'warc')}/archives"

@@ -242,6 +242,23 @@ def test_archives_give_back_every_page(spark, tmp_path):
             assert row["response"]["body"] == html
 
 
+def test_every_row_is_archived_whatever_its_page_id(spark, tmp_path):
+    pages = [(None, "http://a/", "x"), (None, "http://b/", "x"), (None, "http://b/", "x"), (7, "http://c/", "y"), (7, "http://d/", "y")]
+    pages += [(None, "http://e/", None), (None, "http://f/", ""), (3, "http://g/", "x"), (None, "http://h/", "z")]
+    frame = spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(3)
+    for part in ("first", "second"):
+        write_warc(warc_records(frame), f"{tmp_path}/{part}")
+    found = captures(read_warc(spark, f"{tmp_path}/*")).collect()
+    assert Counter(r["response"]["target_uri"] for r in found) == Counter([url for _, url, _ in pages] * 2)
+    assert all(r["request"]["target_uri"] == r["response"]["target_uri"] == r["metadata"]["target_uri"] for r in found)
+    full = {r["response"]["record_id"]: r["response"] for r in found if r["response"]["record_type"] == "response"}
+    assert Counter(r["body"] for r in full.values()) == {"x": 2, "y": 2, "": 2, "z": 2}
+    assert {r["target_uri"] for r in full.values() if r["body"] == "x"} == {"http://g/"}
+    for row in found:
+        if row["response"]["record_type"] == "revisit":
+            assert full[row["response"]["refers_to"]]["payload_digest"] == row["response"]["payload_digest"]
+
+
 def test_urls_are_judged_by_rule_and_list(spark):
     urls = [
         None, "", "no scheme", "http://", "https://Sub.Example.NET/en/x?y#z", "http://a.net", "http://a.net/", "http://example.com/de/",
