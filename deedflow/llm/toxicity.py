@@ -133,11 +133,14 @@ class SeverityModel:
 def train(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     """A model from ``labels(doc_id, toxic)``, on at most ``TRAINING_ROWS`` of them.
 
+    A doc_id that occurs in several rows of ``docs`` is one training document,
+    with the smallest of its texts.
     Without labelled documents every document gets the same low severity.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = sample.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
     found = sample.select(hashed_words("text").alias("words"), F.col("toxic").cast("int").alias("toxic")).toArrow()
     lists = found["words"].combine_chunks()
     words = lists.flatten().to_numpy(zero_copy_only=False)

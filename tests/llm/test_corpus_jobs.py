@@ -21,7 +21,7 @@ from deedflow.llm.graph import components
 from deedflow.llm.near_dup import near_duplicates, one_per_group
 from deedflow.llm.packing import pack, packed_documents, packing_plan
 from deedflow.llm.substring_dedup import remove_repeated, without_repeated_text
-from deedflow.llm.toxicity import SeverityModel, graded, word_features
+from deedflow.llm.toxicity import SeverityModel, graded, train, word_features
 from deedflow.llm.url_filter import judge_urls
 from deedflow.llm.warc import captures, read_warc, warc_records, write_warc
 
@@ -297,3 +297,11 @@ def test_severity_separates_held_out_documents():
     assert (np.diff(model.thresholds) >= 0).all()
     assert ((model.expected(features[half:]) >= 0.5) == toxic[half:]).mean() > 0.98
     assert SeverityModel.fit(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)).expected(features[:2]).shape == (2,)
+
+
+def test_repeated_documents_train_once(spark):
+    docs = [(i, f"common word{'abcde'[i % 5]} " + "horridy " * (i % 3 == 0)) for i in range(90)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)], "doc_id bigint, toxic int")
+    once, often = (train(spark.createDataFrame(rows, "doc_id bigint, text string"), labels) for rows in (docs, docs + docs[:1] * 500))
+    assert once.weights.any()
+    assert np.allclose(once.weights, often.weights, atol=1e-5) and np.allclose(once.thresholds, often.thresholds, atol=1e-5)
