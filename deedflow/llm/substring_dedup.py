@@ -201,20 +201,20 @@ def cut_windows(length: int = LENGTH, block: int = BLOCK):
     return cut
 
 
-def repeated_windows(docs: DataFrame, text: Column, keys: list[Column]) -> DataFrame:
+def repeated_windows(docs: DataFrame, text: Column, keys: list[Column], length: int = LENGTH) -> DataFrame:
     """Window starts whose string starts elsewhere too, as ``(k1, k2, marks, own)``.
 
     ``marks`` lists blocks as (start, mask): bit i of the mask stands for the
     window that starts i bytes after ``start``.  ``own`` lists runs of starts.
     """
-    sources = docs.select(keys[0].alias("k1"), keys[1].alias("k2"), text.alias("text")).where(F.octet_length("text") >= LENGTH)
+    sources = docs.select(keys[0].alias("k1"), keys[1].alias("k2"), text.alias("text")).where(F.octet_length("text") >= length)
     grams = stored(
-        sources.select("k1", "k2", F.explode(trigger_grams()("text")).alias("gram")), "trigger-grams"
+        sources.select("k1", "k2", F.explode(trigger_grams(length)("text")).alias("gram")), "trigger-grams"
     )
     shared = grams.groupBy("gram").count().where("count > 1").select("gram")
     wanted = grams.join(shared, "gram", "left_semi").groupBy("k1", "k2").agg(F.collect_set("gram").alias("grams"))
     parsed = stored(
-        sources.join(wanted, ["k1", "k2"]).select("k1", "k2", parse()("text", "grams").alias("p")).select("k1", "k2", "p.*"),
+        sources.join(wanted, ["k1", "k2"]).select("k1", "k2", parse(length)("text", "grams").alias("p")).select("k1", "k2", "p.*"),
         "parse",
     )
     discard(grams)
@@ -260,10 +260,12 @@ def repeated_windows(docs: DataFrame, text: Column, keys: list[Column]) -> DataF
     return found
 
 
-def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", into: str = "cut") -> DataFrame:
+def remove_repeated(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", into: str = "cut", length: int = LENGTH
+) -> DataFrame:
     """``docs`` with a struct column ``into``: the text's bytes without repeated strings.
 
-    Each byte goes that lies in a string of ``LENGTH`` bytes that also starts
+    Each byte goes that lies in a string of ``length`` bytes that also starts
     anywhere else in the input, in the same text included.  Strings are judged
     on the input and never reach across texts; the first occurrence goes too.
     The struct has ``kept`` (bytes; a cut may split a character), ``n_bytes``,
@@ -275,29 +277,30 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     own = F.col(f"`{id_column}`")
     keys = [F.xxhash64(own), F.xxhash64(own, text)]
-    marked = repeated_windows(docs, text, keys)
+    marked = repeated_windows(docs, text, keys, length)
     rows = docs.select(F.struct("*").alias("doc"), keys[0].alias("k1"), keys[1].alias("k2"))
     joined = rows.join(marked, ["k1", "k2"], "left")
-    return joined.select("doc.*", cut_windows()(F.col(f"doc.`{text_column}`"), "marks", "own").alias(into))
+    return joined.select("doc.*", cut_windows(length)(F.col(f"doc.`{text_column}`"), "marks", "own").alias(into))
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: bytes, removed bytes and runs, and a digest of what is kept."""
+    """Per document: bytes, removed bytes and runs, a digest of what is kept, and that text itself."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return remove_repeated(docs).select(
-        "doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256")
+        "doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"),
+        decoded("cut.kept").alias("kept_text"),
     )
 
 
-def without_repeated_text(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated strings cut from ``text`` and ``n_chars`` brought up to date.
+def without_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated strings of ``length`` bytes cut from ``text`` and ``n_chars`` brought up to date.
 
     Bytes of a character that a cut has split are dropped.
     """
     spare = "cut"
     while spare in docs.columns:
         spare += "_"
-    cut = remove_repeated(docs, into=spare)
+    cut = remove_repeated(docs, into=spare, length=length)
     whole = F.when(F.col(f"{spare}.n_removed") > 0, decoded(F.col(f"{spare}.kept"))).otherwise(F.col("text"))
     changed = cut.withColumn("text", whole)
     if "n_chars" in docs.columns:

@@ -138,11 +138,12 @@ def cut_by_brute_force(rows: list[str | None], length: int = 400) -> list[tuple[
     return results
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("length", [400, 250])
+def test_repeated_strings_equal_brute_force(spark, length):
     rows = passages()
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(rows)], "doc_id bigint, text string, marks int")
-    found = {r["doc_id"]: r["cut"] for r in remove_repeated(docs).collect()}
-    for i, expected in enumerate(cut_by_brute_force(rows)):
+    found = {r["doc_id"]: r["cut"] for r in remove_repeated(docs, length=length).collect()}
+    for i, expected in enumerate(cut_by_brute_force(rows, length)):
         own = found[i]
         assert (own["n_bytes"], own["n_removed"], own["n_spans"], bytes(own["kept"])) == expected, i
     assert remove_repeated(docs.limit(0)).count() == 0
