@@ -22,6 +22,9 @@ from deedflow.llm.substring_dedup import without_repeated_text
 # Texts can be long: smaller batches than Spark's default keep the memory of Python workers low.
 ROWS_PER_BATCH = 1000
 
+# Passages of more than 50 words have at least about this many bytes.
+PASSAGE_BYTES = 250
+
 
 def _with_small_batches(stage):
     @wraps(stage)
@@ -46,8 +49,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 @_with_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut long strings that occur more than once in what is left."""
-    return without_repeated_text(docs)
+    """Cut passages that occur more than once in what is left."""
+    return without_repeated_text(docs, PASSAGE_BYTES)
 
 
 @_with_small_batches
