@@ -5,13 +5,14 @@ must give the text as written: a JSON string with its escapes undone, and a
 JSON number with its own spelling (``2.0`` stays ``2.0``).  Spark's variant
 type respells numbers (``2.0`` becomes ``2``), so fields are read with
 ``from_json`` into string fields.  That parser respells some numbers as well
-(``1.50``, ``1e3``, a large or very long float); where its text is not the one
-in the payload, the exact token is taken from the payload instead.
+(``1.50``, ``1e3``, a large or very long float), so numbers are quoted first, or
+taken from the payload where the parser has respelled them.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -37,34 +38,20 @@ def pack_json(columns: list[str] | tuple[str, ...]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
 
 
-def _raw_number(payload: Column, key: str) -> Column:
-    """The number token written after ``"key":`` (last occurrence), or ''."""
-    pattern = r'(?s)^.*"\Q' + key + r'\E"\s*:\s*(-?\d[\d.eE+-]*)'
-    return F.regexp_extract(payload, pattern, 1)
-
-
-def _exact(payload: Column, key: str, parsed: Column) -> Column:
-    # Plain substring tests skip the search for the token in nearly every cell.
-    named = F.lit(f'"{key}":')
-    as_written = (
-        payload.contains(F.concat(named, F.lit('"')))
-        | payload.contains(F.concat(named, parsed, F.lit(",")))
-        | payload.contains(F.concat(named, parsed, F.lit("}")))
-    )
-    raw = _raw_number(payload, key)
-    return F.when(parsed.rlike(_NUMBER_TEXT) & ~as_written & (raw != ""), raw).otherwise(parsed)
-
-
 def payload_fields(payload: Column, keys: list[str] | tuple[str, ...]) -> Column:
     """A struct of the named top-level fields as text (one JSON parse per row).
 
     A missing key or JSON null gives null; lookups are case-sensitive; when a
     key repeats, its last value counts.  Text that is not a JSON object fails
     the job.
+
+    Numbers behind the keys are put in quotes before parsing, so that the parser
+    can't respell them.
     """
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
-    parsed = F.from_json(payload, schema, {"mode": "FAILFAST"})
-    return F.struct(*[_exact(payload, k, parsed[k]).alias(k) for k in keys])
+    names = "|".join(re.escape(k) for k in keys)
+    number = rf'(?<!\\)("(?:{names})"\s*:\s*)(-?\d[\d.eE+-]*)'
+    return F.from_json(F.regexp_replace(payload, number, '$1"$2"'), schema, {"mode": "FAILFAST"})
 
 
 def payload_entries(payload: Column) -> Column:

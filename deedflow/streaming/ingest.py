@@ -6,8 +6,10 @@ run, upsert staging, refresh the fact and the dimensions.  Runs arrive in
 start order, so every run of a batch but the latest-started one is complete;
 the latest run's rows are held back in ``stg.stream_pending`` and applied
 once a later run has arrived, so a run whose files straddle a batch boundary or
-two passes of the stream is never half applied.  Only a caller who knows that
-no more files will come asks for the last run too.
+two passes of the stream is never half applied.  Rows may also land before the
+list of runs names their run: they wait there too, with all runs numbered after
+it, so that runs still apply in start order.  Only a caller who knows that no
+more files will come asks for the last run too.
 
 Progress lives in the checkpoint (files already consumed) and in the
 warehouse's load ledger (runs already applied), so a restart neither loses
@@ -55,13 +57,21 @@ def _pending_rows(wh: Warehouse, before_batch: int | None) -> DataFrame | None:
     return None if tag is None else pending.where(F.col("held_by") == tag)
 
 
-def _latest_run(rows: DataFrame, runs: DataFrame):
-    started = rows.select("run_id").distinct().join(runs.select("run_id", "started_at"), on="run_id")
-    return started.agg(F.max_by("run_id", "started_at")).first()[0]
+def _first_run_to_hold(rows: DataFrame, runs: DataFrame) -> int | None:
+    """The latest run of ``rows``, or the first one that ``runs`` doesn't list, if that is smaller.
+
+    Run numbers increase with the start, so this run and all after it wait.
+    """
+    present = rows.select("run_id").distinct().join(runs.select("run_id", "started_at"), on="run_id", how="left")
+    latest, unlisted = present.agg(
+        F.max_by("run_id", F.when(F.col("started_at").isNotNull(), F.struct("started_at", "run_id"))),
+        F.min(F.when(F.col("started_at").isNull(), F.col("run_id"))),
+    ).first()
+    return min((run for run in (latest, unlisted) if run is not None), default=None)
 
 
 def apply_stream_batch(wh: Warehouse, batch: DataFrame, batch_id: int, runs: DataFrame) -> None:
-    """Apply the complete runs of a micro-batch and hold back its latest run.
+    """Apply the complete runs of a micro-batch and hold back the others.
 
     The held rows are stored tagged with this batch id, beside the rows this
     batch took over from the batch before; a replay of the same batch
@@ -72,13 +82,13 @@ def apply_stream_batch(wh: Warehouse, batch: DataFrame, batch_id: int, runs: Dat
     rows = batch if carried is None else carried.drop("held_by").unionByName(batch)
     rows = rows.persist()
     try:
-        latest = _latest_run(rows, runs)
-        if latest is None:
+        first_held = _first_run_to_hold(rows, runs)
+        if first_held is None:
             return
-        complete = rows.where(F.col("run_id") != F.lit(latest))
+        complete = rows.where(F.col("run_id") < F.lit(first_held))
         if not complete.isEmpty():
             run_cycle(wh, complete, runs)
-        held = rows.where(F.col("run_id") == F.lit(latest)).withColumn("held_by", F.lit(batch_id).cast("bigint"))
+        held = rows.where(F.col("run_id") >= F.lit(first_held)).withColumn("held_by", F.lit(batch_id).cast("bigint"))
         keep = held if carried is None else carried.unionByName(held)
         wh.commit("stg", PENDING, keep)
     finally:
@@ -86,12 +96,12 @@ def apply_stream_batch(wh: Warehouse, batch: DataFrame, batch_id: int, runs: Dat
 
 
 def flush_pending(wh: Warehouse, runs: DataFrame) -> None:
-    """Apply the run still held back once the stream has consumed its input."""
+    """Apply the listed runs still held back once the stream has consumed its input."""
     held = _pending_rows(wh, None)
     if held is None:
         return
     run_cycle(wh, held.drop("held_by"), runs)
-    wh.commit("stg", PENDING, held.limit(0))
+    wh.commit("stg", PENDING, held.join(runs.select("run_id"), on="run_id", how="left_anti").select(*held.columns))
 
 
 def run_ingest_stream(
@@ -103,6 +113,7 @@ def run_ingest_stream(
     runs it again, and the ledger and the fact's mark skip what it already
     wrote.  The latest run stays held back for the next pass, which may bring the
     rest of it; ``end_of_input`` says that nothing more will come, and applies it.
+    Rows of runs that ``runs`` doesn't list wait for a pass that brings a longer list.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

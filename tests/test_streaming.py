@@ -164,6 +164,24 @@ def test_run_landed_over_two_passes_loads_whole(spark, sf0001):
     assert [(r["run_id"], r["rows_fetched"]) for r in ledger] == [(run_id, own.num_rows)]
 
 
+def test_rows_of_a_run_that_is_listed_later_are_not_lost(spark, sf0001, landed):
+    _, files = landed
+    landing = tempfile.mkdtemp(prefix="run-unlisted-")
+    wh = pipeline.seeded_warehouse(spark, sf0001, "stream-unlisted")
+    runs = read_table(spark, sf0001, "load_runs")
+    late = pq.read_table(files[-40]).column("run_id")[0].as_py()
+    stream = lambda: ingest.landed_stream(spark, landing)
+    move_in(files[:-20], landing)
+    ingest.run_ingest_stream(wh, stream(), runs.where(f"run_id != {late}"), f"{wh.root}/_cp", end_of_input=True)
+    assert late not in {r["run_id"] for r in wh.table("stg", "load_ledger").collect()}
+    assert {r["run_id"] for r in wh.table("stg", ingest.PENDING).collect()} == {late}
+    move_in(files[-20:], landing)
+    ingest.run_ingest_stream(wh, stream(), runs, f"{wh.root}/_cp", end_of_input=True)
+    assert {r["run_id"] for r in wh.table("stg", "load_ledger").collect()} == {
+        r["run_id"] for r in landed_rows(spark, sf0001).select("run_id").distinct().collect()
+    }
+
+
 def test_landing_may_be_a_folder_of_part_files(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-parts-")
     for name in os.listdir(sf0001):
