@@ -9,7 +9,9 @@ and the request's first fetch time is the load time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.text import is_readable_event_time, null_if_token, page_uuid, utc_wall_clock
@@ -17,8 +19,9 @@ from deedflow.operators.latest import last_per_key
 from deedflow.plans.staging import STAGING, STAGING_COLUMNS, advance_load_cursor, init_tables, seed, upsert_staging
 from deedflow.schema import EVENT_TIME, KEY, PAGE_SIZE, SOURCE_COLUMNS
 from deedflow.sources.csv_pages import PAGE_COLUMNS, page_headers, page_records, parsed_pages
+from deedflow.sources.export_reader import PageFetcher, StoredReplies, export_pages
 from deedflow.sources.tables import read_table
-from deedflow.warehouse import Warehouse, job_warehouse, materialise
+from deedflow.warehouse import Warehouse, job_warehouse, materialise, new_job_root
 
 OK = 200
 
@@ -107,15 +110,16 @@ def request_audit(spark: SparkSession, source: str) -> DataFrame:
     return request_summary(read_pages(pages, sizes))
 
 
-def apply_pages(wh: Warehouse, pages: DataFrame, for_fact: bool = False) -> DataFrame:
-    """Load successful requests into staging, in order of their first fetch.
+# Requests apply in order of their first fetch.
+REQUEST_ORDER = ("first_fetched_at", "request_id")
 
-    A request with a row lacking a key or with an unreadable event time
-    loads nothing.  The payload holds every cleaned column of the row's page.
-    Writes ``stg.raw_deals`` and then ``stg.request_ledger``, which has every
-    request with the rows read for it; returns the latter.
+
+def fetched_requests(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of all requests that load, and every request with its outcome.
+
+    A request loads nothing if it failed or has a row that lacks a key or has an
+    unreadable event time.
     """
-    init_tables(wh)
     parsed = stored_pages(pages)
     status = materialise(read_pages(pages, parsed), "page-status")
     rows = fetched_rows(status, parsed)
@@ -125,23 +129,76 @@ def apply_pages(wh: Warehouse, pages: DataFrame, for_fact: bool = False) -> Data
     requests = materialise(
         requests.withColumn("loaded", ~F.col("failed") & F.col("rejected").isNull()).drop("rejected"), "requests"
     )
-    good = rows.join(requests.where("loaded").select("request_id"), on="request_id", how="left_semi")
-    winners = last_per_key(good, KEY, ["first_fetched_at", "request_id", "page_no", "row_no"])
+    return rows.join(requests.where("loaded").select("request_id"), on="request_id", how="left_semi"), requests
+
+
+def page_batch(rows: DataFrame, order: tuple[str, ...] = REQUEST_ORDER) -> DataFrame:
+    """The winning row of every key over requests applied in ``order``, as staging rows.
+
+    The payload holds every cleaned column of the row's page.
+    """
+    winners = last_per_key(rows, KEY, [*order, "page_no", "row_no"])
     # A record may be shorter or longer than its header: missing cells are null, surplus ones have no name.
     cells = F.filter(
         F.zip_with("header", "cells", lambda name, cell: F.struct(name.alias("key"), null_if_token(cell).alias("value"))),
         lambda e: e["key"].isNotNull(),
     )
-    batch = winners.select(
+    return winners.select(
         F.col(KEY).alias("transaction_number"),
         F.to_json(F.map_from_entries(cells)).alias("payload"),
         utc_wall_clock(F.col("first_fetched_at")).alias("source_loaded_at"),
         page_uuid(F.lit("feed_pages"), F.col("page_id")).alias("ingestion_id"),
     )
-    upsert_staging(wh, batch, for_fact)
+
+
+def apply_pages(wh: Warehouse, pages: DataFrame, for_fact: bool = False) -> DataFrame:
+    """Load successful requests into staging, in order of their first fetch.
+
+    Writes ``stg.raw_deals`` and then ``stg.request_ledger``, which has every
+    request with the rows read for it; returns the latter.
+    """
+    init_tables(wh)
+    rows, requests = fetched_requests(pages)
+    upsert_staging(wh, page_batch(rows), for_fact)
     return wh.commit("stg", "request_ledger", requests)
 
 
+def backfill(wh: Warehouse, fetcher: PageFetcher, first: dt.date, last: dt.date) -> DataFrame:
+    """Fetch every day from ``first`` to ``last`` and load it, in calendar order; one row per day says what came of it.
+
+    A failed fetch changes nothing and stops neither the day's other fetches nor
+    other days.  All days are merged into staging at once, with the result of
+    loading one after the other.  Also writes the report, ``stg.backfill_days``.
+    """
+    init_tables(wh)
+    rows, requests = fetched_requests(materialise(export_pages(wh.spark, fetcher, first, last), "fetched-pages"))
+    # A key is new on its first day, unless staging has it; on later days it is replaced.
+    keys = rows.groupBy(F.col(KEY).alias("transaction_number"), "request_day").agg(F.lit(1).alias("one"))
+    known = wh.table("stg", STAGING).select("transaction_number", F.lit(True).alias("staged"))
+    earlier = F.row_number().over(Window.partitionBy("transaction_number").orderBy("request_day")) > 1
+    changed = keys.join(known, on="transaction_number", how="left").withColumn("replaces", F.col("staged").isNotNull() | earlier)
+    changed = changed.groupBy(F.col("request_day").alias("day")).agg(
+        F.count_if(~F.col("replaces")).alias("inserted"), F.count_if("replaces").alias("replaced")
+    )
+    fetches = requests.groupBy(F.col("request_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(~F.col("loaded")).alias("failed_fetches"),
+        F.sum(F.when(F.col("loaded"), F.col("rows_read")).otherwise(0)).alias("rows_fetched"),
+    )
+    days = wh.spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    status = (
+        F.when(F.col("fetches").isNull(), "unserved").when(F.col("fetches") == F.col("failed_fetches"), "failed")
+        .when(F.col("rows_fetched") > 0, "loaded").otherwise("empty")
+    )
+    count = {c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("fetches", "failed_fetches", "rows_fetched", "inserted", "replaced")}
+    report = days.join(fetches, on="day", how="left").join(changed, on="day", how="left").select(
+        "day", count["fetches"], count["failed_fetches"], status.alias("status"), count["rows_fetched"], count["inserted"], count["replaced"]
+    )
+    report = materialise(report, "backfill-report")
+    upsert_staging(wh, page_batch(rows, ("request_day", *REQUEST_ORDER)))
+    return wh.commit("stg", "backfill_days", report)
+
+
 def advance_page_cursor(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """Set the load cursor to the day of the last loaded request that had rows."""
     loaded = requests.where("loaded").select(
@@ -158,3 +215,19 @@ def page_load(spark: SparkSession, source: str) -> DataFrame:
     seed(wh, source, {STAGING: "stg"})
     apply_pages(wh, read_table(spark, source, "feed_pages"))
     return wh.table("stg", STAGING).select(*STAGING_COLUMNS)
+
+
+def backfill_days(spark: SparkSession, source: str) -> DataFrame:
+    """Backfill all days of the kept export replies into staging, and report each day's outcome.
+
+    The replies are laid out by day first, as the reader's stand-in for the live export.
+    """
+    replies = read_table(spark, source, "feed_pages")
+    wh = job_warehouse(spark, "backfill")
+    seed(wh, source, {STAGING: "stg"})
+    first, last = replies.agg(F.min("request_day"), F.max("request_day")).first()
+    if first is None:
+        first, last = dt.date(1970, 1, 2), dt.date(1970, 1, 1)
+    folder = f"{new_job_root(spark, 'export-replies')}/days"
+    replies.repartition("request_day").write.partitionBy("request_day").parquet(folder)
+    return backfill(wh, StoredReplies(folder), first, last)
