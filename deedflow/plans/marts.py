@@ -29,7 +29,7 @@ def _total(c: str = "trans_value") -> Column:
     return F.sum(c).cast(SUM_DECIMAL)
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def ratio(num: Column, den: Column) -> Column:
     """num / den as double; null when either is null or den is 0."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
@@ -87,7 +87,7 @@ def property_type_mix_of(fact: DataFrame) -> DataFrame:
     )
     grand = F.sum("total_value").over(Window.partitionBy())
     return grouped.select(
-        "prop_type_en", "prop_sb_type_en", "deals", "total_value", _ratio(F.col("total_value"), grand).alias("value_share")
+        "prop_type_en", "prop_sb_type_en", "deals", "total_value", ratio(F.col("total_value"), grand).alias("value_share")
     )
 
 
@@ -98,7 +98,7 @@ def price_per_sqm_of(fact: DataFrame) -> DataFrame:
     grouped = qualifying.groupBy("area_en").agg(
         F.count(F.lit(1)).alias("deals"), _total().alias("total_value"), _total("actual_area").alias("total_area")
     )
-    return grouped.withColumn("price_per_sqm", _ratio(F.col("total_value"), F.col("total_area")))
+    return grouped.withColumn("price_per_sqm", ratio(F.col("total_value"), F.col("total_area")))
 
 
 # ---------------------------------------------------------------- jobs
@@ -141,7 +141,7 @@ def area_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     previous_month = F.lag("month").over(window)
     prev_value = F.when(previous_month == F.add_months("month", -1), F.lag("total_value").over(window))
     return monthly.withColumn("prev_total_value", prev_value.cast(SUM_DECIMAL)).withColumn(
-        "mom_change", _ratio(F.col("total_value"), F.col("prev_total_value")) - 1
+        "mom_change", ratio(F.col("total_value"), F.col("prev_total_value")) - 1
     )
 
 
@@ -179,10 +179,10 @@ def offplan_share(spark: SparkSession, source: str) -> DataFrame:
         "month",
         "deals",
         "offplan_deals",
-        _ratio(F.col("offplan_deals"), F.col("deals")).alias("offplan_share"),
+        ratio(F.col("offplan_deals"), F.col("deals")).alias("offplan_share"),
         "total_value",
         "offplan_value",
-        _ratio(F.col("offplan_value"), F.col("total_value")).alias("offplan_value_share"),
+        ratio(F.col("offplan_value"), F.col("total_value")).alias("offplan_value_share"),
     )
 
 
@@ -192,7 +192,7 @@ def group_mix(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("deals"), _total().alias("total_value")
     )
     month_deals = F.sum("deals").over(Window.partitionBy("month"))
-    return monthly.withColumn("deal_share", _ratio(F.col("deals"), month_deals))
+    return monthly.withColumn("deal_share", ratio(F.col("deals"), month_deals))
 
 
 def rooms_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -207,7 +207,7 @@ def rooms_mix(spark: SparkSession, source: str) -> DataFrame:
         F.sum(F.when(priced, F.col("actual_area"))).alias("_area"),
     )
     return grouped.select(
-        "rooms_en", "deals", "sized_deals", "avg_actual_area", _ratio(F.col("_value"), F.col("_area")).alias("price_per_sqm")
+        "rooms_en", "deals", "sized_deals", "avg_actual_area", ratio(F.col("_value"), F.col("_area")).alias("price_per_sqm")
     )
 
 
@@ -297,7 +297,7 @@ def area_growth(spark: SparkSession, source: str) -> DataFrame:
         )
         .where((F.col("deals_p") > 0) & (F.col("deals_q") > 0))
     )
-    return grouped.withColumn("growth", _ratio(F.col("value_q"), F.col("value_p")) - 1)
+    return grouped.withColumn("growth", ratio(F.col("value_q"), F.col("value_p")) - 1)
 
 
 def price_index_monthly(spark: SparkSession, source: str) -> DataFrame:
@@ -305,7 +305,7 @@ def price_index_monthly(spark: SparkSession, source: str) -> DataFrame:
     qualifying = _fact(spark, source).where(F.col("trans_value").isNotNull() & (F.col("actual_area") > 0))
     monthly = qualifying.groupBy(_month().alias("month")).agg(
         F.count(F.lit(1)).alias("deals"), F.sum("trans_value").alias("_v"), F.sum("actual_area").alias("_a")
-    ).withColumn("price_per_sqm", _ratio(F.col("_v"), F.col("_a")))
+    ).withColumn("price_per_sqm", ratio(F.col("_v"), F.col("_a")))
     base = F.first("price_per_sqm").over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
     return monthly.select("month", "deals", "price_per_sqm", (F.lit(100.0) * F.col("price_per_sqm") / base).alias("index"))
 
@@ -351,7 +351,7 @@ def metro_price_per_sqm(spark: SparkSession, source: str) -> DataFrame:
     grouped = qualifying.groupBy("nearest_metro_en", "prop_type_en").agg(
         F.count(F.lit(1)).alias("deals"), _total().alias("total_value"), _total("actual_area").alias("total_area")
     )
-    return grouped.withColumn("price_per_sqm", _ratio(F.col("total_value"), F.col("total_area")))
+    return grouped.withColumn("price_per_sqm", ratio(F.col("total_value"), F.col("total_area")))
 
 
 def procedure_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -364,7 +364,7 @@ def procedure_mix(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("deals"), _total().alias("total_value")
     )
     month_value = F.sum("total_value").over(Window.partitionBy("month"))
-    return monthly.withColumn("value_share", _ratio(F.col("total_value"), month_value))
+    return monthly.withColumn("value_share", ratio(F.col("total_value"), month_value))
 
 
 def freehold_share(spark: SparkSession, source: str) -> DataFrame:
@@ -376,7 +376,7 @@ def freehold_share(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(_month().alias("month"), "area_en")
         .agg(F.count(F.lit(1)).alias("deals"), F.count_if(free).alias("freehold_deals"))
     )
-    return monthly.withColumn("freehold_share", _ratio(F.col("freehold_deals"), F.col("deals")))
+    return monthly.withColumn("freehold_share", ratio(F.col("freehold_deals"), F.col("deals")))
 
 
 def buyer_seller_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -448,6 +448,6 @@ def market_cube(spark: SparkSession, source: str) -> DataFrame:
             F.sum("n").alias("deals"),
             _total("value").alias("total_value"),
             F.count("project_en").alias("projects"),
-            _ratio(F.sum("priced_value"), F.sum("priced_area")).alias("price_per_sqm"),
+            ratio(F.sum("priced_value"), F.sum("priced_area")).alias("price_per_sqm"),
         )
     )

@@ -19,6 +19,7 @@ TABLES = (
     "dm_property_types",
     "wf_settings",
     "project_register",
+    "deal_units",
 )
 
 
