@@ -231,7 +231,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     def number(name: str) -> Column:
-        return F.nullif(F.regexp_extract("metadata.fields", rf"(?m)^{name}: (\d+)", 1), F.lit("")).cast("bigint")
+        return F.nullif(F.regexp_extract("metadata.fields", rf"(?m)^{name}: (-?\d+)", 1), F.lit("")).cast("bigint")
 
     digest = F.coalesce(base32(F.col("sha1")), F.substring_index("payload_digest", ":", -1))
     narrow = stored(narrow, "warc-records").withColumn("payload_digest", digest).drop("sha1")

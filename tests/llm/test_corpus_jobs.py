@@ -23,7 +23,7 @@ from deedflow.llm.packing import pack, packed_documents, packing_plan
 from deedflow.llm.substring_dedup import remove_repeated, without_repeated_text
 from deedflow.llm.toxicity import SeverityModel, graded, train, word_features
 from deedflow.llm.url_filter import judge_urls
-from deedflow.llm.warc import captures, read_warc, warc_records, write_warc
+from deedflow.llm.warc import archived_pages, captures, read_warc, warc_records, write_warc
 
 
 def groups(count: int, links) -> list[int]:
@@ -260,6 +260,13 @@ def test_every_row_is_archived_whatever_its_page_id(spark, tmp_path):
             assert full[row["response"]["refers_to"]]["payload_digest"] == row["response"]["payload_digest"]
 
 
+def test_negative_page_ids_come_back(spark, tmp_path):
+    pages = spark.createDataFrame([(-5, "http://a.example/", "same"), (-7, "http://b.example/", "same")], "page_id bigint, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = sorted((r["page_id"], r["record_type"], r["refers_to"]) for r in archived_pages(spark, str(tmp_path)).collect())
+    assert found == [(-7, "revisit", -5), (-5, "response", None)]
+
+
 def test_urls_are_judged_by_rule_and_list(spark):
     urls = [
         None, "", "no scheme", "http://", "https://Sub.Example.NET/en/x?y#z", "http://a.net", "http://a.net/", "http://example.com/de/",
