@@ -231,7 +231,7 @@ def _run_versions(spark: SparkSession, source: str) -> tuple[DataFrame, DataFram
     staged = read_table(spark, source, "raw_deals").join(fetched, on="transaction_number", how="left_semi").select(
         "transaction_number", F.array_sort(payload_entries(F.col("payload"))).alias("staged_entries")
     )
-    by_key = Window.partitionBy("transaction_number").orderBy("started_at")
+    by_key = Window.partitionBy("transaction_number").orderBy("started_at", "run_id")
     versions = (
         winners.join(staged, on="transaction_number", how="left")
         .withColumn("_earlier", F.lag("new_entries").over(by_key))
@@ -473,7 +473,7 @@ def area_spelling_repair(spark: SparkSession, source: str) -> DataFrame:
     best = Window.partitionBy("place").orderBy(F.col("n").desc(), "area_en")
     agreed = spellings.select("area_en", F.first("area_en").over(best).alias("agreed_area_en"))
     deals = fact.join(bounded_broadcast(materialise(agreed, "area-spellings"), MAX_BROADCAST_RUNS), on="area_en", how="left")
-    wh = job_warehouse(spark, "area-repair")
+    wh = job_warehouse(spark, "area-repair", shared_layers=("cdm",))
     repaired = [F.coalesce("agreed_area_en", c).alias(c) if c == "area_en" else F.col(c) for c in fact.columns]
     wh.commit("cdm", "fct_deals_repaired", deals.select(*repaired))
     return deals.where(F.col("area_en").isNotNull()).select("transaction_number", "area_en", "agreed_area_en")

@@ -183,14 +183,14 @@ def fact_history(spark: SparkSession, source: str) -> DataFrame:
         F.col(KEY).alias("transaction_number"),
         pack_json(SOURCE_COLUMNS).alias("payload"),
         utc_wall_clock(F.col("started_at")).alias("source_loaded_at"),
-        F.lit("1").alias("ingestion_id"),
+        F.format_string("1-%020d", F.col("run_id")).alias("ingestion_id"),
     )
     staged = payload_table(spark, source).select(
         "transaction_number", "payload", "source_loaded_at", F.lit("0").alias("ingestion_id")
     )
     values = [c for c in FACT_COLUMNS if c not in ("transaction_number", "source_loaded_at", "ingestion_id")]
-    # The staged row comes first, whatever its load time; runs follow in start order.
-    in_order = Window.partitionBy("transaction_number").orderBy("ingestion_id", "source_loaded_at")
+    # The staged row comes first, whatever its load time; runs follow in start order, then by number.
+    in_order = Window.partitionBy("transaction_number").orderBy(F.col("ingestion_id") != "0", "source_loaded_at", "ingestion_id")
     typed = typed_fact(staged.unionByName(fetched)).withColumn("_values", F.struct(*values))
     before = F.lag("_values").over(in_order)
     versions = typed.withColumn("_new", F.row_number().over(in_order) == 1).withColumn("_before", before)

@@ -203,7 +203,8 @@ def advance_page_cursor(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """Set the load cursor to the day of the last loaded request that had rows."""
     loaded = requests.where("loaded").select(
         F.col("request_day").alias("target_day"),
-        F.struct("first_fetched_at", "request_id").alias("started_at"),
+        F.col("first_fetched_at").alias("started_at"),
+        F.col("request_id").alias("run_id"),
         F.col("rows_read").alias("rows_fetched"),
     )
     return advance_load_cursor(wh, loaded)

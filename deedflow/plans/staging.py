@@ -150,7 +150,7 @@ def advance_load_cursor(wh: Warehouse, loaded: DataFrame) -> DataFrame:
     """
     last = (
         loaded.where(F.col("rows_fetched") > 0)
-        .agg(F.max_by("target_day", "started_at").alias("day"))
+        .agg(F.max_by("target_day", F.struct("started_at", "run_id")).alias("day"))
         .where(F.col("day").isNotNull())
         .select(cursor_text(F.col("day")).alias("value"))
     )
@@ -176,22 +176,16 @@ def apply_runs(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame, for_fact:
         upsert_staging(wh, staging_batch(landed_raw, loaded), for_fact)
     _record_runs(wh, QUARANTINE, violations, status)
     advance_load_cursor(wh, loaded)
-    _record_runs(
-        wh,
-        LEDGER,
-        status.select(
-            "run_id",
-            "target_day",
-            "started_at",
-            "run_trigger",
-            "rows_fetched",
-            (~F.col("rejected")).alias("loaded"),
-        ),
-        status,
-    )
+    record_handled(wh, status)
     return status
 
 
+def record_handled(wh: Warehouse, status: DataFrame) -> None:
+    """Enter handled runs, loaded or rejected, in the ledger, so that no later load applies them again."""
+    columns = ["run_id", "target_day", "started_at", "run_trigger", "rows_fetched"]
+    _record_runs(wh, LEDGER, status.select(*columns, (~F.col("rejected")).alias("loaded")), status)
+
+
 def init_tables(wh: Warehouse) -> None:
     """Create the staging layer and its two tables if they are absent.
 

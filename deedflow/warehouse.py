@@ -112,7 +112,8 @@ class Warehouse:
         kept = stored.join(F.broadcast(keys) if few else keys, on=key, how="left_anti")
         return kept.select(*stored.columns).unionByName(changes.select(*stored.columns))
 
-    def _location(self, layer: str, name: str) -> str:
+    def location(self, layer: str, name: str) -> str:
+        """The folder that holds the table's current version."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
         return next(row[1] for row in rows if row[0] == "Location")
 
@@ -125,13 +126,13 @@ class Warehouse:
         companion = f"{name}_changes"
         if not self.exists(layer, companion):
             return None, "", False
-        version, key, size = self._location(layer, companion).rstrip("/").split("/")[-4:-1]
+        version, key, size = self.location(layer, companion).rstrip("/").split("/")[-4:-1]
         if version != self._version(layer, name):
             return None, "", False
         return self.spark.table(self.qualified(layer, companion)), key, size == "few"
 
     def _version(self, layer: str, name: str) -> str:
-        return hashlib.md5(self._location(layer, name).encode()).hexdigest()[:16]
+        return hashlib.md5(self.location(layer, name).encode()).hexdigest()[:16]
 
     def merge(
         self, layer: str, name: str, rows: DataFrame, key: str, arranged: Callable[[DataFrame], DataFrame] = lambda df: df

@@ -18,18 +18,18 @@ def contents(df):
 def test_small_merges_are_laid_over_the_table(spark):
     wh = job_warehouse(spark, "merge")
     wh.commit("dds", "t", frame(spark, range(100), "old"))
-    place = wh._location("dds", "t")
+    place = wh.location("dds", "t")
     assert contents(wh.merge("dds", "t", frame(spark, [3, 200], "new"), "k")) == {**{k: "old" for k in range(100)}, 3: "new", 200: "new"}
     wh.merge("dds", "t", frame(spark, [3, 4], "newer"), "k")
     expected = {**{k: "old" for k in range(100)}, 200: "new", 3: "newer", 4: "newer"}
     assert contents(wh.table("dds", "t")) == expected and wh.table("dds", "t").count() == 101
     assert contents(spark.table(wh.qualified("dds", "t_latest"))) == expected
-    assert wh._location("dds", "t") == place
+    assert wh.location("dds", "t") == place
 
     # Enough changes: one new version holds everything, and the old changes no longer count.
     wh.merge("dds", "t", frame(spark, range(50, 70), "last"), "k")
     expected.update({k: "last" for k in range(50, 70)})
-    assert wh._location("dds", "t") != place
+    assert wh.location("dds", "t") != place
     assert contents(wh.table("dds", "t")) == contents(spark.table(wh.qualified("dds", "t"))) == expected
     assert contents(spark.table(wh.qualified("dds", "t_latest"))) == expected
 
