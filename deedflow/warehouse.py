@@ -150,19 +150,29 @@ class Warehouse:
         if rows.count() >= MAX_CHANGED_SHARE * total:
             current = arranged(self.table(layer, name))
             self.commit(layer, name, replace_by_key(current, rows.select(*current.columns), key))
-            latest = f"SELECT * FROM {self.qualified(layer, name)}"
+            self._show_latest(layer, name, f"SELECT * FROM {self.qualified(layer, name)}")
         else:
             size = "few" if fits_broadcast(rows.select(key)) else "many"
-            self.commit(layer, f"{name}_changes", rows, folder=f"{self._version(layer, name)}/{key}/{size}/")
+            version = self._version(layer, name)
+            self.commit(layer, f"{name}_changes", rows, folder=f"{version}/{key}/{size}/")
+            # Each side is read only if its files belong together: once either table moves on, the view drops the
+            # changes of the older version by itself, with no moment at which it shows them.
             changes = self.qualified(layer, f"{name}_changes")
-            columns = ", ".join(_q(c) for c in self.spark.table(self.qualified(layer, name)).columns)
-            latest = (
-                f"SELECT {columns} FROM {self.qualified(layer, name)} LEFT ANTI JOIN {changes} USING ({_q(key)}) "
-                f"UNION ALL SELECT {columns} FROM {changes}"
+            stored = self.spark.table(self.qualified(layer, name)).columns
+            columns = ", ".join(_q(c) for c in stored)
+            folder = self.location(layer, name).rstrip("/").split("/")[-1]
+            fits = f"EXISTS (SELECT 1 FROM (SELECT _metadata.file_path AS path FROM {self.qualified(layer, name)} LIMIT 1) WHERE path LIKE '%/{folder}/%')"
+            self._show_latest(
+                layer, name,
+                f"WITH changes AS (SELECT * FROM {changes} WHERE {fits}) "
+                f"SELECT {columns} FROM {self.qualified(layer, name)} LEFT ANTI JOIN changes USING ({_q(key)}) "
+                f"UNION ALL SELECT {columns} FROM changes",
             )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, f'{name}_latest')} AS {latest}")
         return self.table(layer, name)
 
+    def _show_latest(self, layer: str, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, f'{name}_latest')} AS {query}")
+
     def _point(self, layer: str, name: str, location: str, schema: T.StructType) -> None:
         self.ensure_layer(layer)
         target = self.qualified(layer, name)

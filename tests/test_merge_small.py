@@ -38,3 +38,17 @@ def test_small_merges_are_laid_over_the_table(spark):
     wh.commit("dds", "t", frame(spark, [1, 2], "fresh"))
     assert contents(wh.table("dds", "t")) == {1: "fresh", 2: "fresh"}
     assert wh.merge("dds", "t", frame(spark, [], "x"), "k").where(F.col("v") != "fresh").isEmpty()
+
+
+def test_the_latest_view_follows_a_rebuild(spark):
+    wh = job_warehouse(spark, "latest-view")
+    wh.commit("dds", "t", spark.range(100).selectExpr("id", "'old' as v"))
+    wh.merge("dds", "t", spark.createDataFrame([(1, "changed"), (500, "added")], "id bigint, v string"), "id")
+
+    def seen():
+        rows = spark.table(wh.qualified("dds", "t_latest")).where("id in (1, 2, 500)").collect()
+        return sorted(map(tuple, rows))
+
+    assert seen() == [(1, "changed"), (2, "old"), (500, "added")]
+    wh.commit("dds", "t", spark.range(100).selectExpr("id", "'rebuilt' as v"))
+    assert seen() == [(1, "rebuilt"), (2, "rebuilt")]
