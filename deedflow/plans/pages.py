@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.text import is_readable_event_time, null_if_token, page_uuid, utc_wall_clock
@@ -114,13 +114,14 @@ def request_audit(spark: SparkSession, source: str) -> DataFrame:
 REQUEST_ORDER = ("first_fetched_at", "request_id")
 
 
-def fetched_requests(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fetched_requests(pages: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows of all requests that load, and every request with its outcome.
 
     A request loads nothing if it failed or has a row that lacks a key or has an
-    unreadable event time.
+    unreadable event time.  ``parsed`` has the parsed 200 pages, if stored already.
     """
-    parsed = stored_pages(pages)
+    if parsed is None:
+        parsed = stored_pages(pages)
     status = materialise(read_pages(pages, parsed), "page-status")
     rows = fetched_rows(status, parsed)
     invalid = F.col(KEY).isNull() | ~is_readable_event_time(F.col(EVENT_TIME))
@@ -132,8 +133,13 @@ def fetched_requests(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(requests.where("loaded").select("request_id"), on="request_id", how="left_semi"), requests
 
 
+def page_source_id() -> Column:
+    """The ingestion id that all rows of a page share."""
+    return page_uuid(F.lit("feed_pages"), F.col("page_id"))
+
+
 def page_batch(rows: DataFrame, order: tuple[str, ...] = REQUEST_ORDER) -> DataFrame:
-    """The winning row of every key over requests applied in ``order``, as staging rows.
+    """The winning row of every key over requests applied in ``order``, as staging rows with their request.
 
     The payload holds every cleaned column of the row's page.
     """
@@ -147,7 +153,8 @@ def page_batch(rows: DataFrame, order: tuple[str, ...] = REQUEST_ORDER) -> DataF
         F.col(KEY).alias("transaction_number"),
         F.to_json(F.map_from_entries(cells)).alias("payload"),
         utc_wall_clock(F.col("first_fetched_at")).alias("source_loaded_at"),
-        page_uuid(F.lit("feed_pages"), F.col("page_id")).alias("ingestion_id"),
+        page_source_id().alias("ingestion_id"),
+        "request_id",
     )
 
 

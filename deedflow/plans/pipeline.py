@@ -50,7 +50,12 @@ def first_load(spark: SparkSession, source: str) -> DataFrame:
     derives the fact, the dimensions and the dashboard marts.
     """
     wh = job_warehouse(spark, "first-load", shared_layers=("cdm",))
-    requests = apply_pages(wh, read_table(spark, source, "feed_pages"), for_fact=True)
+    return build_from_pages(wh, read_table(spark, source, "feed_pages"))
+
+
+def build_from_pages(wh: Warehouse, pages: DataFrame) -> DataFrame:
+    """Load ``pages`` and derive every table of an empty warehouse from them; returns the fact."""
+    requests = apply_pages(wh, pages, for_fact=True)
     fact = refresh_fact(wh)
     refresh_dimensions(wh)
     refresh_marts(wh, fact)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deedflow.plans.pipeline import run_cycle, seeded_warehouse
 from deedflow.schema import LANDED_SCHEMA
@@ -28,8 +29,14 @@ from deedflow.sources.tables import read_table, table_path
 from deedflow.warehouse import Warehouse
 
 
-def landed_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Landed rows of the folder ``landing`` as a stream with a declared schema.
+def landed_stream(
+    spark: SparkSession,
+    landing: str,
+    file_glob: str = "*.parquet",
+    files_per_batch: int | None = None,
+    schema: T.StructType | str = LANDED_SCHEMA,
+) -> DataFrame:
+    """Parquet files landed in the folder ``landing``, export rows by default, as a stream with a declared schema.
 
     ``landing`` may also be one Parquet file; Spark streams folders only, so its
     folder is read for files of that name.
@@ -37,7 +44,7 @@ def landed_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet
     path = spark._jvm.org.apache.hadoop.fs.Path(landing)
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(path):
         landing, file_glob = path.getParent().toString(), path.getName()
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
@@ -46,11 +53,11 @@ def landed_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet
 PENDING = "stream_pending"
 
 
-def _pending_rows(wh: Warehouse, before_batch: int | None) -> DataFrame | None:
-    """Rows held back by the last batch before ``before_batch`` (all batches if None)."""
-    if not wh.exists("stg", PENDING):
+def held_rows(wh: Warehouse, before_batch: int | None, table: str = PENDING) -> DataFrame | None:
+    """Rows held back in ``stg.<table>`` by the last batch before ``before_batch`` (all batches if None)."""
+    if not wh.exists("stg", table):
         return None
-    pending = wh.table("stg", PENDING)
+    pending = wh.table("stg", table)
     if before_batch is not None:
         pending = pending.where(F.col("held_by") < before_batch)
     tag = pending.agg(F.max("held_by")).first()[0]
@@ -78,7 +85,7 @@ def apply_stream_batch(wh: Warehouse, batch: DataFrame, batch_id: int, runs: Dat
     therefore reads exactly what its first attempt read, and the ledger
     skips runs that attempt already loaded.
     """
-    carried = _pending_rows(wh, batch_id)
+    carried = held_rows(wh, batch_id)
     rows = batch if carried is None else carried.drop("held_by").unionByName(batch)
     rows = rows.persist()
     try:
@@ -97,7 +104,7 @@ def apply_stream_batch(wh: Warehouse, batch: DataFrame, batch_id: int, runs: Dat
 
 def flush_pending(wh: Warehouse, runs: DataFrame) -> None:
     """Apply the listed runs still held back once the stream has consumed its input."""
-    held = _pending_rows(wh, None)
+    held = held_rows(wh, None)
     if held is None:
         return
     run_cycle(wh, held.drop("held_by"), runs)
