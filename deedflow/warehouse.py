@@ -8,7 +8,8 @@ never a mix, and a job that fails before the repoint leaves the table as it
 was.  Written versions also cut the lineage of long jobs, so a lost executor
 only recomputes work since the last version.
 
-Old versions are kept; readers that started before a swap keep reading them.
+Readers that started before a swap keep reading the old version.  It stays until
+:meth:`Warehouse.clean_up` deletes it, after a retention time.
 
 A merge of a few rows into a large table doesn't rewrite it.  The changed rows
 go to a small companion table, ``<name>_changes``, and :meth:`Warehouse.table`
@@ -19,11 +20,14 @@ both are written as one new version.  SQL readers find the same rows in the view
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import tempfile
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +64,48 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage, so later uses neither recompute it (costly Python
     parsing, numbering by partition) nor depend on lost executors.
     """
-    path = f"{new_job_root(df.sparkSession, label)}/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = new_job_root(df.sparkSession, label)
+    made = _intermediates.get()
+    if made is not None:
+        made.append(folder)
+    df.write.parquet(f"{folder}/data")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/data")
+
+
+# Folders of the intermediate tables that the innermost ``temporary_tables`` block has made.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the intermediate tables that ``materialise`` stored inside it.
+
+    Results that are still read afterwards must be warehouse tables by then.
+    """
+    made: list[str] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            _delete(spark, folder)
+
+
+def _file_system(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    files, location = _file_system(spark, path)
+    files.delete(location, True)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``; 0 if it doesn't exist."""
+    files, location = _file_system(spark, path)
+    return files.getContentSummary(location).getLength() if files.exists(location) else 0
 
 
 # Changed rows wait beside a table until they are this share of its rows.
@@ -86,6 +129,10 @@ class Warehouse:
         self.databases = {"stg": "stg", "dds": "dds", "cdm": "cdm"}
         if databases:
             self.databases.update(databases)
+        # Versions that this object wrote and that still exist, oldest first, each with the time of its switch.
+        self._written: dict[tuple[str, str], list[tuple[str, float]]] = {}
+        # How each table was last merged into: "overlay" or "rewrite".
+        self.last_merge: dict[tuple[str, str], str] = {}
 
     def qualified(self, layer: str, name: str) -> str:
         return f"{_q(self.databases[layer])}.{_q(name)}"
@@ -151,6 +198,7 @@ class Warehouse:
             current = arranged(self.table(layer, name))
             self.commit(layer, name, replace_by_key(current, rows.select(*current.columns), key))
             self._show_latest(layer, name, f"SELECT * FROM {self.qualified(layer, name)}")
+            self.last_merge[layer, name] = "rewrite"
         else:
             size = "few" if fits_broadcast(rows.select(key)) else "many"
             version = self._version(layer, name)
@@ -168,6 +216,7 @@ class Warehouse:
                 f"SELECT {columns} FROM {self.qualified(layer, name)} LEFT ANTI JOIN changes USING ({_q(key)}) "
                 f"UNION ALL SELECT {columns} FROM changes",
             )
+            self.last_merge[layer, name] = "overlay"
         return self.table(layer, name)
 
     def _show_latest(self, layer: str, name: str, query: str) -> None:
@@ -226,8 +275,40 @@ class Warehouse:
                 self._point(layer, name, version, df.schema)
             before_swap(written)
         self._point(layer, name, version, df.schema)
+        self._written.setdefault((layer, name), []).append((version, time.time()))
         return written
 
+    def clean_up(self, retention: dt.timedelta) -> None:
+        """Delete versions that were replaced at least ``retention`` ago, and merged rows that a rewrite took in.
+
+        Only versions that this object wrote are deleted, never attached data or
+        those of earlier runs.  A reader that started within the retention time is safe.
+        """
+        limit = time.time() - retention.total_seconds()
+        for layer, name in list(self._written):
+            base = name.removesuffix("_changes")
+            if base != name and self._written.get((layer, base)) and self._changes(layer, base)[0] is None:
+                if self._written[layer, base][-1][1] > limit:
+                    continue
+                self._show_latest(layer, base, f"SELECT * FROM {self.qualified(layer, base)}")
+                self.spark.sql(f"DROP TABLE {self.qualified(layer, name)}")
+                for path, _ in self._written.pop((layer, name)):
+                    _delete(self.spark, path)
+                continue
+            versions = self._written[layer, name]
+            outdated = [old for old, (_, replaced_at) in zip(versions, versions[1:]) if replaced_at <= limit]
+            for path, _ in outdated:
+                _delete(self.spark, path)
+            self._written[layer, name] = versions[len(outdated):]
+
+    def table_bytes(self, layer: str, name: str) -> int:
+        """Storage that a table takes: its current version, merged rows and older versions written by this object."""
+        paths = [path for table in (name, f"{name}_changes") for path, _ in self._written.get((layer, table), [])]
+        current = self.location(layer, name)
+        if not any(current.endswith(path.rsplit("/", 1)[-1]) for path in paths):
+            paths.append(current)
+        return sum(stored_bytes(self.spark, path) for path in paths)
+
     def property(self, layer: str, name: str, key: str) -> str | None:
         """A table property, or None when the table or the property is absent."""
         if not self.exists(layer, name):
@@ -259,4 +340,4 @@ def job_warehouse(spark: SparkSession, label: str, shared_layers: tuple[str, ...
     return Warehouse(spark, new_job_root(spark, label), databases)
 
 
-__all__ = ["Warehouse", "job_warehouse", "materialise", "scratch_root", "new_job_root"]
+__all__ = ["Warehouse", "job_warehouse", "materialise", "temporary_tables", "scratch_root", "new_job_root"]
