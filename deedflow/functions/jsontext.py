@@ -46,12 +46,14 @@ def payload_fields(payload: Column, keys: list[str] | tuple[str, ...]) -> Column
     the job.
 
     Numbers behind the keys are put in quotes before parsing, so that the parser
-    can't respell them.
+    can't respell them.  A payload without any number, as today's loads write it,
+    skips that slower search.
     """
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
     names = "|".join(re.escape(k) for k in keys)
     number = rf'(?<!\\)("(?:{names})"\s*:\s*)(-?\d[\d.eE+-]*)'
-    return F.from_json(F.regexp_replace(payload, number, '$1"$2"'), schema, {"mode": "FAILFAST"})
+    quoted = F.when(payload.rlike(r'"\s*:\s*-?\d'), F.regexp_replace(payload, number, '$1"$2"')).otherwise(payload)
+    return F.from_json(quoted, schema, {"mode": "FAILFAST"})
 
 
 def payload_entries(payload: Column) -> Column:

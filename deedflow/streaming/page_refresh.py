@@ -105,8 +105,9 @@ def apply_page_batch(wh: Warehouse, pages: DataFrame, batch_id: int) -> None:
         rows, requests = fetched_requests(ready.drop("header", "records"), parsed)
         wh.merge("stg", PAGE_REQUESTS, ready.select(page_source_id().alias("ingestion_id"), "request_id"), "ingestion_id")
         winners = materialise(with_staging_extras(rows_to_apply(wh, page_batch(rows))), "page-winners")
-        upsert_staging(wh, winners, for_fact=True)
+        # Typed first: a value that the fact can't take fails the batch before staging changes.
         typed = materialise(typed_fact(winners), "fact-delta")
+        upsert_staging(wh, winners)
         wh.merge("dds", FACT, typed, "transaction_number", lambda fact: fact.select(*FACT_COLUMNS))
         wh.merge("stg", REQUESTS, requests, "request_id")
     held = waiting.join(complete, on="request_id", how="left_anti").withColumn("held_by", F.lit(batch_id).cast("bigint"))

@@ -110,11 +110,15 @@ def test_a_stop_between_staging_and_fact_loses_nothing(spark, loaded_at_once, mo
     wh = job_warehouse(spark, "page-stream")
     stream = landed_stream(spark, landing, files_per_batch=6, schema=PAGES_SCHEMA)
 
-    def stop(*args):
-        raise RuntimeError("stopped for the test")
+    merge = wh.merge
+
+    def stop_at_the_fact(layer, name, *args):
+        if layer == "dds":
+            raise RuntimeError("stopped for the test")
+        return merge(layer, name, *args)
 
     with monkeypatch.context() as patch:
-        patch.setattr(page_refresh, "typed_fact", stop)
+        patch.setattr(wh, "merge", stop_at_the_fact)
         with pytest.raises(Exception, match="stopped for the test"):
             page_refresh.run_page_stream(wh, stream, f"{wh.root}/_checkpoint")
     assert wh.table("stg", "raw_deals").count() > 0
