@@ -89,3 +89,17 @@ def dimension_rows(staging: DataFrame, dimension: str) -> DataFrame:
         .where(F.col(columns[0]).isNotNull())
         .distinct()
     )
+
+
+def all_dimension_rows(staging: DataFrame) -> DataFrame:
+    """``(dimension, fields)``: the rows of :func:`dimension_rows` for every dimension, from one read of ``staging``.
+
+    Each dimension has few distinct rows, unlike their combinations, so almost
+    nothing is left to shuffle.
+    """
+    rows = [
+        F.struct(F.lit(name).alias("dimension"), F.array(*[F.col(f"attrs.{c.upper()}") for c in columns]).alias("fields"))
+        for name, columns in DIMENSIONS.items()
+    ]
+    found = with_staging_extras(staging).select(F.explode(F.array(*rows)).alias("row")).select("row.*")
+    return found.where(F.col("fields")[0].isNotNull()).distinct()

@@ -19,7 +19,7 @@ from deedflow.functions.jsontext import pack_json
 from deedflow.functions.text import utc_wall_clock, with_null_tokens_mapped
 from deedflow.operators.latest import last_per_key
 from deedflow.operators.merge import bounded_broadcast, replace_groups
-from deedflow.operators.typing import dimension_rows, typed_fact, with_staging_extras
+from deedflow.operators.typing import all_dimension_rows, dimension_rows, typed_fact
 from deedflow.operators.validate import is_invalid_row
 from deedflow.plans.staging import MAX_BROADCAST_RUNS, STAGING, seed
 from deedflow.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, KEY, SOURCE_COLUMNS
@@ -77,12 +77,12 @@ def refresh_fact(wh: Warehouse) -> DataFrame:
 def refresh_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
     """Replace the key groups of every dimension found in staging.
 
-    Staging is read once, for the distinct attributes that all dimensions share.
+    Staging is read once, for the distinct rows of all dimensions.
     """
-    attributes = materialise(with_staging_extras(wh.table("stg", STAGING)).select("attrs").distinct(), "attributes")
+    found = materialise(all_dimension_rows(wh.table("stg", STAGING)), "dimension-rows")
     out = {}
     for name, columns in DIMENSIONS.items():
-        fresh = materialise(dimension_rows(attributes, name), name)
+        fresh = found.where(F.col("dimension") == name).select(*[F.col("fields")[k].alias(c) for k, c in enumerate(columns)])
         if wh.exists("dds", name):
             fresh = replace_groups(wh.table("dds", name).select(*columns), fresh, columns[0])
         out[name] = wh.commit("dds", name, fresh)
