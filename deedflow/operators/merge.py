@@ -86,14 +86,17 @@ def upsert_by_key(
     )
 
 
-def with_known_ids(target: DataFrame, batch: DataFrame, key: str, top: int, id_column: str = "id") -> DataFrame:
+def with_known_ids(
+    target: DataFrame, batch: DataFrame, key: str, top: int, id_column: str = "id", few: bool | None = None
+) -> DataFrame:
     """``batch`` with the ids that its keys have in ``target``, and fresh ids above ``top`` for new keys.
 
     Reads only the key and the id of ``target``, and shuffles neither of them
-    when the keys of the stored ``batch`` are small enough to broadcast.
+    when the keys of the stored ``batch`` are small enough to broadcast.  ``few``
+    says whether they are, where the caller knows it, and spares reading them.
     """
     known = target.select(key, F.col(id_column).alias("_old_id"))
-    if fits_broadcast(batch.select(key)):
+    if fits_broadcast(batch.select(key)) if few is None else few:
         known = known.join(F.broadcast(batch.select(key)), on=key, how="left_semi")
     numbered = batch.join(known, on=key, how="left")
     return numbered.select(F.coalesce(F.col("_old_id"), next_ids(top)).alias(id_column), *batch.columns)
@@ -104,14 +107,23 @@ def replace_by_key(
 ) -> DataFrame:
     """Rows of ``target`` whose key is not in ``delta``, plus all of ``delta``.
 
-    The delta's keys are broadcast when it has at most ``max_broadcast_rows``
-    rows (pass a stored delta: it is counted), so the target is not shuffled.
+    Pass stored tables: their keys are read more than once.
     """
-    keys = delta.select(key)
-    if fits_broadcast(keys, max_broadcast_rows):
-        keys = F.broadcast(keys)
-    kept = target.join(keys, on=key, how="left_anti")
-    return kept.unionByName(delta)
+    return without_keys(target, delta.select(key), key, max_broadcast_rows).unionByName(delta)
+
+
+def without_keys(target: DataFrame, keys: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Rows of ``target`` whose key is not in ``keys``.
+
+    At most ``max_broadcast_rows`` keys are broadcast, so the target is not
+    shuffled.  Of more keys, only those that ``target`` has matter: a large load
+    brings mostly new ones, and then the few others are broadcast.
+    """
+    if not fits_broadcast(keys, max_broadcast_rows):
+        keys = target.select(key).join(keys, on=key, how="left_semi")
+        if not fits_broadcast(keys, max_broadcast_rows):
+            return target.join(keys, on=key, how="left_anti")
+    return target.join(F.broadcast(keys), on=key, how="left_anti")
 
 
 def replace_groups(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:

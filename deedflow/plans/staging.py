@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.jsontext import pack_json
 from deedflow.functions.text import page_uuid, utc_wall_clock, with_null_tokens_mapped
 from deedflow.operators.latest import last_per_key
-from deedflow.operators.merge import bounded_broadcast, max_id, with_known_ids
+from deedflow.operators.merge import bounded_broadcast, fits_broadcast, max_id, with_known_ids
 from deedflow.operators.typing import DIMENSION_KEYS, load_micros, typed_fact, with_staging_extras
 from deedflow.operators.validate import row_violations
 from deedflow.plans.state import SETTINGS_TABLE, cursor_text, set_document_field
@@ -108,6 +108,19 @@ def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame) -> DataFrame:
     )
 
 
+def numbered_rows(target: DataFrame, batch: DataFrame, top: int) -> DataFrame:
+    """``batch`` stored with the ids of known transactions, and ids above ``top`` for new ones.
+
+    A large batch, already dealt by transaction number when its winning rows were
+    found, gets its ids on the way, so it is shuffled and written only once.
+    """
+    key = "transaction_number"
+    few = fits_broadcast(batch.select(key))
+    if few:
+        batch = materialise(batch, "staging-batch")
+    return materialise(with_known_ids(target, batch, key, top, few=few), "staged-rows")
+
+
 def upsert_staging(wh: Warehouse, batch: DataFrame, for_fact: bool = False) -> DataFrame:
     """Upsert staging rows by transaction number; a known transaction keeps its id.
 
@@ -118,13 +131,12 @@ def upsert_staging(wh: Warehouse, batch: DataFrame, for_fact: bool = False) -> D
     ``for_fact`` types the batch first, so a value that the fact can't take
     fails the job before staging changes.
     """
-    incoming = materialise(with_staging_extras(batch), "staging-batch")
-    if for_fact:
-        typed_fact(incoming).write.format("noop").mode("overwrite").save()
     target = wh.table("stg", STAGING)
     known = wh.property("stg", STAGING, ID_CEILING)
     top = int(known) if known is not None else max_id(target)
-    fresh = materialise(with_known_ids(target, incoming.select(*STAGED_COLUMNS[1:]), "transaction_number", top), "staged-rows")
+    fresh = numbered_rows(target, with_staging_extras(batch).select(*STAGED_COLUMNS[1:]), top)
+    if for_fact:
+        typed_fact(fresh).write.format("noop").mode("overwrite").save()
     # Recorded before the rows are merged: a stop in between leaves a ceiling that is too high, which only makes gaps.
     wh.set_property("stg", STAGING, ID_CEILING, str(max(top, fresh.agg(F.max("id")).first()[0] or 0)))
 
