@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.text import null_if_token
-from deedflow.operators.merge import bounded_broadcast, max_id, with_known_ids
-from deedflow.plans.staging import MAX_BROADCAST_RUNS, STAGING_COLUMNS, pending_run_status, record_handled, staging_batch
+from deedflow.operators.merge import bounded_broadcast, max_id, without_keys
+from deedflow.plans.staging import MAX_BROADCAST_RUNS, STAGING_COLUMNS, numbered_rows, pending_run_status, record_handled, staging_batch
 from deedflow.schema import KEY
 from deedflow.sources.tables import landed_rows, read_table
-from deedflow.warehouse import Warehouse, job_warehouse, materialise
+from deedflow.warehouse import COMPRESSION, Warehouse, job_warehouse, materialise
 
 BUCKETED = "raw_deals_buckets"
 BUCKETS = 256
@@ -35,7 +35,8 @@ def lay_out(wh: Warehouse, staging: DataFrame) -> None:
     """Write all of ``staging`` in buckets, as the first version of the table."""
     rows = staging.select(*STAGING_COLUMNS).withColumn("bucket", bucket_of(F.col("transaction_number")))
     wh.ensure_layer("stg")
-    rows.repartition("bucket").write.partitionBy("bucket").format("parquet").saveAsTable(wh.qualified("stg", BUCKETED))
+    writer = rows.repartition("bucket").write.partitionBy("bucket").format("parquet").option("compression", COMPRESSION)
+    writer.saveAsTable(wh.qualified("stg", BUCKETED))
 
 
 def changes_by_run(known: DataFrame, landed: DataFrame, loaded_runs: DataFrame) -> DataFrame:
@@ -67,16 +68,15 @@ def load_into_buckets(wh: Warehouse, landed: DataFrame, runs: DataFrame) -> Data
     report = touched.join(before, on="bucket", how="left").select("run_id", "bucket", "inserted", "updated", rows_after.alias("rows_after"))
     report = materialise(report, "bucket-report")
 
-    batch = materialise(staging_batch(landed, loaded).select(*STAGING_COLUMNS[1:]), "staging-batch")
-    fresh = with_known_ids(stored, batch, "transaction_number", max_id(stored))
-    fresh = materialise(fresh.withColumn("bucket", bucket_of(F.col("transaction_number"))), "staged-rows")
+    fresh = numbered_rows(stored, staging_batch(landed, loaded).select(*STAGING_COLUMNS[1:]), max_id(stored))
+    fresh = fresh.withColumn("bucket", bucket_of(F.col("transaction_number")))
     changed = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
     if changed:
-        kept = stored.where(F.col("bucket").isin(changed)).join(fresh.select("bucket", "transaction_number"), on=["bucket", "transaction_number"], how="left_anti")
-        rows = kept.select(*stored.columns).unionByName(fresh)
-        # The rows are stored first: the table can't be read and replaced in one go. They are written by path, as
+        kept = without_keys(stored.where(F.col("bucket").isin(changed)), fresh.select("transaction_number"), "transaction_number")
+        # Kept rows are stored first: the table can't be read and replaced in one go. All are written by path, as
         # insertInto takes no overwrite mode for one write and would replace the untouched buckets too.
-        writer = materialise(rows, "bucket-rows").repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+        rows = materialise(kept.select(*stored.columns), "kept-rows").unionByName(fresh)
+        writer = rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").option("compression", COMPRESSION)
         writer.option("partitionOverwriteMode", "dynamic").parquet(wh.location("stg", BUCKETED))
         # The catalog lists a table's partitions: buckets that were empty so far are new to it.
         wh.spark.catalog.recoverPartitions(wh.qualified("stg", BUCKETED))
