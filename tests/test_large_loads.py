@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from deedflow.operators.merge import without_keys
 from deedflow.operators.typing import all_dimension_rows, dimension_rows
 from deedflow.plans import staging
 from deedflow.schema import DIMENSIONS
-from deedflow.sources.tables import read_table
 
 
 def test_many_new_keys_do_not_shuffle_the_table(spark):
@@ -35,10 +36,12 @@ def test_a_large_batch_is_stored_once(spark, monkeypatch):
     assert rows["b"] == 9 and rows["c"] > 9 and rows["d"] > 9 and rows["c"] != rows["d"]
 
 
-def test_all_dimensions_come_from_one_read(spark, sf0001):
-    payloads = read_table(spark, sf0001, "raw_deals")
+def test_all_dimensions_come_from_one_read(spark):
+    keys = list(dict.fromkeys(c.upper() for columns in DIMENSIONS.values() for c in columns))
+    texts = [json.dumps({k: None if (row + at) % 5 == 0 else f"{k} {row % 3}" for at, k in enumerate(keys)}) for row in range(30)]
+    payloads = spark.createDataFrame([(t,) for t in texts], "payload string").withColumn("load_micros", F.lit(0))
     found = all_dimension_rows(payloads)
     for name in DIMENSIONS:
-        rows = sorted(map(str, (tuple(r["fields"]) for r in found.where(F.col("dimension") == name).collect())))
-        assert rows == sorted(map(str, map(tuple, dimension_rows(payloads, name).collect())))
+        rows = sorted(str(tuple(r["fields"])) for r in found.where(F.col("dimension") == name).collect())
+        assert rows == sorted(str(tuple(r)) for r in dimension_rows(payloads, name).collect())
         assert rows
