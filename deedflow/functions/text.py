@@ -13,8 +13,7 @@ from deedflow.schema import NULL_TOKENS, SOURCE_COLUMNS
 
 # YYYY-MM-DD, optionally a space or T and HH:MM:SS, optionally an offset.
 # \z is the very end; $ would also accept a line break before it.
-_EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:[+-]\d{2}:\d{2})?)?\z"
-_CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:[+-]\d{2}:\d{2})?)?\z"
 
 # Decimal text: optional sign, digits, optional point and digits, optional
 # exponent, surrounding spaces allowed.
@@ -41,18 +40,8 @@ def event_clock(text: Column) -> Column:
     which is dropped.  Impossible calendar dates and clock times give null.
     The result is a ``timestamp_ntz`` and does not depend on the session zone.
     """
-    day = F.regexp_extract(text, _EVENT_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, _EVENT_TIME_PATTERN, 2)
-    clock = F.when(clock == "", F.lit("00:00:00")).otherwise(clock)
-    valid = (
-        text.rlike(_EVENT_TIME_PATTERN)
-        & F.try_to_timestamp(day, F.lit("yyyy-MM-dd")).isNotNull()
-        & clock.rlike(_CLOCK_PATTERN)
-    )
-    return F.when(
-        valid,
-        F.to_timestamp_ntz(F.concat(day, F.lit(" "), clock), F.lit("yyyy-MM-dd HH:mm:ss")),
-    )
+    # The first 19 characters are the day and the time without an offset.
+    return F.when(text.rlike(_EVENT_TIME_PATTERN), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
 def is_readable_event_time(text: Column) -> Column:
@@ -60,14 +49,15 @@ def is_readable_event_time(text: Column) -> Column:
     return F.coalesce(event_clock(text).isNotNull(), F.lit(False))
 
 
+def _strict(value: Column, text: Column, complaint: str, data_type: str) -> Column:
+    """``value``, read only once per row; where it is null although ``text`` isn't, the job fails."""
+    failure = F.raise_error(F.concat(F.lit(f"{complaint}: "), text)).cast(data_type)
+    return F.coalesce(value, F.when(text.isNotNull(), failure))
+
+
 def strict_event_clock(text: Column, label: str) -> Column:
     """As :func:`event_clock`, but a non-null unreadable text fails the job."""
-    clock = event_clock(text)
-    return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).when(
-        clock.isNotNull(), clock
-    ).otherwise(
-        F.raise_error(F.concat(F.lit(f"unreadable {label}: "), text)).cast("timestamp_ntz")
-    )
+    return _strict(event_clock(text), text, f"unreadable {label}", "timestamp_ntz")
 
 
 def strict_decimal(text: Column, label: str, data_type: str = "decimal(28,10)") -> Column:
@@ -76,23 +66,13 @@ def strict_decimal(text: Column, label: str, data_type: str = "decimal(28,10)")
     The check is explicit, so the job fails whether or not the session runs
     in ANSI mode.
     """
-    value = text.try_cast(data_type)
-    return F.when(text.isNull(), F.lit(None).cast(data_type)).when(
-        value.isNotNull(), value
-    ).otherwise(
-        F.raise_error(F.concat(F.lit(f"not a number in {label}: "), text)).cast(data_type)
-    )
+    return _strict(text.try_cast(data_type), text, f"not a number in {label}", data_type)
 
 
 def strict_int(text: Column, label: str) -> Column:
     """Integer of a text that may carry a zero fraction ("2.0"); "2.5" fails."""
     whole = F.regexp_replace(text, r"^(\s*[+-]?\d+)\.0+(\s*)$", "$1$2")
-    value = whole.try_cast("int")
-    return F.when(text.isNull(), F.lit(None).cast("int")).when(
-        value.isNotNull(), value
-    ).otherwise(
-        F.raise_error(F.concat(F.lit(f"not an integer in {label}: "), text)).cast("int")
-    )
+    return _strict(F.coalesce(text.try_cast("int"), whole.try_cast("int")), text, f"not an integer in {label}", "int")
 
 
 def utc_wall_clock(ts: Column) -> Column:

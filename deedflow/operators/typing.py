@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,21 +58,29 @@ def typed_fact(staging: DataFrame) -> DataFrame:
         "ingestion_id",
         payload_fields(F.col("payload"), PAYLOAD_KEYS).alias("_f"),
     )
-    columns = []
-    for name, key, kind in FACT_FIELDS:
-        if kind in ("key", "lineage"):
-            columns.append(F.col(name))
-            continue
-        text = F.col(f"_f.{key}")
-        if kind == "text":
-            columns.append(text.alias(name))
-        elif kind == "timestamp":
-            columns.append(strict_event_clock(text, key).alias(name))
-        elif kind == "decimal":
-            columns.append(strict_decimal(text, key).alias(name))
-        else:
-            columns.append(strict_int(text, key).alias(name))
-    return fields.select(*columns)
+    return fields.select(*[
+        typed_value(F.col(f"_f.{key}"), key, kind).alias(name) if key else F.col(name) for name, key, kind in FACT_FIELDS
+    ])
+
+
+def typed_value(text: F.Column, key: str, kind: str) -> F.Column:
+    """The value of a payload field as the fact has it; a text that does not cast fails the job."""
+    readers = {"timestamp": strict_event_clock, "decimal": strict_decimal, "int": strict_int}
+    return readers[kind](text, key) if kind in readers else text
+
+
+def if_typed(value: F.Column) -> F.Column:
+    """``value`` of rows that have the payload fields as columns; a field that the fact can't take fails the job.
+
+    Fields that are read anyway cost little to check here, unlike payloads,
+    which would have to be parsed again.
+    """
+    lost = [
+        F.col(key).isNotNull() & typed_value(F.col(key), key, kind).isNull()
+        for _, key, kind in FACT_FIELDS if key and kind != "text"
+    ]
+    # No text is ever lost, as it fails instead; asking makes sure that every field is read.
+    return F.when(~reduce(or_, lost), value)
 
 
 def dimension_rows(staging: DataFrame, dimension: str) -> DataFrame:

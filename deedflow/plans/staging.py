@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from deedflow.functions.jsontext import pack_json
 from deedflow.functions.text import page_uuid, utc_wall_clock, with_null_tokens_mapped
 from deedflow.operators.latest import last_per_key
-from deedflow.operators.merge import bounded_broadcast, fits_broadcast, max_id, with_known_ids
-from deedflow.operators.typing import DIMENSION_KEYS, load_micros, typed_fact, with_staging_extras
+from deedflow.operators.merge import MAX_BROADCAST_KEYS, bounded_broadcast, fits_broadcast, max_id, with_known_ids
+from deedflow.operators.typing import DIMENSION_KEYS, if_typed, load_micros, typed_fact, with_staging_extras
 from deedflow.operators.validate import row_violations
 from deedflow.plans.state import SETTINGS_TABLE, cursor_text, set_document_field
 from deedflow.schema import CURSOR_FIELD, KEY, LOAD_WORKFLOW_KEY, SETTINGS_SCHEMA, SOURCE_COLUMNS, STAGING_SCHEMA
@@ -85,12 +85,13 @@ def pending_run_status(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame) ->
     return status, pending
 
 
-def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame) -> DataFrame:
+def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame, for_fact: bool = False) -> DataFrame:
     """The winning row of every key over the given valid runs, as staging rows.
 
     ``loaded_runs`` has run_id and started_at.  The payload holds the 22
     source columns as text or JSON null; the load time is the run's start as
     UTC wall clock; the ingestion id is shared by the rows of one page.
+    ``for_fact`` fails the job that stores the batch if the fact can't take a value.
     """
     landed = with_null_tokens_mapped(landed_raw)
     valid = landed.join(
@@ -98,9 +99,10 @@ def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame) -> DataFrame:
     )
     winners = last_per_key(valid, KEY, ["started_at", "run_id", "page_no", "row_no"])
     loaded_at = utc_wall_clock(F.col("started_at"))
+    payload = pack_json(SOURCE_COLUMNS)
     return winners.select(
         F.col(KEY).alias("transaction_number"),
-        pack_json(SOURCE_COLUMNS).alias("payload"),
+        (if_typed(payload) if for_fact else payload).alias("payload"),
         loaded_at.alias("source_loaded_at"),
         page_uuid(F.lit("deal_rows"), F.col("run_id"), F.col("page_no")).alias("ingestion_id"),
         load_micros(loaded_at).alias("load_micros"),
@@ -108,20 +110,22 @@ def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame) -> DataFrame:
     )
 
 
-def numbered_rows(target: DataFrame, batch: DataFrame, top: int) -> DataFrame:
+def numbered_rows(target: DataFrame, batch: DataFrame, top: int, most_rows: int = 0) -> DataFrame:
     """``batch`` stored with the ids of known transactions, and ids above ``top`` for new ones.
 
     A large batch, already dealt by transaction number when its winning rows were
     found, gets its ids on the way, so it is shuffled and written only once.
+    ``most_rows``, where known, is at least its number of rows; if that is many, its
+    winning rows needn't be found twice, first to be counted and then to be stored.
     """
     key = "transaction_number"
-    few = fits_broadcast(batch.select(key))
+    few = most_rows <= MAX_BROADCAST_KEYS and fits_broadcast(batch.select(key))
     if few:
         batch = materialise(batch, "staging-batch")
     return materialise(with_known_ids(target, batch, key, top, few=few), "staged-rows")
 
 
-def upsert_staging(wh: Warehouse, batch: DataFrame, for_fact: bool = False) -> DataFrame:
+def upsert_staging(wh: Warehouse, batch: DataFrame, for_fact: bool = False, most_rows: int = 0) -> DataFrame:
     """Upsert staging rows by transaction number; a known transaction keeps its id.
 
     A small batch is laid over the table without rewriting it.  Whole new
@@ -129,12 +133,12 @@ def upsert_staging(wh: Warehouse, batch: DataFrame, for_fact: bool = False) -> D
     derived ``load_micros`` and ``attrs`` columns, so that the fact refresh
     reads only the newest row groups and dimension builds skip the payloads.
     ``for_fact`` types the batch first, so a value that the fact can't take
-    fails the job before staging changes.
+    fails the job before staging changes.  ``most_rows`` is as in :func:`numbered_rows`.
     """
     target = wh.table("stg", STAGING)
     known = wh.property("stg", STAGING, ID_CEILING)
     top = int(known) if known is not None else max_id(target)
-    fresh = numbered_rows(target, with_staging_extras(batch).select(*STAGED_COLUMNS[1:]), top)
+    fresh = numbered_rows(target, with_staging_extras(batch).select(*STAGED_COLUMNS[1:]), top, most_rows)
     if for_fact:
         typed_fact(fresh).write.format("noop").mode("overwrite").save()
     # Recorded before the rows are merged: a stop in between leaves a ceiling that is too high, which only makes gaps.
@@ -174,8 +178,8 @@ def apply_runs(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame, for_fact:
     """Apply every pending landed run to staging, in start order, all or nothing.
 
     Tables that are absent are created first.  ``for_fact`` also types the new
-    rows as the fact will, before anything is written: a value that does not
-    cast fails here and changes no table.
+    rows as the fact will, while they are stored for the merge: a value that does
+    not cast fails there and changes no table.
 
     Staging is written first and the ledger last.  A stop anywhere in between
     leaves the runs pending, and the next call applies them again with the same
@@ -184,8 +188,9 @@ def apply_runs(wh: Warehouse, landed_raw: DataFrame, runs: DataFrame, for_fact:
     init_tables(wh)
     status, violations = pending_run_status(wh, landed_raw, runs)
     loaded = status.where(~F.col("rejected"))
-    if loaded.limit(1).count() > 0:
-        upsert_staging(wh, staging_batch(landed_raw, loaded), for_fact)
+    fetched = loaded.agg(F.sum("rows_fetched")).first()[0]
+    if fetched is not None:
+        upsert_staging(wh, staging_batch(landed_raw, loaded, for_fact), most_rows=fetched)
     _record_runs(wh, QUARANTINE, violations, status)
     advance_load_cursor(wh, loaded)
     record_handled(wh, status)

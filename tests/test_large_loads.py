@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from deedflow.operators.merge import without_keys
-from deedflow.operators.typing import all_dimension_rows, dimension_rows
+from deedflow.operators.merge import MAX_BROADCAST_KEYS, without_keys
+from deedflow.operators.typing import all_dimension_rows, dimension_rows, typed_fact
 from deedflow.plans import staging
-from deedflow.schema import DIMENSIONS
+from deedflow.schema import DIMENSIONS, LANDED_SCHEMA, STAGING_SCHEMA
+from deedflow.warehouse import job_warehouse
+
+RUNS_SCHEMA = "run_id bigint, target_day date, started_at timestamp, run_trigger string"
 
 
 def test_many_new_keys_do_not_shuffle_the_table(spark):
@@ -36,6 +41,40 @@ def test_a_large_batch_is_stored_once(spark, monkeypatch):
     assert rows["b"] == 9 and rows["c"] > 9 and rows["d"] > 9 and rows["c"] != rows["d"]
 
 
+def test_winning_rows_of_a_large_load_are_not_found_twice(spark, monkeypatch):
+    def counted(df):
+        raise AssertionError("the batch was read to be counted")
+
+    monkeypatch.setattr(staging, "fits_broadcast", counted)
+    target = spark.createDataFrame([(7, "a", "x"), (9, "b", "x")], "id bigint, transaction_number string, payload string")
+    batch = spark.createDataFrame([("b", "y"), ("c", "y")], "transaction_number string, payload string")
+    rows = {r["transaction_number"]: r["id"] for r in staging.numbered_rows(target, batch, 9, most_rows=MAX_BROADCAST_KEYS + 1).collect()}
+    assert rows["b"] == 9 and rows["c"] > 9
+
+
+def test_a_load_checks_values_without_parsing_its_payloads(spark, monkeypatch):
+    def parsed(df):
+        raise AssertionError("payloads were parsed")
+
+    monkeypatch.setattr(staging, "typed_fact", parsed)
+    runs = spark.createDataFrame([(1, dt.date(2025, 1, 1), dt.datetime(2025, 1, 2), "schedule")], RUNS_SCHEMA)
+    row = {**dict.fromkeys(LANDED_SCHEMA.fieldNames()), "run_id": 1, "load_day": dt.date(2025, 1, 1), "page_no": 0, "row_no": 0}
+    row |= {"TRANSACTION_NUMBER": "T1", "INSTANCE_DATE": "2025-01-01 10:00:00", "TRANS_VALUE": "1.50", "TOTAL_BUYER": "2.0"}
+    for field, text, complaint in [("TRANS_VALUE", "much", "not a number"), ("TOTAL_BUYER", "2.5", "not an integer")]:
+        wh = job_warehouse(spark, "unreadable")
+        with pytest.raises(Exception, match=complaint):
+            staging.apply_runs(wh, spark.createDataFrame([{**row, field: text}], LANDED_SCHEMA), runs, for_fact=True)
+        assert wh.table("stg", staging.STAGING).count() == 0
+    staging.apply_runs(wh, spark.createDataFrame([row], LANDED_SCHEMA), runs, for_fact=True)
+    assert wh.table("stg", staging.STAGING).count() == 1
+
+
+def test_each_value_is_read_once_per_row(spark):
+    payloads = spark.createDataFrame([], STAGING_SCHEMA)
+    plan = typed_fact(payloads)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("timestamp_ntz") <= 2 and plan.count("as decimal(28,10)") <= 6
+
+
 def test_all_dimensions_come_from_one_read(spark):
     keys = list(dict.fromkeys(c.upper() for columns in DIMENSIONS.values() for c in columns))
     texts = [json.dumps({k: None if (row + at) % 5 == 0 else f"{k} {row % 3}" for at, k in enumerate(keys)}) for row in range(30)]
