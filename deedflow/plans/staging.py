@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.jsontext import pack_json
 from deedflow.functions.text import page_uuid, utc_wall_clock, with_null_tokens_mapped
-from deedflow.operators.latest import last_per_key
+from deedflow.operators.latest import last_wide_row_per_key
 from deedflow.operators.merge import MAX_BROADCAST_KEYS, bounded_broadcast, fits_broadcast, max_id, with_known_ids
 from deedflow.operators.typing import DIMENSION_KEYS, if_typed, load_micros, typed_fact, with_staging_extras
 from deedflow.operators.validate import row_violations
@@ -97,7 +97,7 @@ def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame, for_fact: bool
     valid = landed.join(
         bounded_broadcast(loaded_runs.select("run_id", "started_at"), MAX_BROADCAST_RUNS), on="run_id"
     )
-    winners = last_per_key(valid, KEY, ["started_at", "run_id", "page_no", "row_no"])
+    winners = last_wide_row_per_key(valid, KEY, ["started_at", "run_id", "page_no", "row_no"])
     loaded_at = utc_wall_clock(F.col("started_at"))
     payload = pack_json(SOURCE_COLUMNS)
     return winners.select(
@@ -145,7 +145,8 @@ def upsert_staging(wh: Warehouse, batch: DataFrame, for_fact: bool = False, most
     wh.set_property("stg", STAGING, ID_CEILING, str(max(top, fresh.agg(F.max("id")).first()[0] or 0)))
 
     def arranged(rows: DataFrame) -> DataFrame:
-        return with_staging_extras(rows).select(*STAGED_COLUMNS).sortWithinPartitions("load_micros")
+        # Derived columns come after the sort, which then holds narrower rows.
+        return with_staging_extras(rows.sortWithinPartitions("source_loaded_at")).select(*STAGED_COLUMNS)
 
     return wh.merge("stg", STAGING, fresh, "transaction_number", arranged)
 

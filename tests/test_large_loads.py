@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from deedflow.operators import latest
 from deedflow.operators.merge import MAX_BROADCAST_KEYS, without_keys
 from deedflow.operators.typing import all_dimension_rows, dimension_rows, typed_fact
 from deedflow.plans import staging
@@ -52,6 +53,32 @@ def test_winning_rows_of_a_large_load_are_not_found_twice(spark, monkeypatch):
     assert rows["b"] == 9 and rows["c"] > 9
 
 
+def plan_nodes(plan):
+    yield plan
+    children = plan.children()
+    for at in range(children.size()):
+        yield from plan_nodes(children.apply(at))
+
+
+def test_a_load_sorts_no_whole_rows_before_the_shuffle(spark):
+    runs = spark.createDataFrame([(1, None, dt.datetime(2025, 1, 2), "schedule")], RUNS_SCHEMA)
+    row = dict.fromkeys(LANDED_SCHEMA.fieldNames()) | {"run_id": 1, "TRANSACTION_NUMBER": "T1"}
+    batch = staging.staging_batch(spark.createDataFrame([row], LANDED_SCHEMA), runs)
+    sorted_early = [node for node in plan_nodes(batch._jdf.queryExecution().optimizedPlan()) if node.nodeName() == "WindowGroupLimit"]
+    assert all(node.output().size() <= 2 for node in sorted_early)
+
+
+@pytest.mark.parametrize("many", [0, 2, 100])
+def test_last_wide_rows_are_the_last_rows(spark, monkeypatch, many):
+    monkeypatch.setattr(latest, "MANY_ROWS", many)
+    rows = [("a", 1, 1, "x"), ("a", 2, None, "x"), ("a", 2, 0, "last"), ("b", None, 5, "x"), ("b", 0, None, "last")]
+    rows += [("c", 3, 3, "last")] * 4 + [("d", None, None, "last"), (None, 1, 1, "x"), (None, 2, 1, "last")]
+    df = spark.createDataFrame(rows, "k string, run int, place int, v string")
+    found = latest.last_wide_row_per_key(df, "k", ["run", "place"])
+    assert found.columns == df.columns
+    assert sorted((r["k"] or "", r["v"]) for r in found.collect()) == [(k, "last") for k in ("", "a", "b", "c", "d")]
+
+
 def test_a_load_checks_values_without_parsing_its_payloads(spark, monkeypatch):
     def parsed(df):
         raise AssertionError("payloads were parsed")
