@@ -35,10 +35,11 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> bool:
     """Whether all of ``df``, as stored, is small enough to send to every executor.
 
     Measures the bytes of texts, as names may be long; other values take few.
+    Counts where the rows are: a limit would first send up to ``max_rows`` of them to one task.
     """
     texts = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
     size = sum(texts, F.lit(16 * len(df.columns)).cast("bigint"))
-    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(size)).first()
     return rows <= max_rows and (total or 0) <= MAX_BROADCAST_BYTES
 
 

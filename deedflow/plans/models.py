@@ -67,7 +67,7 @@ def refresh_fact(wh: Warehouse) -> DataFrame:
         mark = high_water_mark(wh.table("dds", FACT))
     else:
         mark = dt.datetime.fromisoformat(recorded) if recorded else None
-    delta = materialise(typed_fact(rows_after_mark(wh.table("stg", STAGING), mark)), "fact-delta")
+    delta = wh.prepare("dds", FACT, typed_fact(rows_after_mark(wh.table("stg", STAGING), mark)))
     newest = [m for m in (mark, delta.agg(F.max("source_loaded_at")).first()[0]) if m is not None]
     fact = wh.merge("dds", FACT, delta, "transaction_number", lambda rows: rows.select(*FACT_COLUMNS))
     wh.set_property("dds", FACT, MARK, max(newest).isoformat() if newest else "")

@@ -20,6 +20,7 @@ and, last, the ledger, so a stop at any point is repaired by running the job aga
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,19 +111,23 @@ def staging_batch(landed_raw: DataFrame, loaded_runs: DataFrame, for_fact: bool
     )
 
 
-def numbered_rows(target: DataFrame, batch: DataFrame, top: int, most_rows: int = 0) -> DataFrame:
+def numbered_rows(
+    target: DataFrame, batch: DataFrame, top: int, most_rows: int = 0, store: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``batch`` stored with the ids of known transactions, and ids above ``top`` for new ones.
 
     A large batch, already dealt by transaction number when its winning rows were
     found, gets its ids on the way, so it is shuffled and written only once.
     ``most_rows``, where known, is at least its number of rows; if that is many, its
     winning rows needn't be found twice, first to be counted and then to be stored.
+    ``store`` writes the result and reads it back, by default as an intermediate table.
     """
     key = "transaction_number"
     few = most_rows <= MAX_BROADCAST_KEYS and fits_broadcast(batch.select(key))
     if few:
         batch = materialise(batch, "staging-batch")
-    return materialise(with_known_ids(target, batch, key, top, few=few), "staged-rows")
+    numbered = with_known_ids(target, batch, key, top, few=few)
+    return materialise(numbered, "staged-rows") if store is None else store(numbered)
 
 
 def upsert_staging(wh: Warehouse, batch: DataFrame, for_fact: bool = False, most_rows: int = 0) -> DataFrame:
@@ -138,7 +143,8 @@ def upsert_staging(wh: Warehouse, batch: DataFrame, for_fact: bool = False, most
     target = wh.table("stg", STAGING)
     known = wh.property("stg", STAGING, ID_CEILING)
     top = int(known) if known is not None else max_id(target)
-    fresh = numbered_rows(target, with_staging_extras(batch).select(*STAGED_COLUMNS[1:]), top, most_rows)
+    rows = with_staging_extras(batch).select(*STAGED_COLUMNS[1:])
+    fresh = numbered_rows(target, rows, top, most_rows, lambda numbered: wh.prepare("stg", STAGING, numbered))
     if for_fact:
         typed_fact(fresh).write.format("noop").mode("overwrite").save()
     # Recorded before the rows are merged: a stop in between leaves a ceiling that is too high, which only makes gaps.

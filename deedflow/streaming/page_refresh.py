@@ -106,7 +106,7 @@ def apply_page_batch(wh: Warehouse, pages: DataFrame, batch_id: int) -> None:
         wh.merge("stg", PAGE_REQUESTS, ready.select(page_source_id().alias("ingestion_id"), "request_id"), "ingestion_id")
         winners = materialise(with_staging_extras(rows_to_apply(wh, page_batch(rows))), "page-winners")
         # Typed first: a value that the fact can't take fails the batch before staging changes.
-        typed = materialise(typed_fact(winners), "fact-delta")
+        typed = wh.prepare("dds", FACT, typed_fact(winners))
         upsert_staging(wh, winners)
         wh.merge("dds", FACT, typed, "transaction_number", lambda fact: fact.select(*FACT_COLUMNS))
         wh.merge("stg", REQUESTS, requests, "request_id")

@@ -12,6 +12,7 @@ from deedflow.operators import latest
 from deedflow.operators.merge import MAX_BROADCAST_KEYS, without_keys
 from deedflow.operators.typing import all_dimension_rows, dimension_rows, typed_fact
 from deedflow.plans import staging
+from deedflow.plans.models import FACT, refresh_fact
 from deedflow.schema import DIMENSIONS, LANDED_SCHEMA, STAGING_SCHEMA
 from deedflow.warehouse import job_warehouse
 
@@ -53,6 +54,28 @@ def test_winning_rows_of_a_large_load_are_not_found_twice(spark, monkeypatch):
     assert rows["b"] == 9 and rows["c"] > 9
 
 
+def test_a_load_writes_new_rows_once(spark, monkeypatch):
+    runs = spark.createDataFrame([(1, dt.date(2025, 1, 1), dt.datetime(2025, 1, 2), "schedule")], RUNS_SCHEMA)
+    row = {**dict.fromkeys(LANDED_SCHEMA.fieldNames()), "run_id": 1, "load_day": dt.date(2025, 1, 1), "page_no": 0, "INSTANCE_DATE": "2025-01-01"}
+    landed = [{**row, "row_no": n, "TRANSACTION_NUMBER": f"T{n}"} for n in range(2, 30)]
+    wh = job_warehouse(spark, "written-once")
+    staged = [(n, f"T{n}", '{"INSTANCE_DATE": "2025-01-01"}', dt.datetime(2025, 1, 1), "x") for n in range(5)]
+    wh.commit("stg", staging.STAGING, spark.createDataFrame(staged, STAGING_SCHEMA))
+    wh.commit("dds", FACT, typed_fact(wh.table("stg", staging.STAGING)))
+    commit, written = type(wh).commit, {}
+
+    def counting(self, layer, name, df, *args, **named):
+        written[name] = df.count()
+        return commit(self, layer, name, df, *args, **named)
+
+    monkeypatch.setattr(type(wh), "commit", counting)
+    staging.apply_runs(wh, spark.createDataFrame(landed, LANDED_SCHEMA), runs, for_fact=True)
+    refresh_fact(wh)
+    for layer, name in [("stg", staging.STAGING), ("dds", FACT)]:
+        assert written[name] == 2
+        assert sorted(r[0] for r in wh.table(layer, name).select("transaction_number").collect()) == sorted(f"T{n}" for n in range(30))
+
+
 def plan_nodes(plan):
     yield plan
     children = plan.children()
